@@ -78,8 +78,8 @@ def parse_day(c: str | Column) -> Column:
     """A date written as 'YYYY-MM-DD' or 'DD/MM/YYYY' (after trimming), else null."""
     t = F.trim(col(c))
     return (
-        F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-        .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(t, F.lit("dd/MM/yyyy")))
+        F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+        .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(t, "dd/MM/yyyy"))
     )
 
 
