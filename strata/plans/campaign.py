@@ -398,7 +398,7 @@ c AS (SELECT contact_id, campaign_id, event_ts FROM silver WHERE event_type = 'c
 f AS (SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL OR event_ts - lag(event_ts) OVER w > INTERVAL 30 MINUTE
                      THEN 1 ELSE 0 END AS s
       FROM c WINDOW w AS (PARTITION BY contact_id ORDER BY event_ts)),
-g AS (SELECT *, sum(s) OVER (PARTITION BY contact_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+g AS (SELECT *, sum(s) OVER (PARTITION BY contact_id ORDER BY event_ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
 SELECT contact_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
        CAST(count(*) AS BIGINT) AS clicks, CAST(count(DISTINCT campaign_id) AS BIGINT) AS campaigns
 FROM g GROUP BY contact_id, sid"""
