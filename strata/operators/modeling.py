@@ -93,20 +93,15 @@ def audit_foreign_key(child: DataFrame, name: str, column: str, parent: DataFram
     """
     refs = child.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     parents = parent.select(F.col(parent_column).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    orphans = refs.filter(F.col("_k").isNotNull()).join(parents, "_k", "left_anti").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphans")
-    )
-    totals = refs.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_keys"),
-    )
-    return totals.crossJoin(orphans).select(
+    matched = refs.join(parents.withColumn("_found", F.lit(True)), "_k", "left")
+    orphan_rows = F.when(F.col("_k").isNotNull() & F.col("_found").isNull(), F.col("_n"))
+    return matched.agg(
         F.lit(name).alias("constraint_name"),
         F.lit("foreign_key").alias("kind"),
-        "rows",
-        "null_keys",
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_keys"),
         F.lit(0).cast("long").alias("duplicate_keys"),
-        "orphans",
+        F.coalesce(F.sum(orphan_rows), F.lit(0)).cast("long").alias("orphans"),
     )
 
 
@@ -156,14 +151,14 @@ def assign_keys(
         "_part",
         F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
     )
-    base = existing.agg(F.coalesce(F.max(surrogate), F.lit(0)).cast("long").alias("_base"))
+    # The highest id issued so far: one number, read once.
+    base = existing.agg(F.max(surrogate)).first()[0] or 0
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(natural_key).cast("binary")))
     )
     numbered = (
         local.join(F.broadcast(offsets), "_part")
-        .crossJoin(base)
-        .select(natural_key, (F.col("_base") + F.col("_offset") + F.col("_local")).cast("long").alias(surrogate))
+        .select(natural_key, (F.lit(base) + F.col("_offset") + F.col("_local")).cast("long").alias(surrogate))
     )
     return existing.select(natural_key, F.col(surrogate).cast("long"), F.lit(False).alias("is_new")).unionByName(
         numbered.withColumn("is_new", F.lit(True))

@@ -16,6 +16,7 @@ from strata.operators.modeling import (
     PrimaryKey,
     Rule,
     apply_changes,
+    assign_keys,
     audit_keys,
     clean_table,
     scd2_history,
@@ -243,6 +244,15 @@ def natural_keys(contacts: DataFrame, updates: DataFrame) -> DataFrame:
     return emails.filter(F.col("natural_key").isNotNull() & (F.col("natural_key") != ""))
 
 
+def assign_contact_keys_df(existing: DataFrame, contacts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Surrogate ids for every normalised e-mail of contacts and the change feed.
+
+    ``existing`` is the key table issued so far (natural_key, surrogate_id); its ids never
+    change, and new keys continue after its highest id in ascending byte order of the key.
+    """
+    return assign_keys(existing, natural_keys(contacts, updates)).select("natural_key", "surrogate_id", "is_new")
+
+
 # Reference answers in DuckDB SQL over the same tables, used by the tests.
 
 CLEAN_CONTACTS_SQL = """

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.functions.normalize import month_number, utc_month
 from strata.operators.metrics import (
@@ -100,14 +101,14 @@ def approx_top_demos(spark: SparkSession, folder: str, support: float = 0.02) ->
     """Demos holding at least ``support`` of all install hits, with their install counts.
 
     Counting per demo is combined map-side, so each task ships one row per demo it saw; the
-    reported counts are exact, which is within any error bound a sketch would allow. The
-    total is a one-row aggregate joined back to the per-demo counts.
+    reported counts are exact, which is within any error bound a sketch would allow.
     """
     installs = usage_of(spark, folder).filter(F.col("event") == "INSTALL")
     counts = installs.groupBy("demo_name").agg(F.count(F.lit(1)).alias("installs_estimate"))
-    total = counts.agg(F.sum("installs_estimate").alias("_total"))
+    # One row per demo reaches this window, so the single window partition stays small.
+    total = F.sum("installs_estimate").over(Window.partitionBy())
     return (
-        counts.crossJoin(total)
+        counts.withColumn("_total", total)
         .filter(F.col("installs_estimate") >= F.lit(support) * F.col("_total"))
         .select("demo_name", "installs_estimate")
     )
