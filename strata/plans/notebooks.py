@@ -70,8 +70,13 @@ def notebook_error_cells(spark: SparkSession, folder: str) -> DataFrame:
 # Publishing rules
 
 
-def publish_cells(
-    notebooks: DataFrame,
+def publish_cells(notebooks: DataFrame, **rules) -> DataFrame:
+    """The publishing rules over every cell of the decodable notebooks."""
+    return publish_rules(valid_cells(notebooks, ("notebook_id",)), **rules)
+
+
+def publish_rules(
+    cells: DataFrame,
     drop_marker: str = "@drop-cell",
     hide_marker: str = "@hide-code",
     workspace_prefix: str = "https://ws-",
@@ -82,8 +87,8 @@ def publish_cells(
     Cells holding the drop marker (any case) go; the hide marker (any case) hides the code;
     ``%run`` cells hide their result; results that mention the workspace become a note.
     ``extra_cells`` (commands) are inserted at index 1. Kept cells are renumbered from 0.
+    ``cells`` has notebook_id, cell_index, command, hide_code, hide_result and the cell map.
     """
-    cells = valid_cells(notebooks, ("notebook_id",))
     command = F.coalesce(F.col("command"), F.lit(""))
     kept = cells.filter(~F.lower(command).contains(drop_marker.lower()))
     hide_code = F.when(F.lower(command).contains(hide_marker.lower()), F.lit(True)).otherwise(
@@ -96,7 +101,7 @@ def publish_cells(
         hide_code.alias("hide_code"), hide_result.alias("hide_result"), replaced.alias("results_replaced"),
     )
     if extra_cells:
-        spark = notebooks.sparkSession
+        spark = cells.sparkSession
         extra = spark.createDataFrame([(i, c) for i, c in enumerate(extra_cells)], "extra_index int, command string")
         ids = kept.select("notebook_id").distinct()
         inserted = ids.join(F.broadcast(extra), how="inner").select(
@@ -157,12 +162,16 @@ def scrub_cells(notebooks: DataFrame) -> DataFrame:
 
     Rows of notebooks without cells are kept (with null cell columns) so they still count.
     """
-    cells = explode_cells(notebooks, ("notebook_id",)).filter(F.col("bad_reason").isNull())
+    return scrub_rules(explode_cells(notebooks, ("notebook_id",)).filter(F.col("bad_reason").isNull()))
+
+
+def scrub_rules(cells: DataFrame) -> DataFrame:
+    """Remove and count pixels, scripts and stamps in ``command``; other columns kept."""
     text = F.col("command")
     no_pixels = F.regexp_replace(text, PIXEL, "")
     no_scripts = F.regexp_replace(no_pixels, SCRIPT, "")
     return cells.select(
-        "notebook_id", "cell_index", "cell",
+        *[c for c in cells.columns if c != "command"],
         F.coalesce(F.regexp_count(text, F.lit(PIXEL)), F.lit(0)).alias("pixels"),
         F.coalesce(F.regexp_count(no_pixels, F.lit(SCRIPT)), F.lit(0)).alias("scripts"),
         F.coalesce(F.regexp_count(no_scripts, F.lit(STAMP)), F.lit(0)).alias("stamps"),
@@ -216,7 +225,16 @@ def retarget_cells(
     source_catalogs: Sequence[str] = SOURCE_CATALOGS,
 ) -> DataFrame:
     """Cells with whole-identifier catalog and schema names replaced by the install target."""
-    cells = valid_cells(notebooks, ("notebook_id", "demo_name"))
+    return retarget_rules(valid_cells(notebooks, ("notebook_id", "demo_name")), target_catalog, target_schema, source_catalogs)
+
+
+def retarget_rules(
+    cells: DataFrame,
+    target_catalog: str = "demo_cat",
+    target_schema: str = "demo_sch",
+    source_catalogs: Sequence[str] = SOURCE_CATALOGS,
+) -> DataFrame:
+    """Rewrite ``command`` of cells (with ``demo_name``); adds ``replacements``."""
     schema = F.concat(F.lit(r"\Q"), source_schema(F.col("demo_name")), F.lit(r"\E"))
     catalogs = F.lit("|".join(rf"\Q{c}\E" for c in source_catalogs))
     either = _whole(F.concat(catalogs, F.lit("|"), schema))
@@ -224,7 +242,7 @@ def retarget_cells(
     by_schema = F.regexp_replace(F.col("command"), _whole(schema), F.lit(target_schema))
     rewritten = F.regexp_replace(by_schema, _whole(catalogs), F.lit(target_catalog))
     return cells.select(
-        "notebook_id", "cell_index", "cell",
+        *[c for c in cells.columns if c != "command"],
         rewritten.alias("command"),
         F.coalesce(F.regexp_count(F.col("command"), either), F.lit(0)).cast("int").alias("replacements"),
     )
@@ -252,7 +270,11 @@ TAGGED_LINK = r'data-res-kind="([^"]*)"\s*data-res-id="([^"]*)"'
 
 def tagged_links(notebooks: DataFrame) -> DataFrame:
     """One row per tagged link occurrence (kind, logical_id) in order within its cell."""
-    cells = valid_cells(notebooks, ("notebook_id", "demo_name"))
+    return links_in(valid_cells(notebooks, ("notebook_id", "demo_name")))
+
+
+def links_in(cells: DataFrame) -> DataFrame:
+    """Tagged link occurrences of cells with notebook_id, demo_name, cell_index, command."""
     pairs = F.arrays_zip(
         F.regexp_extract_all(F.col("command"), F.lit(TAGGED_LINK), 1).alias("kind"),
         F.regexp_extract_all(F.col("command"), F.lit(TAGGED_LINK), 2).alias("logical_id"),
@@ -286,11 +308,16 @@ def _escape_replacement(c: Column) -> Column:
 
 def rebind_cells(notebooks: DataFrame, resources: DataFrame) -> DataFrame:
     """Cells whose resolved tagged links carry the installed id; unmatched links untouched."""
-    resolved = resolve_links(tagged_links(notebooks), resources).filter("resolved")
+    return rebind_rules(valid_cells(notebooks, ("notebook_id", "demo_name")), resources)
+
+
+def rebind_rules(cells: DataFrame, resources: DataFrame) -> DataFrame:
+    """Rewrite ``command`` of cells (with ``demo_name``) so resolved links carry installed ids."""
+    resolved = resolve_links(links_in(cells), resources).filter("resolved")
     per_cell = resolved.groupBy("notebook_id", "cell_index").agg(
         F.collect_set(F.struct("kind", "logical_id", "installed_id")).alias("_links")
     )
-    cells = valid_cells(notebooks, ("notebook_id",)).join(per_cell, ["notebook_id", "cell_index"], "left")
+    cells = cells.join(per_cell, ["notebook_id", "cell_index"], "left")
 
     def rewrite(acc: Column, link: Column) -> Column:
         pattern = F.concat(
@@ -299,7 +326,7 @@ def rebind_cells(notebooks: DataFrame, resources: DataFrame) -> DataFrame:
         return F.regexp_replace(acc, pattern, F.concat(F.lit("$1"), _escape_replacement(link["installed_id"]), F.lit("$2")))
 
     command = F.aggregate(F.coalesce(F.col("_links"), F.array()), F.col("command"), rewrite)
-    return cells.select("notebook_id", "cell_index", "cell", command.alias("command"))
+    return cells.select(*[c for c in cells.columns if c not in ("command", "_links")], command.alias("command"))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -465,3 +465,5 @@ SELECT demo_name, CAST(count(*) AS BIGINT) AS commits,
        CAST(sum(a) AS BIGINT) AS fix_attempts,
        count(*) FILTER (WHERE ff IS NOT NULL AND lo > ff) / NULLIF(count(*) FILTER (WHERE ff IS NOT NULL), 0) AS fix_rate
 FROM p GROUP BY 1"""
+
+BUNDLE_RERUN_PLAN_SQL = f"SELECT * FROM ({STALE_JOBS_SQL}) WHERE must_run"

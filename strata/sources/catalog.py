@@ -30,11 +30,17 @@ def quote(name: str) -> str:
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
-    """CREATE SCHEMA IF NOT EXISTS, placed under the shared folder unless told otherwise."""
+    """CREATE SCHEMA IF NOT EXISTS, placed under the shared folder unless told otherwise.
+
+    A schema the catalog already knows is used as it is. A new one gets a folder of its own
+    for this application, so a session whose catalog does not outlive it (no persistent
+    metastore) never collides with the tables of an earlier session.
+    """
     check_name(schema)
     if spark.catalog.databaseExists(schema):
         return
-    location = location or f"{shared_dir(spark)}/warehouse/{schema}.db"
+    app = re.sub(r"[^A-Za-z0-9_-]", "_", spark.sparkContext.applicationId)
+    location = location or f"{shared_dir(spark)}/warehouse/{app}/{schema}.db"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema)} LOCATION '{location}'")
 
 
