@@ -100,13 +100,17 @@ def replace_table(
         ensure_schema(spark, name.split(".")[0])
     out = with_column_comments(df, column_comments or {})
     out.write.format("parquet").mode("overwrite").saveAsTable(quote(name))
-    props = dict(properties or {})
+    set_documentation(spark, name, comment, properties)
+    return describe_columns(spark, name)
+
+
+def set_documentation(spark: SparkSession, name: str, comment: str | None = None, properties: dict[str, str] | None = None) -> None:
+    """Set the table comment and table properties of a catalog table."""
     if comment is not None:
-        props["comment"] = comment
-    if props:
-        assignments = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in props.items())
+        spark.sql(f"COMMENT ON TABLE {quote(name)} IS {_sql_text(comment)}")
+    if properties:
+        assignments = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ({assignments})")
-    return describe_columns(spark, name)
 
 
 def describe_columns(spark: SparkSession, name: str) -> DataFrame:

@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.sources.catalog import check_name, ensure_schema, quote, table_exists, with_column_comments
+from strata.sources.catalog import check_name, ensure_schema, quote, set_documentation, table_exists, with_column_comments
 from strata.sources.files import scan_files
 
 
-def set_table_comment(spark: SparkSession, name: str, comment: str, properties: dict[str, str] | None = None) -> None:
-    props = {**(properties or {}), "comment": comment}
-    text = ", ".join("'{}' = '{}'".format(k.replace("'", "\\'"), str(v).replace("'", "\\'")) for k, v in props.items())
-    spark.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ({text})")
-
-
 def raw_to_bronze(
     spark: SparkSession,
     raw_path: str,
@@ -37,7 +31,7 @@ def raw_to_bronze(
     if not table_exists(spark, name):
         rows = with_column_comments(scan_files(spark, raw_path, fmt, schema), column_comments)
         rows.write.format("parquet").mode("ignore").saveAsTable(quote(name))
-        set_table_comment(spark, name, comment)
+        set_documentation(spark, name, comment)
     return spark.table(quote(name))
 
 
