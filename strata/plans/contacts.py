@@ -21,8 +21,11 @@ from strata.operators.modeling import (
     clean_table,
     scd2_history,
     secure_view,
+    rule_failure_counts,
+    split_expectations,
     tag_expectations,
 )
+from strata.sources.catalog import ensure_schema, replace_table
 from strata.sources.tables import read_table
 
 CONTACT_COLUMNS = ["contact_id", "first_name", "last_name", "email", "country", "signup_date", "opt_in"]
@@ -205,10 +208,25 @@ def contact_rules() -> list[Rule]:
     ]
 
 
-def contact_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw contacts tagged with failed quality rules and whether they are quarantined."""
+def write_expectation_tables(spark: SparkSession, tagged: DataFrame, rules: list[Rule], schema: str, prefix: str) -> DataFrame:
+    """Write ``<prefix>_valid``, ``<prefix>_quarantine`` (with failed rules) and
+    ``<prefix>_rule_failures`` into ``schema``; return valid and quarantined rows read back."""
+    valid, quarantined = split_expectations(tagged)
+    names = {kind: f"{schema}.{prefix}_{kind}" for kind in ("valid", "quarantine", "rule_failures")}
+    replace_table(spark, valid, names["valid"], "Rows that passed every quarantining rule.")
+    replace_table(spark, quarantined, names["quarantine"], "Rows that failed a quarantining rule, with the rules they failed.")
+    counts = rule_failure_counts(spark.table(names["valid"]).unionByName(spark.table(names["quarantine"])), rules)
+    replace_table(spark, counts, names["rule_failures"], "Failures per rule.")
+    return spark.table(names["valid"]).unionByName(spark.table(names["quarantine"]))
+
+
+def contact_quality_checks(spark: SparkSession, folder: str, schema: str = "strata_quality") -> DataFrame:
+    """Raw contacts tagged with failed quality rules and whether they are quarantined; the
+    valid, quarantine and per-rule failure tables are written to ``schema``."""
+    ensure_schema(spark, schema)
     tagged = tag_expectations(read_table(spark, folder, "contacts"), contact_rules())
-    return tagged.select("contact_id", "failed_rules", "quarantined")
+    written = write_expectation_tables(spark, tagged, contact_rules(), schema, "contacts")
+    return written.select("contact_id", "failed_rules", "quarantined")
 
 
 def event_rules() -> list[Rule]:
@@ -222,10 +240,13 @@ def event_rules() -> list[Rule]:
     ]
 
 
-def check_event_expectations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every campaign event (repeats included) with its failed rules and quarantine flag."""
+def check_event_expectations(spark: SparkSession, folder: str, schema: str = "strata_quality") -> DataFrame:
+    """Every campaign event (repeats included) with its failed rules and quarantine flag; the
+    valid, quarantine and per-rule failure tables are written to ``schema``."""
+    ensure_schema(spark, schema)
     tagged = tag_expectations(read_table(spark, folder, "campaign_events"), event_rules())
-    return tagged.select("event_id", "failed_rules", "quarantined")
+    written = write_expectation_tables(spark, tagged, event_rules(), schema, "campaign_events")
+    return written.select("event_id", "failed_rules", "quarantined")
 
 
 def secure_contacts(contacts: DataFrame, grants: DataFrame, principal: str) -> DataFrame:

@@ -23,6 +23,7 @@ from strata.operators.documents import (
     valid_cells,
     with_cell_fields,
 )
+from strata.sources.catalog import ensure_schema, replace_table
 from strata.sources.tables import read_table
 
 MARKDOWN = "%md"
@@ -41,9 +42,20 @@ def _is_markdown(command: Column) -> Column:
 # Decoding
 
 
-def explode_notebooks(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per cell of every exported page; undecodable pages kept with a reason."""
-    return explode_cells(notebooks_of(spark, folder)).select(*EXPLODED_COLUMNS)
+def explode_notebooks(spark: SparkSession, folder: str, schema: str = "strata_notebooks") -> DataFrame:
+    """One row per cell of every exported page; undecodable pages kept with a reason and
+    also written, with their page, to the quarantine table ``<schema>.notebook_quarantine``."""
+    notebooks = notebooks_of(spark, folder)
+    write_pages(spark, bad_exports(notebooks), schema, "notebook_quarantine", "Exports that could not be decoded, with the reason.")
+    return explode_cells(notebooks).select(*EXPLODED_COLUMNS)
+
+
+def write_pages(spark: SparkSession, pages: DataFrame, schema: str, table: str, comment: str) -> DataFrame:
+    """Write a table of pages (or quarantined exports) into ``schema``; returns it."""
+    ensure_schema(spark, schema)
+    name = f"{schema}.{table}"
+    replace_table(spark, pages, name, comment)
+    return spark.table(name)
 
 
 def bad_exports(notebooks: DataFrame) -> DataFrame:
@@ -136,9 +148,14 @@ def _per_notebook():
     return Window.partitionBy("notebook_id")
 
 
-def publish_notebooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept cells after the publishing rules, renumbered, with their hide and result flags."""
-    return publish_cells(notebooks_of(spark, folder)).select(
+def publish_notebooks(spark: SparkSession, folder: str, schema: str = "strata_notebooks") -> DataFrame:
+    """Kept cells after the publishing rules, renumbered, with their hide and result flags.
+
+    The rebuilt pages are written to ``<schema>.published_notebooks``.
+    """
+    notebooks = notebooks_of(spark, folder)
+    write_pages(spark, published_pages(notebooks), schema, "published_notebooks", "Pages after the publishing rules.")
+    return publish_cells(notebooks).select(
         "notebook_id", "cell_index", "command", "hide_code", "hide_result", "results_replaced"
     )
 
@@ -179,9 +196,14 @@ def scrub_rules(cells: DataFrame) -> DataFrame:
     )
 
 
-def scrub_notebooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Per decodable notebook: pixels, scripts and stamps removed, and cells changed."""
-    cells = scrub_cells(notebooks_of(spark, folder))
+def scrub_notebooks(spark: SparkSession, folder: str, schema: str = "strata_notebooks") -> DataFrame:
+    """Per decodable notebook: pixels, scripts and stamps removed, and cells changed.
+
+    The cleaned pages are written to ``<schema>.scrubbed_notebooks``.
+    """
+    notebooks = notebooks_of(spark, folder)
+    write_pages(spark, scrubbed_pages(notebooks), schema, "scrubbed_notebooks", "Pages without pixels, scripts and stamps.")
+    cells = scrub_cells(notebooks)
     hits = F.col("pixels") + F.col("scripts") + F.col("stamps")
     return cells.groupBy("notebook_id").agg(
         F.sum("pixels").cast("long").alias("pixels"),
@@ -248,9 +270,17 @@ def retarget_rules(
     )
 
 
-def retarget_namespaces(spark: SparkSession, folder: str, target_catalog: str = "demo_cat", target_schema: str = "demo_sch") -> DataFrame:
-    """Every cell with its rewritten command and the number of replacements."""
-    cells = retarget_cells(notebooks_of(spark, folder), target_catalog, target_schema)
+def retarget_namespaces(
+    spark: SparkSession, folder: str, target_catalog: str = "demo_cat", target_schema: str = "demo_sch", schema: str = "strata_notebooks"
+) -> DataFrame:
+    """Every cell with its rewritten command and the number of replacements.
+
+    The rebuilt pages are written to ``<schema>.retargeted_notebooks``.
+    """
+    notebooks = notebooks_of(spark, folder)
+    cells = retarget_cells(notebooks, target_catalog, target_schema)
+    write_pages(spark, rebuild_pages(notebooks, with_commands(cells)), schema, "retargeted_notebooks",
+                f"Pages retargeted to {target_catalog}.{target_schema}.")
     return cells.select("notebook_id", "cell_index", "command", "replacements")
 
 
@@ -297,9 +327,16 @@ def resolve_links(links: DataFrame, resources: DataFrame) -> DataFrame:
     )
 
 
-def rebind_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Every tagged resource link with the installed id it points at, or unresolved."""
-    return resolve_links(tagged_links(notebooks_of(spark, folder)), read_table(spark, folder, "resources"))
+def rebind_links(spark: SparkSession, folder: str, schema: str = "strata_notebooks") -> DataFrame:
+    """Every tagged resource link with the installed id it points at, or unresolved.
+
+    The pages with resolved links rewritten are written to ``<schema>.rebound_notebooks``.
+    """
+    notebooks = notebooks_of(spark, folder)
+    resources = read_table(spark, folder, "resources")
+    write_pages(spark, rebuild_pages(notebooks, with_commands(rebind_cells(notebooks, resources))), schema,
+                "rebound_notebooks", "Pages whose tagged links carry installed ids.")
+    return resolve_links(tagged_links(notebooks), resources)
 
 
 def _escape_replacement(c: Column) -> Column:

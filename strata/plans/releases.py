@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from strata.functions.normalize import error_class, error_message, lower_trim, strip_colour
 from strata.operators.documents import valid_cells
 from strata.operators.metrics import count_where, ratio
+from strata.sources.catalog import ensure_schema, replace_table
 from strata.sources.tables import read_table
 
 FAILED_RESULTS = ("FAILED", "TIMEDOUT", "CANCELED")
@@ -90,9 +91,20 @@ def job_health_df(jobs: DataFrame, runs: DataFrame, prefixes: Sequence[str] = JO
     )
 
 
-def job_health(spark: SparkSession, folder: str, prefixes: Sequence[str] = JOB_PREFIXES) -> DataFrame:
-    """Per bundle job with a known name prefix: latest run, outcome, duration, run counts."""
-    return job_health_df(read_table(spark, folder, "bundle_jobs"), runs_of(spark, folder), prefixes)
+def job_health(
+    spark: SparkSession, folder: str, prefixes: Sequence[str] = JOB_PREFIXES, schema: str = "strata_release_ops"
+) -> DataFrame:
+    """Per bundle job with a known name prefix: latest run, outcome, duration, run counts.
+
+    The table and its totals (jobs, running, failed, succeeded, never run) are written to
+    ``<schema>.job_health`` and ``<schema>.job_health_totals``.
+    """
+    ensure_schema(spark, schema)
+    health = job_health_df(read_table(spark, folder, "bundle_jobs"), runs_of(spark, folder), prefixes)
+    replace_table(spark, health, f"{schema}.job_health", "Latest run and outcome per bundle job.")
+    replace_table(spark, health_totals(spark.table(f"{schema}.job_health")), f"{schema}.job_health_totals",
+                  "Bundle jobs per latest outcome.")
+    return spark.table(f"{schema}.job_health")
 
 
 def health_totals(health: DataFrame) -> DataFrame:
