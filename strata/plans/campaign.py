@@ -251,7 +251,7 @@ def approx_distinct_clickers(spark: SparkSession, folder: str, relative_sd: floa
     )
 
 
-# Reference answers in DuckDB SQL over the same tables, used by the tests.
+# Expected answers in DuckDB SQL over the same tables, used by the tests.
 
 _SILVER_SQL = """
 silver AS (

@@ -274,7 +274,7 @@ def assign_contact_keys_df(existing: DataFrame, contacts: DataFrame, updates: Da
     return assign_keys(existing, natural_keys(contacts, updates)).select("natural_key", "surrogate_id", "is_new")
 
 
-# Reference answers in DuckDB SQL over the same tables, used by the tests.
+# Expected answers in DuckDB SQL over the same tables, used by the tests.
 
 CLEAN_CONTACTS_SQL = """
 WITH t AS (

@@ -245,9 +245,11 @@ def stale_jobs_df(jobs: DataFrame, runs: DataFrame, commit_files: DataFrame) ->
     """Per job: its last successful run's commit, files changed under its folder since, and why
     it must run again.
 
-    Folder matching is an equi-join: each changed path is expanded into its folder prefixes
-    (as many as the path is deep) and joined on the job folder, so no job is compared with
-    every file and ``job1`` never matches ``job10``.
+    Repeated run rows need no de-duplication here: the last success is a ``max_by`` pick,
+    which copies cannot change. Folder matching is an equi-join: each changed path is
+    expanded into its folder prefixes (as many as the path is deep) and joined on the job
+    folder, so no job is compared with every file and ``job1`` never matches ``job10``; the
+    later-commit condition rides on that join, and one aggregate per job counts the paths.
     """
     last_ok = runs.filter(F.col("result_state") == "SUCCESS").groupBy("job_id").agg(
         F.max_by(F.struct("run_id", "used_commit"), latest_first()).alias("_ok")
@@ -259,18 +261,19 @@ def stale_jobs_df(jobs: DataFrame, runs: DataFrame, commit_files: DataFrame) ->
         .select("job_id", "job_name", "folder", F.col("_ok.run_id").alias("last_success_run_id"), F.col("_ok.used_commit").alias("used_commit"))
         .join(commits.withColumnRenamed("commit_id", "used_commit"), "used_commit", "left")
     )
-    changes = commit_files.select("commit_seq", "path", F.explode(F.array_distinct(path_prefixes(F.col("path")))).alias("folder"))
-    touched = (
-        base.filter(F.col("_seq").isNotNull()).select("job_id", "folder", "_seq")
-        .join(changes, "folder")
-        .filter(F.col("commit_seq") > F.col("_seq"))
-        .groupBy("job_id")
+    changes = commit_files.select(
+        F.col("commit_seq").alias("_changed_seq"), "path",
+        F.explode(F.array_distinct(path_prefixes(F.col("path")))).alias("_folder"),
+    )
+    later = (F.col("folder") == F.col("_folder")) & (F.col("_changed_seq") > F.col("_seq"))
+    joined = (
+        base.join(changes, later, "left")
+        .groupBy("job_id", "job_name", "last_success_run_id", "used_commit", "_seq")
         .agg(F.count_distinct("path").alias("_changed"))
     )
-    joined = base.join(touched, "job_id", "left")
     # The head commit's sequence number: one aggregate value, read once.
     head_seq = commit_files.agg(F.max("commit_seq")).first()[0]
-    changed = F.when(F.col("_seq").isNotNull(), F.coalesce(F.col("_changed"), F.lit(0))).cast("long")
+    changed = F.when(F.col("_seq").isNotNull(), F.col("_changed")).cast("long")
     reason = (
         F.when(F.col("last_success_run_id").isNull(), F.lit("no_success"))
         .when(F.col("used_commit").isNull(), F.lit("no_commit"))
@@ -289,7 +292,7 @@ def stale_jobs_df(jobs: DataFrame, runs: DataFrame, commit_files: DataFrame) ->
 def stale_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Every bundle job with whether (and why) it must run again."""
     return stale_jobs_df(
-        read_table(spark, folder, "bundle_jobs"), runs_of(spark, folder), read_table(spark, folder, "commit_files")
+        read_table(spark, folder, "bundle_jobs"), read_table(spark, folder, "job_runs"), read_table(spark, folder, "commit_files")
     )
 
 
@@ -384,7 +387,7 @@ def fix_attempt_outcomes(spark: SparkSession, folder: str) -> DataFrame:
                       ratio("fixed_commits", "failed_commits").alias("fix_rate"))
 
 
-# Reference answers in DuckDB SQL over the same tables, used by the tests.
+# Expected answers in DuckDB SQL over the same tables, used by the tests.
 
 _RUNS_SQL = "runs AS (SELECT DISTINCT ON (run_id) * FROM job_runs)"
 

@@ -114,7 +114,7 @@ def approx_top_demos(spark: SparkSession, folder: str, support: float = 0.02) ->
     )
 
 
-# Reference answers in DuckDB SQL over the same tables, used by the tests.
+# Expected answers in DuckDB SQL over the same tables, used by the tests.
 
 DEMO_INSTALL_FUNNEL_SQL = """
 WITH h AS (SELECT * FROM usage_events WHERE org_id IS NOT NULL AND demo_name <> 'listing'),

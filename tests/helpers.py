@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare it with a Spark result."""
+"""Comparison helpers: run expected-answer SQL in DuckDB and compare it with a Spark result."""
 
 from __future__ import annotations
 
@@ -73,7 +73,7 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str] | None = None,
     columns = columns or list(got.columns)
     assert list(got.columns) == list(columns), (list(got.columns), columns)
     missing = [c for c in columns if c not in expected.columns]
-    assert not missing, f"reference lacks {missing}"
+    assert not missing, f"expected rows lack {missing}"
     assert len(got) == len(expected), f"{len(got)} rows against {len(expected)} expected"
     rows_a = [tuple(_norm(r[c]) for c in columns) for _, r in got.iterrows()]
     rows_b = [tuple(_norm(r[c]) for c in columns) for _, r in expected[columns].iterrows()]
