@@ -229,6 +229,12 @@ def contact_quality_checks(spark: SparkSession, folder: str, schema: str = "stra
     return written.select("contact_id", "failed_rules", "quarantined")
 
 
+def contact_rule_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per contact quality rule (zero included), in rule order, with the rule's action."""
+    rules = contact_rules()
+    return rule_failure_counts(tag_expectations(read_table(spark, folder, "contacts"), rules), rules)
+
+
 def event_rules() -> list[Rule]:
     t = lower_trim("event_type")
     late = F.unix_micros("ingested_at") - F.unix_micros("event_ts") <= 86_400_000_000
@@ -403,6 +409,14 @@ SELECT contact_id,
        NOT (has_email AND email_shape) AS quarantined
 FROM r"""
 
+CONTACT_RULE_FAILURES_SQL = f"""
+WITH t AS ({CONTACT_QUALITY_CHECKS_SQL}),
+r AS (SELECT * FROM (VALUES (0, 'has_email', 'quarantine'), (1, 'email_shape', 'quarantine'),
+                            (2, 'signup_parses', 'warn'), (3, 'known_opt_in', 'warn')) v(rule_order, rule, action))
+SELECT r.rule_order, r.rule, r.action,
+       CAST((SELECT count(*) FROM t WHERE list_contains(t.failed_rules, r.rule)) AS BIGINT) AS failures
+FROM r"""
+
 CHECK_EVENT_EXPECTATIONS_SQL = """
 WITH r AS (
     SELECT event_id,

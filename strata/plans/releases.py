@@ -119,6 +119,11 @@ def health_totals(health: DataFrame) -> DataFrame:
     )
 
 
+def job_health_totals(spark: SparkSession, folder: str, prefixes: Sequence[str] = JOB_PREFIXES) -> DataFrame:
+    """One row: how many selected bundle jobs are running, failed, succeeded or never ran."""
+    return health_totals(job_health_df(read_table(spark, folder, "bundle_jobs"), runs_of(spark, folder), prefixes))
+
+
 # ---------------------------------------------------------------------------------------------
 # Failed tasks and root causes
 
@@ -406,6 +411,13 @@ SELECT j.job_id, j.job_name, l.run_id, l.state, l.result_state,
 FROM bundle_jobs j LEFT JOIN last l USING (job_id) LEFT JOIN cnt c USING (job_id)
 WHERE starts_with(j.job_name, 'demo-bundle_')"""
 
+JOB_HEALTH_TOTALS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS jobs, CAST(count(*) FILTER (WHERE outcome = 'running') AS BIGINT) AS running,
+       CAST(count(*) FILTER (WHERE outcome = 'failed') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE outcome = 'success') AS BIGINT) AS succeeded,
+       CAST(count(*) FILTER (WHERE outcome = 'never_run') AS BIGINT) AS never_run
+FROM ({JOB_HEALTH_SQL})"""
+
 FLAKY_JOBS_SQL = f"""WITH {_RUNS_SQL},
 c AS (SELECT job_id, used_commit, count(*) AS runs, count(*) FILTER (WHERE result_state = 'SUCCESS') AS successes,
              count(*) FILTER (WHERE result_state IN ('FAILED', 'TIMEDOUT', 'CANCELED')) AS failures

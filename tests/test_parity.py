@@ -41,6 +41,8 @@ CASES = {
     "fold_status": (releases.fold_status, releases.FOLD_STATUS_SQL),
     "commit_to_green": (releases.commit_to_green, releases.COMMIT_TO_GREEN_SQL),
     "fix_attempt_outcomes": (releases.fix_attempt_outcomes, releases.FIX_ATTEMPT_OUTCOMES_SQL),
+    "job_health_totals": (releases.job_health_totals, releases.JOB_HEALTH_TOTALS_SQL),
+    "contact_rule_failures": (contacts.contact_rule_failures, contacts.CONTACT_RULE_FAILURES_SQL),
 }
 
 
