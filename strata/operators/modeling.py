@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint
 from strata.functions.normalize import blank_to_null
 
 # ---------------------------------------------------------------------------------------------
@@ -141,11 +142,7 @@ def assign_keys(
     keys = incoming.select(F.col(natural_key).alias(natural_key)).filter(F.col(natural_key).isNotNull()).distinct()
     new = keys.join(existing.select(natural_key), natural_key, "left_anti")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        new.repartitionByRange(n, F.col(natural_key).cast("binary"))
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = checkpoint(new.repartitionByRange(n, F.col(natural_key).cast("binary")).withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint
 from strata.functions.normalize import error_class, error_message, strip_colour
 from strata.operators.documents import (
     EXPLODED_COLUMNS,
@@ -441,8 +442,8 @@ def reachability(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     seen before; it stops when a round adds nothing. Each round's result is checkpointed to
     the shared folder, which cuts the growing lineage and survives executor loss.
     """
-    edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
-    reach = edges.select("src", "dst", F.lit(1).alias("hops")).checkpoint(eager=True)
+    edges = checkpoint(edges.select("src", "dst").distinct())
+    reach = checkpoint(edges.select("src", "dst", F.lit(1).alias("hops")))
     frontier = reach
     hops = 1
     while frontier.limit(1).count() > 0 and (max_rounds is None or hops < max_rounds):
@@ -453,8 +454,8 @@ def reachability(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
             .select("src", "dst")
             .distinct()
         )
-        frontier = step.join(reach, ["src", "dst"], "left_anti").withColumn("hops", F.lit(hops)).checkpoint(eager=True)
-        reach = reach.unionByName(frontier).checkpoint(eager=True)
+        frontier = checkpoint(step.join(reach, ["src", "dst"], "left_anti").withColumn("hops", F.lit(hops)))
+        reach = checkpoint(reach.unionByName(frontier))
     return reach
 
 

@@ -14,8 +14,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for all date arithmetic, ANSI semantics, adaptive execution
-# (coalesces small shuffles, splits skewed partitions at run time), and no web UI.
+# Settings every job relies on: UTC for all date arithmetic, adaptive execution (coalesces
+# small shuffles, splits skewed partitions at run time), and no web UI. The shuffle partition
+# count is left to the cluster (size it to the data; adaptive execution coalesces the rest).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,7 +26,6 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -71,3 +71,9 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def checkpoint(df):
+    """``df.checkpoint()`` into the shared folder: cuts the lineage and survives executor loss."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

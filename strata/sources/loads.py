@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.session import checkpoint
 from strata.sources.catalog import check_name, ensure_schema, quote, set_documentation, table_exists, with_column_comments
 from strata.sources.files import scan_files
 
@@ -48,7 +49,7 @@ def merge_new_keys(spark: SparkSession, batch: DataFrame, name: str, key: str, b
         rows.write.format("parquet").bucketBy(buckets, key).sortBy(key).mode("ignore").saveAsTable(quote(name))
         return spark.table(quote(name)).count()
     existing = spark.table(quote(name)).select(key)
-    new = rows.join(existing, key, "left_anti").checkpoint(eager=True)
+    new = checkpoint(rows.join(existing, key, "left_anti"))
     n = new.count()
     if n:
         new.select(*spark.table(quote(name)).columns).write.format("parquet").bucketBy(buckets, key).sortBy(key).mode(

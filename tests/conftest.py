@@ -16,9 +16,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="strata-tests-")
     session = build_session("local[4]", "strata-tests", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
-    session.sparkContext.setCheckpointDir(scratch)
+    configured = session.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-tests-"))
     yield session
 
 
