@@ -138,11 +138,13 @@ def assign_keys(
     table with one row per partition. There is no global single-task ``row_number``, and
     the ids do not depend on how the data is partitioned.
     """
-    spark = incoming.sparkSession
     keys = incoming.select(F.col(natural_key).alias(natural_key)).filter(F.col(natural_key).isNotNull()).distinct()
     new = keys.join(existing.select(natural_key), natural_key, "left_anti")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = checkpoint(new.repartitionByRange(n, F.col(natural_key).cast("binary")).withColumn("_part", F.spark_partition_id()))
+    # Without an explicit count adaptive execution may merge neighbouring ranges, which keeps
+    # them in key order, so partition ids still follow the keys.
+    by_key = F.col(natural_key).cast("binary")
+    split = new.repartitionByRange(partitions, by_key) if partitions else new.repartitionByRange(by_key)
+    ranged = checkpoint(split.withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
