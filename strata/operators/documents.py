@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.notebook import (
     CELL_FIELDS,
+    CELL_TYPE,
     cell_field,
     cells_of,
     decode_payload,
@@ -33,28 +34,56 @@ EXPLODED_COLUMNS = [
 ]
 
 
+def spread_pages(notebooks: DataFrame) -> DataFrame:
+    """Pages spread over every core when the scan yields fewer tasks than the cluster has.
+
+    Decoding costs far more CPU per byte than reading, so a scan of a few large files would
+    leave most cores idle. A large input already arrives in many splits and is left as it
+    is: its page text is never shuffled.
+    """
+    cores = notebooks.sparkSession.sparkContext.defaultParallelism
+    if notebooks.rdd.getNumPartitions() < cores:
+        return notebooks.repartition(cores)
+    return notebooks
+
+
 def decode_pages(notebooks: DataFrame, keep: Sequence[str] = ("notebook_id", "demo_name", "path")) -> DataFrame:
     """Pages with their decoded notebook (``doc``) and ``bad_reason`` (null when decodable)."""
     doc, reason = decode_payload(payload_of(F.col("html")))
-    return notebooks.select(*keep, doc.alias("doc"), reason.alias("bad_reason"))
+    return spread_pages(notebooks).select(*keep, doc.alias("doc"), reason.alias("bad_reason"))
 
 
-def explode_cells(notebooks: DataFrame, keep: Sequence[str] = ("notebook_id", "demo_name", "path")) -> DataFrame:
+def explode_cells(
+    notebooks: DataFrame, keep: Sequence[str] = ("notebook_id", "demo_name", "path"), which: str = "all"
+) -> DataFrame:
     """One row per cell with its fields, the raw cell map (``cell``) and ``bad_reason``.
 
-    Undecodable pages and notebooks without cells give one row with null cell columns.
+    ``which`` is ``"all"`` (undecodable pages and notebooks without cells give one row with
+    null cell columns), ``"decodable"`` (the same without undecodable pages) or ``"valid"``
+    (cells of decodable notebooks only). The last two need no filter on the reason: a page
+    that does not decode has no cell array, so it yields no row. A filter on the reason would
+    be pushed below the decoding and parse every page a second time.
     """
     pages = decode_pages(notebooks, keep)
-    exploded = pages.select(
-        *keep, "bad_reason", F.posexplode_outer(cells_of(F.col("doc"))).alias("cell_index", "cell")
-    )
+    cells = cells_of(F.col("doc"))
+    if which == "all":
+        exploded = F.posexplode_outer(cells)
+    elif which == "decodable":
+        no_cells = F.array(F.lit(None).cast(CELL_TYPE.removeprefix("array<").removesuffix(">")))
+        exploded = F.posexplode(F.when(F.col("doc").isNotNull(), F.when(F.size(cells) > 0, cells).otherwise(no_cells)))
+    elif which == "valid":
+        exploded = F.posexplode(cells)
+    else:
+        raise ValueError(f"unknown cell selection {which!r}")
+    rows = pages.select(*keep, "bad_reason", exploded.alias("cell_index", "cell"))
+    index = F.when(F.col("cell").isNotNull(), F.col("cell_index")).cast("int")
     fields = [cell_field(F.col("cell"), key, kind).alias(name) for key, (name, kind) in CELL_FIELDS.items()]
-    return exploded.select(*keep, F.col("cell_index").cast("int").alias("cell_index"), *fields, "cell", "bad_reason")
+    return rows.select(*keep, index.alias("cell_index"), *fields, "cell", "bad_reason")
 
 
 def valid_cells(notebooks: DataFrame, keep: Sequence[str] = ("notebook_id", "demo_name", "path")) -> DataFrame:
     """Cells of decodable notebooks only (notebooks without cells give no rows)."""
-    return explode_cells(notebooks, keep).filter(F.col("bad_reason").isNull() & F.col("cell").isNotNull())
+    return explode_cells(notebooks, keep, "valid")
 
 
 def as_variant(value: Column) -> Column:
@@ -96,7 +125,10 @@ def rebuild_pages(
     version. Only decodable notebooks are rebuilt; a notebook whose cells were all removed
     gets an empty ``commands`` array.
     """
-    pages = decode_pages(notebooks, ("notebook_id", "html")).filter(F.col("bad_reason").isNull())
+    decoded = decode_pages(notebooks, ("notebook_id", "html"))
+    # Keep decodable pages without a filter on the decoded value: a filter would be pushed
+    # below the decoding and parse every page twice; a one-element explode keeps one parse.
+    pages = decoded.select("notebook_id", "html", F.explode(F.when(F.col("doc").isNotNull(), F.array("doc"))).alias("doc"))
     gathered = cells.groupBy("notebook_id").agg(
         F.array_sort(F.collect_list(F.struct("cell_index", "cell")), _by_index).alias("_cells")
     )

@@ -19,6 +19,7 @@ from strata.functions.normalize import error_class, error_message, strip_colour
 from strata.operators.documents import (
     EXPLODED_COLUMNS,
     as_variant,
+    decode_pages,
     explode_cells,
     rebuild_pages,
     valid_cells,
@@ -61,10 +62,10 @@ def write_pages(spark: SparkSession, pages: DataFrame, schema: str, table: str,
 
 def bad_exports(notebooks: DataFrame) -> DataFrame:
     """The quarantine table: pages that cannot be decoded, with the reason and the page."""
-    cells = explode_cells(notebooks, ("notebook_id", "demo_name", "path", "exported_at", "html"))
-    return cells.filter(F.col("bad_reason").isNotNull()).select(
-        "notebook_id", "demo_name", "path", "exported_at", "bad_reason", "html"
-    )
+    pages = decode_pages(notebooks, ("notebook_id", "demo_name", "path", "exported_at", "html"))
+    # A one-element explode instead of a filter, so the decoding is not repeated inside a filter.
+    bad = F.explode(F.when(F.col("bad_reason").isNotNull(), F.array("bad_reason"))).alias("bad_reason")
+    return pages.select("notebook_id", "demo_name", "path", "exported_at", bad, "html")
 
 
 def notebook_error_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +181,7 @@ def scrub_cells(notebooks: DataFrame) -> DataFrame:
 
     Rows of notebooks without cells are kept (with null cell columns) so they still count.
     """
-    return scrub_rules(explode_cells(notebooks, ("notebook_id",)).filter(F.col("bad_reason").isNull()))
+    return scrub_rules(explode_cells(notebooks, ("notebook_id",), "decodable"))
 
 
 def scrub_rules(cells: DataFrame) -> DataFrame:
@@ -485,7 +486,7 @@ def _heading(line: Column) -> Column:
 
 def extract_prose(spark: SparkSession, folder: str) -> DataFrame:
     """Each decodable notebook's markdown text, headings marked, lines and cells joined by <br>."""
-    cells = explode_cells(notebooks_of(spark, folder), ("notebook_id",)).filter(F.col("bad_reason").isNull())
+    cells = explode_cells(notebooks_of(spark, folder), ("notebook_id",), "decodable")
     is_md = F.coalesce(_is_markdown(F.col("command")), F.lit(False))
     lines = F.transform(F.split(_markdown_body(F.col("command")), "\n"), _heading)
     text = cells.select("notebook_id", "cell_index", F.when(is_md, F.array_join(lines, "<br>")).alias("text"))
