@@ -52,6 +52,17 @@ def utc_month(ts: str | Column) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
+def utc_midnight(d: str | Column) -> Column:
+    """The instant a UTC calendar date starts, whatever the session time zone."""
+    return F.timestamp_micros(F.unix_date(col(d)).cast("long") * MICROS_PER_DAY)
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """An instant truncated to the start of its UTC hour."""
+    hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(col(ts)) / hour) * hour)
+
+
 def epoch_ms_date(ms: str | Column) -> Column:
     """UTC calendar date of an epoch-milliseconds value."""
     return F.date_from_unix_date(F.floor(col(ms) / MILLIS_PER_DAY).cast("int"))

@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.normalize import day_number, month_number, utc_date, utc_month
+from strata.functions.normalize import day_number, month_number, utc_date, utc_midnight, utc_month
 
 
 def count_where(cond: Column) -> Column:
@@ -111,7 +111,7 @@ def monthly_window(ts: str, months: int, as_of: str) -> Column:
     """
     end = F.trunc(F.to_date(F.lit(as_of)), "month")
     start = F.add_months(end, -months)
-    return (F.col(ts) >= F.to_timestamp(start)) & (F.col(ts) < F.to_timestamp(end))
+    return (F.col(ts) >= utc_midnight(start)) & (F.col(ts) < utc_midnight(end))
 
 
 def period_trend(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata.functions.normalize import error_class, error_message, lower_trim, strip_colour
+from strata.functions.normalize import epoch_ms_date, error_class, error_message, lower_trim, strip_colour
 from strata.operators.documents import valid_cells
 from strata.operators.metrics import count_where, ratio
 from strata.sources.catalog import ensure_schema, replace_table
@@ -222,7 +222,7 @@ def daily_job_success_rolling(spark: SparkSession, folder: str) -> DataFrame:
     runs = runs_of(spark, folder).filter(
         F.col("start_time").isNotNull() & (F.col("start_time") != 0) & F.col("result_state").isNotNull()
     )
-    day = F.to_date(F.timestamp_millis("start_time"))
+    day = epoch_ms_date("start_time")
     daily = runs.groupBy("job_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("finished"), count_where(F.col("result_state") == "SUCCESS").alias("succeeded")
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.normalize import lower_trim, utc_date
+from strata.functions.normalize import lower_trim, utc_date, utc_hour
 from strata.plans.campaign import daily_from_silver, silver_events
 from strata.plans.contacts import apply_contact_changes_df, contact_history_df
 from strata.plans.releases import fold_status_df
@@ -101,7 +101,7 @@ def install_counts_hourly_stream(spark: SparkSession, source: str, root: str, bu
     checkpoint, landed, result = _paths(root)
     stream = read_stream(spark, source, schemas.USAGE_EVENTS, max_files_per_trigger=max_files_per_trigger)
     installs = stream.filter(F.col("event") == "INSTALL").select(
-        F.date_trunc("hour", "event_ts").alias("window_start"), "demo_name", "org_id"
+        utc_hour("event_ts").alias("window_start"), "demo_name", "org_id"
     )
 
     def compute(rows: DataFrame, _touched) -> DataFrame:

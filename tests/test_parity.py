@@ -56,3 +56,20 @@ def test_matches_sql_at_small_scale(spark, medium, name):
 def test_matches_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), duck(odd, sql))
+
+
+ZONE_SENSITIVE = [
+    "daily_campaign_metrics", "monthly_engagement_trend", "usage_monthly_trend", "daily_job_success_rolling",
+    "late_arrival_report", "purchase_revenue_monthly", "gold_customers", "commit_to_green",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_time_zone(spark, medium, name):
+    job, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(job(spark, medium), duck(medium, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
