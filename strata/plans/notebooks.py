@@ -13,8 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from strata.session import checkpoint
 from strata.functions.normalize import error_class, error_message, strip_colour
 from strata.operators.documents import (
     EXPLODED_COLUMNS,
@@ -25,6 +25,7 @@ from strata.operators.documents import (
     valid_cells,
     with_cell_fields,
 )
+from strata.session import checkpoint
 from strata.sources.catalog import ensure_schema, replace_table
 from strata.sources.tables import read_table
 
@@ -129,7 +130,7 @@ def publish_rules(
             F.lit(False).alias("results_replaced"),
         )
         kept = kept.withColumn("cell_index", F.col("cell_index").cast("double")).unionByName(inserted)
-    order = F.row_number().over(_per_notebook().orderBy("cell_index")) - 1
+    order = F.row_number().over(Window.partitionBy("notebook_id").orderBy("cell_index")) - 1
     numbered = kept.withColumn("cell_index", order.cast("int"))
     note = F.parse_json(F.lit('{"type": "note", "data": "Results removed before publishing."}'))
     cell = with_cell_fields(
@@ -144,12 +145,6 @@ def publish_rules(
     return numbered.withColumn("cell", cell)
 
 
-def _per_notebook():
-    from pyspark.sql.window import Window
-
-    return Window.partitionBy("notebook_id")
-
-
 def publish_notebooks(spark: SparkSession, folder: str, schema: str = "strata_notebooks") -> DataFrame:
     """Kept cells after the publishing rules, renumbered, with their hide and result flags.
 
