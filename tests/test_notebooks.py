@@ -59,17 +59,19 @@ def rows(df, cols=None):
 
 def test_explode_reasons_and_cells(spark, folder):
     got = nb.explode_notebooks(spark, folder)
+    keys = ["position", "command", "state", "errorSummary", "error", "hideCommandCode", "hideCommandResult"]
     want = []
     for nid, _demo, _path, reason, doc in pages(folder):
         cells = (doc or {}).get("commands") or []
         if reason or not cells:
-            want.append((nid, None, None, reason))
+            want.append((nid, None, *[None] * len(keys), reason))
         else:
-            want += [(nid, i, c.get("command"), None) for i, c in enumerate(cells)]
+            want += [(nid, i, *[c.get(k) for k in keys], None) for i, c in enumerate(cells)]
+
     def key(r):
         return (r[0], -1 if r[1] is None else r[1])
 
-    assert sorted(rows(got, ["notebook_id", "cell_index", "command", "bad_reason"]), key=key) == sorted(want, key=key)
+    assert sorted(rows(got), key=key) == sorted(want, key=key)
 
 
 def test_error_cells(spark, folder):
@@ -256,12 +258,21 @@ def test_publish_flags_and_rebuilt_pages(spark, folder):
     rebuilt = nb.published_pages(notebooks)
     assert rows(decoded_commands(rebuilt)) == sorted((w[0], w[1], w[2]) for w in want)
     # every other field survives, the environment version is raised, positions renumbered
-    for r in rebuilt.limit(5).collect():
+    originals = {nid: [c for c in cells if "@drop-cell" not in (c.get("command") or "").lower()]
+                 for nid, _d, _p, cells in valid(folder)}
+    envs = {nid: doc for nid, _d, _p, reason, doc in pages(folder) if reason is None}
+    for r in rebuilt.collect():
         reason, doc = decode(r.html)
         assert reason is None
-        assert int(doc["environmentMetadata"]["client"]) >= 2
-        assert {"name", "language", "version", "dashboards", "extra"} <= set(doc)
+        before = envs[r.notebook_id]
+        assert set(before) <= set(doc)
+        old_env, new_env = before.get("environmentMetadata") or {}, doc.get("environmentMetadata") or {}
+        if "client" in old_env:
+            assert int(new_env["client"]) == max(int(old_env["client"]), 2)
+        kept = originals[r.notebook_id]
         assert [c["position"] for c in doc["commands"]] == list(range(len(doc["commands"])))
+        assert [c["command"] for c in doc["commands"]] == [c["command"] for c in kept]
+        assert all(set(a) <= set(b) for a, b in zip(kept, doc["commands"]))
 
 
 def test_scrubbed_pages_decode(spark, folder):
