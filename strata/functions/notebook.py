@@ -88,9 +88,3 @@ def encode_payload(notebook_json: Column) -> Column:
     """Inverse of :func:`decode_payload`: percent-encode (spaces as %20), then base64 on one line."""
     escaped = F.replace(F.url_encode(notebook_json), F.lit("+"), F.lit("%20"))
     return F.regexp_replace(F.base64(F.encode(escaped, "UTF-8")), r"[\r\n]", "")
-
-
-def replace_payload(html: Column, payload: Column) -> Column:
-    """The page with its payload text swapped for ``payload``; the wrapper is untouched."""
-    start, length = payload_bounds(html)
-    return F.concat(F.substr(html, F.lit(1), start - 1), payload, F.substr(html, start + length))

@@ -24,8 +24,8 @@ from strata.functions.notebook import (
     cells_of,
     decode_payload,
     encode_payload,
+    payload_bounds,
     payload_of,
-    replace_payload,
 )
 
 EXPLODED_COLUMNS = [
@@ -99,11 +99,10 @@ def with_cell_fields(cell: Column, updates: Mapping[str, Column]) -> Column:
     return F.map_concat(kept, added)
 
 
-def raise_environment(doc: Column, floor: int | None, key: str = "client") -> Column:
-    """The notebook's ``environmentMetadata`` with its version raised to ``floor`` (never lowered)."""
-    env = F.try_variant_get(doc, "$.environmentMetadata", "map<string,variant>")
-    if floor is None:
-        return env
+def raise_environment(top: Column, floor: int, key: str = "client") -> Column:
+    """The ``environmentMetadata`` of a notebook map with its version raised to ``floor``
+    (never lowered); null when the notebook has none."""
+    env = F.try_variant_get(top["environmentMetadata"], "$", "map<string,variant>")
     current = F.try_variant_get(env[key], "$", "int")
     raised = F.when(current.isNull() | (current < floor), as_variant(F.lit(str(floor)))).otherwise(env[key])
     return F.when(env.isNotNull(), with_cell_fields(env, {key: raised}))
@@ -124,26 +123,35 @@ def rebuild_pages(
     other notebook field, known or not, is kept; ``environment_floor`` raises the environment
     version. Only decodable notebooks are rebuilt; a notebook whose cells were all removed
     gets an empty ``commands`` array.
+
+    Only what the cells do not carry meets them in the join: the page text around the
+    payload and the notebook's other fields. The page text and the decoded cells are not
+    shuffled a second time.
     """
     decoded = decode_pages(notebooks, ("notebook_id", "html"))
+    start, length = payload_bounds(F.col("html"))
+    top = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
+    shell = F.struct(
+        F.substr(F.col("html"), F.lit(1), start - 1).alias("head"),
+        F.substr(F.col("html"), start + length).alias("tail"),
+        F.map_filter(top, lambda k, _v: k != "commands").alias("top"),
+    )
     # Keep decodable pages without a filter on the decoded value: a filter would be pushed
     # below the decoding and parse every page twice; a one-element explode keeps one parse.
-    pages = decoded.select("notebook_id", "html", F.explode(F.when(F.col("doc").isNotNull(), F.array("doc"))).alias("doc"))
+    pages = decoded.select("notebook_id", F.explode(F.when(F.col("doc").isNotNull(), F.array(shell))).alias("page"))
     gathered = cells.groupBy("notebook_id").agg(
         F.array_sort(F.collect_list(F.struct("cell_index", "cell")), _by_index).alias("_cells")
     )
     joined = pages.join(gathered, "notebook_id", "left")
     ordered = F.coalesce(F.transform("_cells", lambda c: c["cell"]), F.array().cast("array<map<string,variant>>"))
-    commands = F.parse_json(F.to_json(ordered))
-    top = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
-    updates = {"commands": commands}
-    env = raise_environment(F.col("doc"), environment_floor)
+    fields = F.col("page.top")
+    updates = {"commands": F.parse_json(F.to_json(ordered))}
     if environment_floor is not None:
-        updates["environmentMetadata"] = F.coalesce(F.parse_json(F.to_json(env)), top["environmentMetadata"])
-    rebuilt = with_cell_fields(top, updates)
-    return joined.select(
-        "notebook_id", replace_payload(F.col("html"), encode_payload(F.to_json(rebuilt))).alias("html")
-    )
+        env = raise_environment(fields, environment_floor)
+        updates["environmentMetadata"] = F.coalesce(F.parse_json(F.to_json(env)), fields["environmentMetadata"])
+    rebuilt = with_cell_fields(fields, updates)
+    html = F.concat(F.col("page.head"), encode_payload(F.to_json(rebuilt)), F.col("page.tail"))
+    return joined.select("notebook_id", html.alias("html"))
 
 
 def decoded_commands(pages: DataFrame) -> DataFrame:
