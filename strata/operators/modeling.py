@@ -218,6 +218,7 @@ def scd2_history(
     tracked: Sequence[str],
     changed_at: str,
     delete_value: str = "DELETE",
+    chunk_size: int | None = None,
 ) -> DataFrame:
     """Type-2 history with [valid_from, valid_to) intervals from a change feed.
 
@@ -225,22 +226,46 @@ def scd2_history(
     version already has the same tracked values (null-safe); a new version closes the open
     one; a delete closes the open version and opens none. The open version always carries the
     values of the latest upsert since the last delete, so each decision needs only the
-    previous change (``lag``); ``valid_to`` is the time of the next opening or closing change
-    (``lead`` over those changes only).
+    previous change; ``valid_to`` is the time of the next opening or closing change.
+
+    With ``chunk_size`` a key's changes are split into sequence ranges of that width, so a key
+    holding a large share of the feed is walked by many tasks: windows run per (key, range),
+    and the change before a range's first row (or the boundary after its last one) comes from
+    a per-range summary, whose windows see one row per range. The result does not depend on
+    the chunk size.
     """
-    w = Window.partitionBy(*key).orderBy(sequence)
-    prev_op = F.lag(op).over(w)
+    keys = list(key)
+    chunk = F.floor(F.col(sequence) / F.lit(chunk_size)) if chunk_size else F.lit(0)
+    rows = changes.select(*keys, sequence, op, changed_at, *tracked).withColumn("_chunk", chunk.cast("long"))
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(sequence)
+    by_key = Window.partitionBy(*keys).orderBy("_chunk")
+
+    last = rows.groupBy(*keys, "_chunk").agg(F.max_by(F.struct(op, *tracked), F.col(sequence)).alias("_last"))
+    before = last.select(*keys, "_chunk", F.lag("_last").over(by_key).alias("_before"))
+    rows = rows.join(before, [*keys, "_chunk"])
+
+    first = F.lag(sequence).over(in_chunk).isNull()
+
+    def previous(c: str) -> Column:
+        return F.when(first, F.col("_before")[c]).otherwise(F.lag(c).over(in_chunk))
+
+    prev_op = previous(op)
     same = F.lit(True)
     for c in tracked:
-        same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
+        same = same & previous(c).eqNullSafe(F.col(c))
     is_delete = F.col(op) == delete_value
     opens = ~is_delete & (prev_op.isNull() | (prev_op == delete_value) | ~same)
     closes = is_delete & prev_op.isNotNull() & (prev_op != delete_value)
-    marked = changes.select(*key, sequence, op, changed_at, *tracked, opens.alias("_opens"), closes.alias("_closes"))
+    marked = rows.select(*keys, "_chunk", sequence, changed_at, *tracked, opens.alias("_opens"), closes.alias("_closes"))
     effective = marked.filter(F.col("_opens") | F.col("_closes"))
-    bounded = effective.withColumn("valid_to", F.lead(changed_at).over(w)).filter(F.col("_opens"))
-    return bounded.select(
-        *key,
+
+    starts = effective.groupBy(*keys, "_chunk").agg(F.min_by(changed_at, F.col(sequence)).alias("_first_at"))
+    after = starts.select(*keys, "_chunk", F.lead("_first_at").over(by_key).alias("_after"))
+    bounded = effective.join(after, [*keys, "_chunk"]).withColumn(
+        "valid_to", F.coalesce(F.lead(changed_at).over(in_chunk), F.col("_after"))
+    )
+    return bounded.filter(F.col("_opens")).select(
+        *keys,
         *tracked,
         F.col(changed_at).alias("valid_from"),
         "valid_to",

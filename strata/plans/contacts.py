@@ -33,6 +33,9 @@ GOLD_CUSTOMER_COLUMNS = [
     "id", "first_name", "last_name", "email", "signup_date", "last_activity_date", "customer_segment", "lifetime_value",
 ]
 CHANGE_VALUES = ["email", "country", "segment", "changed_at"]
+# Width of the sequence ranges a contact's history is walked in; a contact with a very long
+# history is spread over one task per range.
+SEQ_CHUNK = 2**36
 
 
 def clean_contacts_df(contacts: DataFrame) -> DataFrame:
@@ -188,7 +191,8 @@ def apply_contact_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_history_df(updates: DataFrame) -> DataFrame:
     hist = scd2_history(
-        normalised_changes(updates), ["contact_id"], "seq", "op", ["email", "country", "segment"], "changed_at"
+        normalised_changes(updates), ["contact_id"], "seq", "op", ["email", "country", "segment"], "changed_at",
+        chunk_size=SEQ_CHUNK,
     )
     return hist.select("contact_id", "email", "country", "segment", "valid_from", "valid_to", "is_current")
 
