@@ -317,31 +317,40 @@ def status_events_of(events: DataFrame) -> DataFrame:
 def fold_status_df(events: DataFrame) -> DataFrame:
     """Current state per (demo, commit) from its status events, whatever their arrival order.
 
-    The highest fix attempt is found with a window over the same keys the fold groups by,
-    so the fold reuses that partitioning instead of shuffling again.
+    Only aggregations, no window: the fold is one ``groupBy`` of ``max_by``/``min`` picks and
+    the fix attempts are folded per attempt first, then per key, so every step combines
+    map-side and a busy demo or commit is reduced inside each task. Both results are
+    partitioned by (demo, commit), so joining them adds no shuffle.
     """
     ev = status_events_of(events)
-    is_fixing = F.col("status") == "fixing"
     attempt = F.col("fix_attempt.attempt")
     result = lower_trim(F.col("fix_attempt.result"))
-    top = ev.withColumn("_top", F.max(F.when(is_fixing, attempt)).over(Window.partitionBy("demo_name", "commit_id")))
-    resolved = (attempt == F.col("_top")) & result.isin("success", "failed")
-    out = top.groupBy("demo_name", "commit_id").agg(
+    keys = ["demo_name", "commit_id"]
+    main = ev.groupBy(*keys).agg(
         F.max_by("status", _order()).alias("status"),
         F.min(F.when(F.col("status") == "running", F.col("event_ts"))).alias("started_at"),
         F.max(F.when(F.col("status").isin("success", "failed"), F.col("event_ts"))).alias("completed_at"),
         F.max_by("job_id", F.when(F.col("job_id").isNotNull(), _order())).alias("job_id"),
         F.max_by("run_id", F.when(F.col("run_id").isNotNull(), _order())).alias("run_id"),
         F.max_by("error_summary", F.when(F.col("status") == "failed", _order())).alias("error_summary"),
-        F.count_distinct(F.when(is_fixing, attempt)).cast("int").alias("fix_attempts"),
-        F.max("_top").alias("_top"),
-        F.max_by(result, F.when(resolved, _order())).alias("_result"),
         F.count(F.lit(1)).alias("events"),
     )
-    last_fix = F.when(F.col("_top").isNotNull(), F.coalesce(F.col("_result"), F.lit("pending")))
+    per_attempt = ev.filter(attempt.isNotNull()).groupBy(*keys, attempt.alias("_attempt")).agg(
+        F.count_if(F.col("status") == "fixing").alias("_fixing"),
+        F.max_by(result, F.when(result.isin("success", "failed"), _order())).alias("_result"),
+    )
+    fixing = F.col("_fixing") > 0
+    fixes = per_attempt.groupBy(*keys).agg(
+        F.count_if(fixing).cast("int").alias("_attempts"),
+        F.max(F.when(fixing, F.col("_attempt"))).alias("_top"),
+        F.max_by("_result", F.when(fixing, F.col("_attempt"))).alias("_top_result"),
+    )
+    out = main.join(fixes, keys, "left")
+    last_fix = F.when(F.col("_top").isNotNull(), F.coalesce(F.col("_top_result"), F.lit("pending")))
     return out.select(
         "demo_name", "commit_id", "status", "started_at", "completed_at", "job_id", "run_id", "error_summary",
-        "fix_attempts", last_fix.alias("last_fix_result"), "events",
+        F.coalesce(F.col("_attempts"), F.lit(0)).cast("int").alias("fix_attempts"),
+        last_fix.alias("last_fix_result"), "events",
     )
 
 
