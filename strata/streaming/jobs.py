@@ -7,6 +7,11 @@ checkpoint; a restart never reads a file twice and a replayed batch changes noth
 keyed jobs recompute touched key buckets with the batch jobs' own functions (see
 :mod:`strata.streaming.incremental`), so their results equal the batch results over
 everything read so far, however late or repeated the rows.
+
+Bucket counts: a batch of a live feed touches recent keys (days, hours, new commits), so the
+time-keyed streams default to many buckets and re-read only a few days of history per batch;
+contact-keyed streams touch keys all over the key space in every batch, so fewer, larger
+buckets serve them as well. Size either to the data.
 """
 
 from __future__ import annotations
@@ -34,7 +39,7 @@ def _paths(root: str) -> tuple[str, str, str]:
     return f"{root}/_checkpoint", f"{root}/_landed", f"{root}/result"
 
 
-def streaming_daily_metrics(spark: SparkSession, source: str, root: str, buckets: int = 16, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_daily_metrics(spark: SparkSession, source: str, root: str, buckets: int = 256, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily campaign metrics kept current from campaign event files; buckets by event date."""
     checkpoint, landed, result = _paths(root)
     stream = read_stream(spark, source, schemas.CAMPAIGN_EVENTS, max_files_per_trigger=max_files_per_trigger)
@@ -46,7 +51,7 @@ def streaming_daily_metrics(spark: SparkSession, source: str, root: str, buckets
     return read_result(spark, result)
 
 
-def release_status_stream(spark: SparkSession, source: str, root: str, buckets: int = 16, max_files_per_trigger: int | None = None) -> DataFrame:
+def release_status_stream(spark: SparkSession, source: str, root: str, buckets: int = 256, max_files_per_trigger: int | None = None) -> DataFrame:
     """Current release state per demo and commit, kept from status event files."""
     checkpoint, landed, result = _paths(root)
     stream = read_stream(spark, source, schemas.STATUS_EVENTS, max_files_per_trigger=max_files_per_trigger)
@@ -92,7 +97,7 @@ def contact_changes_stream(
     return read_result(spark, result)
 
 
-def install_counts_hourly_stream(spark: SparkSession, source: str, root: str, buckets: int = 16, max_files_per_trigger: int | None = None) -> DataFrame:
+def install_counts_hourly_stream(spark: SparkSession, source: str, root: str, buckets: int = 256, max_files_per_trigger: int | None = None) -> DataFrame:
     """Installs and distinct organisations per demo and UTC hour, kept from usage hit files.
 
     Only INSTALL hits are landed; an hour's counts are recomputed from all its landed hits,
