@@ -12,7 +12,7 @@ larger than the page it came from; notebooks are spread over tasks by ``notebook
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,6 +112,42 @@ def _by_index(a: Column, b: Column) -> Column:
     return F.when(a["cell_index"] < b["cell_index"], -1).when(a["cell_index"] > b["cell_index"], 1).otherwise(0)
 
 
+def _rebuilt_notebook(top: Column, commands: Column, environment_floor: int | None) -> Column:
+    """The notebook map ``top`` with new ``commands`` (and the environment version raised)."""
+    updates = {"commands": F.parse_json(F.to_json(commands))}
+    if environment_floor is not None:
+        env = raise_environment(top, environment_floor)
+        updates["environmentMetadata"] = F.coalesce(F.parse_json(F.to_json(env)), top["environmentMetadata"])
+    return with_cell_fields(top, updates)
+
+
+def rewrite_pages(
+    notebooks: DataFrame,
+    rewrite: Callable[[Column], Column],
+    environment_floor: int | None = None,
+    keep: Sequence[str] = ("notebook_id",),
+) -> DataFrame:
+    """Pages (``keep`` columns, html) whose cell array is replaced by ``rewrite(cells)``.
+
+    ``rewrite`` maps the page's array of cell maps to a new array with higher-order functions
+    (``filter``, ``transform``); it may use the ``keep`` columns. Each page is decoded,
+    rewritten and encoded in one projection: no cell is exploded, shuffled or regrouped.
+    Undecodable pages are left out.
+    """
+    decoded = decode_pages(notebooks, tuple(dict.fromkeys([*keep, "html"])))
+    # A one-element explode instead of a filter on the decoded value, so the decoding is not
+    # repeated inside a pushed-down filter.
+    pages = decoded.select(*keep, "html", F.explode(F.when(F.col("doc").isNotNull(), F.array("doc"))).alias("doc"))
+    top = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
+    cells = F.coalesce(cells_of(F.col("doc")), F.array().cast(CELL_TYPE))
+    rebuilt = _rebuilt_notebook(top, rewrite(cells), environment_floor)
+    start, length = payload_bounds(F.col("html"))
+    html = F.concat(
+        F.substr(F.col("html"), F.lit(1), start - 1), encode_payload(F.to_json(rebuilt)), F.substr(F.col("html"), start + length)
+    )
+    return pages.select(*keep, html.alias("html"))
+
+
 def rebuild_pages(
     notebooks: DataFrame,
     cells: DataFrame,
@@ -119,14 +155,14 @@ def rebuild_pages(
 ) -> DataFrame:
     """Pages (notebook_id, html) whose payload holds ``cells`` in ``cell_index`` order.
 
-    ``cells`` has (notebook_id, cell_index, cell) with ``cell`` a map<string, variant>. Every
-    other notebook field, known or not, is kept; ``environment_floor`` raises the environment
-    version. Only decodable notebooks are rebuilt; a notebook whose cells were all removed
-    gets an empty ``commands`` array.
+    For rewrites that need other tables (so cells leave their page); rewrites of a page's
+    own cells use :func:`rewrite_pages`. ``cells`` has (notebook_id, cell_index, cell) with
+    ``cell`` a map<string, variant>. Every other notebook field, known or not, is kept;
+    ``environment_floor`` raises the environment version. Only decodable notebooks are
+    rebuilt; a notebook whose cells were all removed gets an empty ``commands`` array.
 
     Only what the cells do not carry meets them in the join: the page text around the
-    payload and the notebook's other fields. The page text and the decoded cells are not
-    shuffled a second time.
+    payload and the notebook's other fields.
     """
     decoded = decode_pages(notebooks, ("notebook_id", "html"))
     start, length = payload_bounds(F.col("html"))
@@ -136,20 +172,13 @@ def rebuild_pages(
         F.substr(F.col("html"), start + length).alias("tail"),
         F.map_filter(top, lambda k, _v: k != "commands").alias("top"),
     )
-    # Keep decodable pages without a filter on the decoded value: a filter would be pushed
-    # below the decoding and parse every page twice; a one-element explode keeps one parse.
     pages = decoded.select("notebook_id", F.explode(F.when(F.col("doc").isNotNull(), F.array(shell))).alias("page"))
     gathered = cells.groupBy("notebook_id").agg(
         F.array_sort(F.collect_list(F.struct("cell_index", "cell")), _by_index).alias("_cells")
     )
     joined = pages.join(gathered, "notebook_id", "left")
-    ordered = F.coalesce(F.transform("_cells", lambda c: c["cell"]), F.array().cast("array<map<string,variant>>"))
-    fields = F.col("page.top")
-    updates = {"commands": F.parse_json(F.to_json(ordered))}
-    if environment_floor is not None:
-        env = raise_environment(fields, environment_floor)
-        updates["environmentMetadata"] = F.coalesce(F.parse_json(F.to_json(env)), fields["environmentMetadata"])
-    rebuilt = with_cell_fields(fields, updates)
+    ordered = F.coalesce(F.transform("_cells", lambda c: c["cell"]), F.array().cast(CELL_TYPE))
+    rebuilt = _rebuilt_notebook(F.col("page.top"), ordered, environment_floor)
     html = F.concat(F.col("page.head"), encode_payload(F.to_json(rebuilt)), F.col("page.tail"))
     return joined.select("notebook_id", html.alias("html"))
 

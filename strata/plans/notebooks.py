@@ -21,7 +21,9 @@ from strata.operators.documents import (
     as_variant,
     decode_pages,
     explode_cells,
+    cell_field,
     rebuild_pages,
+    rewrite_pages,
     valid_cells,
     with_cell_fields,
 )
@@ -90,6 +92,39 @@ def publish_cells(notebooks: DataFrame, **rules) -> DataFrame:
     return publish_rules(valid_cells(notebooks, ("notebook_id",)), **rules)
 
 
+RESULT_NOTE = '{"type": "note", "data": "Results removed before publishing."}'
+
+
+def _command(cell: Column) -> Column:
+    return cell_field(cell, "command", "string")
+
+
+def _set_command(cell: Column, text: Column) -> Column:
+    return with_cell_fields(cell, {"command": as_variant(text)})
+
+
+def _published_cell(cell: Column, index: Column, hide_code: Column, hide_result: Column, workspace_prefix: str) -> Column:
+    """A cell map with its hide flags and position set and workspace-bound results noted."""
+    out = with_cell_fields(
+        cell,
+        {
+            "hideCommandCode": as_variant(hide_code),
+            "hideCommandResult": as_variant(F.coalesce(hide_result, F.lit(False))),
+            "position": as_variant(index.cast("double")),
+        },
+    )
+    replaced = F.coalesce(F.to_json(cell["results"]).contains(workspace_prefix), F.lit(False))
+    return F.when(replaced, with_cell_fields(out, {"results": F.parse_json(F.lit(RESULT_NOTE))})).otherwise(out)
+
+
+def _hide_code(command: Column, stored: Column, hide_marker: str) -> Column:
+    return F.when(F.lower(command).contains(hide_marker.lower()), F.lit(True)).otherwise(F.coalesce(stored, F.lit(False)))
+
+
+def _hide_result(command: Column, stored: Column) -> Column:
+    return F.when(command.rlike(r"^\s*%run"), F.lit(True)).otherwise(stored)
+
+
 def publish_rules(
     cells: DataFrame,
     drop_marker: str = "@drop-cell",
@@ -104,16 +139,8 @@ def publish_rules(
     ``extra_cells`` (commands) are inserted at index 1. Kept cells are renumbered from 0.
     ``cells`` has notebook_id, cell_index, command, hide_code, hide_result and the cell map.
     """
-    command = F.coalesce(F.col("command"), F.lit(""))
-    kept = cells.filter(~F.lower(command).contains(drop_marker.lower()))
-    hide_code = F.when(F.lower(command).contains(hide_marker.lower()), F.lit(True)).otherwise(
-        F.coalesce(F.col("hide_code"), F.lit(False))
-    )
-    hide_result = F.when(command.rlike(r"^\s*%run"), F.lit(True)).otherwise(F.col("hide_result"))
-    replaced = F.coalesce(F.to_json(F.col("cell")["results"]).contains(workspace_prefix), F.lit(False))
-    kept = kept.select(
-        "notebook_id", "cell_index", "command", "cell",
-        hide_code.alias("hide_code"), hide_result.alias("hide_result"), replaced.alias("results_replaced"),
+    kept = cells.filter(~F.lower(F.coalesce(F.col("command"), F.lit(""))).contains(drop_marker.lower())).select(
+        "notebook_id", F.col("cell_index").cast("double").alias("cell_index"), "command", "cell", "hide_code", "hide_result"
     )
     if extra_cells:
         spark = cells.sparkSession
@@ -125,24 +152,42 @@ def publish_rules(
             (F.lit(0.5) + F.col("extra_index") / F.lit(len(extra_cells) + 1)).alias("cell_index"),
             "command",
             F.create_map(F.lit("command"), as_variant(F.col("command"))).alias("cell"),
-            F.lit(False).alias("hide_code"),
-            F.lit(False).alias("hide_result"),
-            F.lit(False).alias("results_replaced"),
+            F.lit(None).cast("boolean").alias("hide_code"),
+            F.lit(None).cast("boolean").alias("hide_result"),
         )
-        kept = kept.withColumn("cell_index", F.col("cell_index").cast("double")).unionByName(inserted)
+        kept = kept.unionByName(inserted)
+    command = F.coalesce(F.col("command"), F.lit(""))
     order = F.row_number().over(Window.partitionBy("notebook_id").orderBy("cell_index")) - 1
-    numbered = kept.withColumn("cell_index", order.cast("int"))
-    note = F.parse_json(F.lit('{"type": "note", "data": "Results removed before publishing."}'))
-    cell = with_cell_fields(
-        F.col("cell"),
-        {
-            "hideCommandCode": as_variant(F.col("hide_code")),
-            "hideCommandResult": as_variant(F.coalesce(F.col("hide_result"), F.lit(False))),
-            "position": as_variant(F.col("cell_index").cast("double")),
-        },
+    flagged = kept.select(
+        "notebook_id", order.cast("int").alias("cell_index"), "command", "cell",
+        _hide_code(command, F.col("hide_code"), hide_marker).alias("hide_code"),
+        _hide_result(command, F.col("hide_result")).alias("hide_result"),
+        F.coalesce(F.to_json(F.col("cell")["results"]).contains(workspace_prefix), F.lit(False)).alias("results_replaced"),
     )
-    cell = F.when(F.col("results_replaced"), with_cell_fields(cell, {"results": note})).otherwise(cell)
-    return numbered.withColumn("cell", cell)
+    cell = _published_cell(F.col("cell"), F.col("cell_index"), F.col("hide_code"), F.col("hide_result"), workspace_prefix)
+    return flagged.withColumn("cell", cell)
+
+
+def publish_array(
+    cells: Column,
+    drop_marker: str = "@drop-cell",
+    hide_marker: str = "@hide-code",
+    workspace_prefix: str = "https://ws-",
+    extra_cells: Sequence[str] = (),
+) -> Column:
+    """The publishing rules on a page's array of cell maps (see :func:`publish_rules`)."""
+    kept = F.filter(cells, lambda c: ~F.lower(F.coalesce(_command(c), F.lit(""))).contains(drop_marker.lower()))
+    if extra_cells:
+        extras = F.array(*[F.create_map(F.lit("command"), as_variant(F.lit(text))) for text in extra_cells])
+        kept = F.concat(F.slice(kept, 1, 1), extras, F.slice(kept, F.lit(2), F.greatest(F.size(kept), F.lit(1))))
+
+    def publish(c: Column, i: Column) -> Column:
+        command = F.coalesce(_command(c), F.lit(""))
+        hide_code = _hide_code(command, cell_field(c, "hideCommandCode", "boolean"), hide_marker)
+        hide_result = _hide_result(command, cell_field(c, "hideCommandResult", "boolean"))
+        return _published_cell(c, i, hide_code, hide_result, workspace_prefix)
+
+    return F.transform(kept, publish)
 
 
 def publish_notebooks(spark: SparkSession, folder: str, schema: str = "strata_notebooks") -> DataFrame:
@@ -159,7 +204,7 @@ def publish_notebooks(spark: SparkSession, folder: str, schema: str = "strata_no
 
 def published_pages(notebooks: DataFrame, environment_floor: int = 2, **rules) -> DataFrame:
     """Rebuilt pages (notebook_id, html) after the publishing rules, environment raised."""
-    return rebuild_pages(notebooks, publish_cells(notebooks, **rules), environment_floor)
+    return rewrite_pages(notebooks, lambda cells: publish_array(cells, **rules), environment_floor)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -179,6 +224,16 @@ def scrub_cells(notebooks: DataFrame) -> DataFrame:
     return scrub_rules(explode_cells(notebooks, ("notebook_id",), "decodable"))
 
 
+def scrub_text(text: Column) -> Column:
+    """Text without tracking pixels, scripts and build stamps (removed in that order)."""
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(text, PIXEL, ""), SCRIPT, ""), STAMP, "")
+
+
+def scrub_array(cells: Column) -> Column:
+    """A page's cell maps with their commands scrubbed."""
+    return F.transform(cells, lambda c: _set_command(c, scrub_text(_command(c))))
+
+
 def scrub_rules(cells: DataFrame) -> DataFrame:
     """Remove and count pixels, scripts and stamps in ``command``; other columns kept."""
     text = F.col("command")
@@ -189,7 +244,7 @@ def scrub_rules(cells: DataFrame) -> DataFrame:
         F.coalesce(F.regexp_count(text, F.lit(PIXEL)), F.lit(0)).alias("pixels"),
         F.coalesce(F.regexp_count(no_pixels, F.lit(SCRIPT)), F.lit(0)).alias("scripts"),
         F.coalesce(F.regexp_count(no_scripts, F.lit(STAMP)), F.lit(0)).alias("stamps"),
-        F.regexp_replace(no_scripts, STAMP, "").alias("command"),
+        scrub_text(text).alias("command"),
     )
 
 
@@ -210,14 +265,9 @@ def scrub_notebooks(spark: SparkSession, folder: str, schema: str = "strata_note
     )
 
 
-def scrubbed_pages(notebooks: DataFrame, cells: DataFrame | None = None) -> DataFrame:
-    """Rebuilt pages with the scrubbed commands."""
-    cells = scrub_cells(notebooks) if cells is None else cells
-    cells = cells.filter(F.col("cell").isNotNull())
-    rewritten = cells.select(
-        "notebook_id", "cell_index", with_cell_fields(F.col("cell"), {"command": as_variant(F.col("command"))}).alias("cell")
-    )
-    return rebuild_pages(notebooks, rewritten)
+def scrubbed_pages(notebooks: DataFrame) -> DataFrame:
+    """Rebuilt pages (notebook_id, html) with the scrubbed commands."""
+    return rewrite_pages(notebooks, scrub_array)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -254,12 +304,9 @@ def retarget_rules(
     source_catalogs: Sequence[str] = SOURCE_CATALOGS,
 ) -> DataFrame:
     """Rewrite ``command`` of cells (with ``demo_name``); adds ``replacements``."""
-    schema = F.concat(F.lit(r"\Q"), source_schema(F.col("demo_name")), F.lit(r"\E"))
-    catalogs = F.lit("|".join(rf"\Q{c}\E" for c in source_catalogs))
+    catalogs, schema = _source_patterns(F.col("demo_name"), source_catalogs)
     either = _whole(F.concat(catalogs, F.lit("|"), schema))
-    # Schema first: the target schema name can never look like a source catalog.
-    by_schema = F.regexp_replace(F.col("command"), _whole(schema), F.lit(target_schema))
-    rewritten = F.regexp_replace(by_schema, _whole(catalogs), F.lit(target_catalog))
+    rewritten = retarget_text(F.col("command"), F.col("demo_name"), target_catalog, target_schema, source_catalogs)
     return cells.select(
         *[c for c in cells.columns if c != "command"],
         rewritten.alias("command"),
@@ -267,6 +314,36 @@ def retarget_rules(
     )
 
 
+def _source_patterns(demo_name: Column, source_catalogs: Sequence[str]) -> tuple[Column, Column]:
+    schema = F.concat(F.lit(r"\Q"), source_schema(demo_name), F.lit(r"\E"))
+    catalogs = F.lit("|".join(rf"\Q{c}\E" for c in source_catalogs))
+    return catalogs, schema
+
+
+def retarget_text(
+    text: Column, demo_name: Column, target_catalog: str, target_schema: str, source_catalogs: Sequence[str] = SOURCE_CATALOGS
+) -> Column:
+    """Text with whole-identifier source catalog and schema names replaced by the target."""
+    catalogs, schema = _source_patterns(demo_name, source_catalogs)
+    # Schema first: the target schema name can never look like a source catalog.
+    by_schema = F.regexp_replace(text, _whole(schema), F.lit(target_schema))
+    return F.regexp_replace(by_schema, _whole(catalogs), F.lit(target_catalog))
+
+
+def retargeted_pages(
+    notebooks: DataFrame, target_catalog: str = "demo_cat", target_schema: str = "demo_sch",
+    source_catalogs: Sequence[str] = SOURCE_CATALOGS,
+) -> DataFrame:
+    """Rebuilt pages (notebook_id, html) with every cell retargeted."""
+    def rewrite(cells: Column) -> Column:
+        return F.transform(
+            cells,
+            lambda c: _set_command(c, retarget_text(_command(c), F.col("demo_name"), target_catalog, target_schema, source_catalogs)),
+        )
+
+    return rewrite_pages(notebooks, rewrite, keep=("notebook_id", "demo_name")).select("notebook_id", "html")
+
+
 def retarget_namespaces(
     spark: SparkSession, folder: str, target_catalog: str = "demo_cat", target_schema: str = "demo_sch", schema: str = "strata_notebooks"
 ) -> DataFrame:
@@ -276,7 +353,7 @@ def retarget_namespaces(
     """
     notebooks = notebooks_of(spark, folder)
     cells = retarget_cells(notebooks, target_catalog, target_schema)
-    write_pages(spark, rebuild_pages(notebooks, with_commands(cells)), schema, "retargeted_notebooks",
+    write_pages(spark, retargeted_pages(notebooks, target_catalog, target_schema), schema, "retargeted_notebooks",
                 f"Pages retargeted to {target_catalog}.{target_schema}.")
     return cells.select("notebook_id", "cell_index", "command", "replacements")
 

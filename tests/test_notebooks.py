@@ -280,3 +280,9 @@ def test_scrubbed_pages_decode(spark, folder):
     cells = nb.scrub_cells(notebooks).filter("cell is not null")
     got = rows(decoded_commands(nb.scrubbed_pages(notebooks)))
     assert got == rows(cells, ["notebook_id", "cell_index", "command"])
+
+
+def test_retargeted_pages_decode_to_the_retargeted_cells(spark, folder):
+    notebooks = spark.read.parquet(os.path.join(folder, "notebooks.parquet"))
+    got = rows(decoded_commands(nb.retargeted_pages(notebooks)))
+    assert got == rows(nb.retarget_cells(notebooks).select("notebook_id", "cell_index", "command"))
