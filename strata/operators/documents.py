@@ -1,13 +1,10 @@
-"""Exported notebook documents as tables: one row per cell, and back to pages.
+"""Exported notebook documents as tables: one row per cell, and pages rewritten in place.
 
 ``explode_cells`` turns each exported page into one row per cell (``posexplode`` of the decoded
 ``commands`` array); pages that cannot be decoded stay as one row with a reason, so nothing is
-silently lost. ``rebuild_pages`` goes the other way: the (possibly rewritten) cells of each
-notebook are gathered in order, put back into the decoded notebook in place of its
-``commands``, and encoded into the original page.
-
-Gathering a notebook's cells regroups exactly what one input row held, so a group is never
-larger than the page it came from; notebooks are spread over tasks by ``notebook_id``.
+silently lost. ``rewrite_pages`` goes the other way without leaving the page: the page's array
+of cell maps is rewritten with higher-order functions and encoded back into the same page, in
+one projection, so rewriting never shuffles or regroups cells.
 """
 
 from __future__ import annotations
@@ -108,10 +105,6 @@ def raise_environment(top: Column, floor: int, key: str = "client") -> Column:
     return F.when(env.isNotNull(), with_cell_fields(env, {key: raised}))
 
 
-def _by_index(a: Column, b: Column) -> Column:
-    return F.when(a["cell_index"] < b["cell_index"], -1).when(a["cell_index"] > b["cell_index"], 1).otherwise(0)
-
-
 def _rebuilt_notebook(top: Column, commands: Column, environment_floor: int | None) -> Column:
     """The notebook map ``top`` with new ``commands`` (and the environment version raised)."""
     updates = {"commands": F.parse_json(F.to_json(commands))}
@@ -148,41 +141,6 @@ def rewrite_pages(
     return pages.select(*keep, html.alias("html"))
 
 
-def rebuild_pages(
-    notebooks: DataFrame,
-    cells: DataFrame,
-    environment_floor: int | None = None,
-) -> DataFrame:
-    """Pages (notebook_id, html) whose payload holds ``cells`` in ``cell_index`` order.
-
-    For rewrites that need other tables (so cells leave their page); rewrites of a page's
-    own cells use :func:`rewrite_pages`. ``cells`` has (notebook_id, cell_index, cell) with
-    ``cell`` a map<string, variant>. Every other notebook field, known or not, is kept;
-    ``environment_floor`` raises the environment version. Only decodable notebooks are
-    rebuilt; a notebook whose cells were all removed gets an empty ``commands`` array.
-
-    Only what the cells do not carry meets them in the join: the page text around the
-    payload and the notebook's other fields.
-    """
-    decoded = decode_pages(notebooks, ("notebook_id", "html"))
-    start, length = payload_bounds(F.col("html"))
-    top = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
-    shell = F.struct(
-        F.substr(F.col("html"), F.lit(1), start - 1).alias("head"),
-        F.substr(F.col("html"), start + length).alias("tail"),
-        F.map_filter(top, lambda k, _v: k != "commands").alias("top"),
-    )
-    pages = decoded.select("notebook_id", F.explode(F.when(F.col("doc").isNotNull(), F.array(shell))).alias("page"))
-    gathered = cells.groupBy("notebook_id").agg(
-        F.array_sort(F.collect_list(F.struct("cell_index", "cell")), _by_index).alias("_cells")
-    )
-    joined = pages.join(gathered, "notebook_id", "left")
-    ordered = F.coalesce(F.transform("_cells", lambda c: c["cell"]), F.array().cast(CELL_TYPE))
-    rebuilt = _rebuilt_notebook(F.col("page.top"), ordered, environment_floor)
-    html = F.concat(F.col("page.head"), encode_payload(F.to_json(rebuilt)), F.col("page.tail"))
-    return joined.select("notebook_id", html.alias("html"))
-
-
 def decoded_commands(pages: DataFrame) -> DataFrame:
     """(notebook_id, cell_index, command) of rebuilt pages, for checking a rebuild."""
     cells = explode_cells(pages, ("notebook_id",))

@@ -22,7 +22,6 @@ from strata.operators.documents import (
     decode_pages,
     explode_cells,
     cell_field,
-    rebuild_pages,
     rewrite_pages,
     valid_cells,
     with_cell_fields,
@@ -408,7 +407,7 @@ def rebind_links(spark: SparkSession, folder: str, schema: str = "strata_noteboo
     """
     notebooks = notebooks_of(spark, folder)
     resources = read_table(spark, folder, "resources")
-    write_pages(spark, rebuild_pages(notebooks, with_commands(rebind_cells(notebooks, resources))), schema,
+    write_pages(spark, rebound_pages(notebooks, resources), schema,
                 "rebound_notebooks", "Pages whose tagged links carry installed ids.")
     return resolve_links(tagged_links(notebooks), resources)
 
@@ -417,6 +416,56 @@ def _escape_replacement(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"\\", r"\\\\"), r"\$", r"\\\$")
 
 
+# Resource tables up to this many rows are broadcast as per-demo lookup maps; larger ones are
+# joined to the pages by demo.
+LOOKUP_BROADCAST_ROWS = 100_000
+_KEY_SEPARATOR = "\u0001"
+
+
+def link_lookup(resources: DataFrame) -> DataFrame:
+    """One row per demo: a map from kind and logical id to the smallest installed id."""
+    best = resources.filter(F.col("logical_id") != "").groupBy("demo_name", "kind", "logical_id").agg(
+        F.min("installed_id").alias("installed_id")
+    )
+    entry = F.struct(F.concat_ws(_KEY_SEPARATOR, "kind", "logical_id"), F.col("installed_id"))
+    return best.groupBy("demo_name").agg(F.map_from_entries(F.collect_list(entry)).alias("_links"))
+
+
+def with_link_lookup(notebooks: DataFrame, resources: DataFrame) -> DataFrame:
+    """Pages with their demo's lookup map (``_links``); the map side is broadcast only when the
+    resource table is counted small enough, else it is joined by demo."""
+    lookup = link_lookup(resources)
+    side = F.broadcast(lookup) if resources.count() <= LOOKUP_BROADCAST_ROWS else lookup
+    return notebooks.join(side, "demo_name", "left")
+
+
+def rebind_text(text: Column, links: Column) -> Column:
+    """Text whose tagged links with a match in ``links`` carry the installed id."""
+    pairs = F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(TAGGED_LINK), 1).alias("kind"),
+        F.regexp_extract_all(text, F.lit(TAGGED_LINK), 2).alias("logical_id"),
+    )
+
+    def step(acc: Column, link: Column) -> Column:
+        installed = F.try_element_at(links, F.concat_ws(_KEY_SEPARATOR, link["kind"], link["logical_id"]))
+        pattern = F.concat(
+            F.lit(r'(data-res-kind="\Q'), link["kind"], F.lit(r'\E"\s*data-res-id=")\Q'), link["logical_id"], F.lit(r'\E(")')
+        )
+        rewritten = F.regexp_replace(acc, pattern, F.concat(F.lit("$1"), _escape_replacement(installed), F.lit("$2")))
+        return F.when(installed.isNotNull() & (link["logical_id"] != ""), rewritten).otherwise(acc)
+
+    return F.aggregate(F.coalesce(pairs, F.array()), text, step)
+
+
+def rebound_pages(notebooks: DataFrame, resources: DataFrame) -> DataFrame:
+    """Rebuilt pages (notebook_id, html) whose resolved tagged links carry installed ids."""
+    def rewrite(cells: Column) -> Column:
+        return F.transform(cells, lambda c: _set_command(c, rebind_text(_command(c), F.col("_links"))))
+
+    pages = with_link_lookup(notebooks, resources)
+    return rewrite_pages(pages, rewrite, keep=("notebook_id", "_links")).select("notebook_id", "html")
+
+
 def rebind_cells(notebooks: DataFrame, resources: DataFrame) -> DataFrame:
     """Cells whose resolved tagged links carry the installed id; unmatched links untouched."""
     return rebind_rules(valid_cells(notebooks, ("notebook_id", "demo_name")), resources)

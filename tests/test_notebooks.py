@@ -286,3 +286,10 @@ def test_retargeted_pages_decode_to_the_retargeted_cells(spark, folder):
     notebooks = spark.read.parquet(os.path.join(folder, "notebooks.parquet"))
     got = rows(decoded_commands(nb.retargeted_pages(notebooks)))
     assert got == rows(nb.retarget_cells(notebooks).select("notebook_id", "cell_index", "command"))
+
+
+def test_rebound_pages_decode_to_the_rebound_cells(spark, folder):
+    notebooks = spark.read.parquet(os.path.join(folder, "notebooks.parquet"))
+    resources = spark.read.parquet(os.path.join(folder, "resources.parquet"))
+    got = rows(decoded_commands(nb.rebound_pages(notebooks, resources)))
+    assert got == rows(nb.rebind_cells(notebooks, resources).select("notebook_id", "cell_index", "command"))
