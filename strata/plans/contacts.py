@@ -62,15 +62,15 @@ def clean_contacts(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Mailboxes (normalised e-mail) shared by two or more contacts, with their ids.
 
-    Counts are taken first, so only shared mailboxes carry an id list through the shuffle.
+    One aggregation per mailbox: the shuffle carries each contact's id once, the same volume a
+    count alone would, and only shared mailboxes are kept after it.
     """
     contacts = read_table(spark, folder, "contacts").select("contact_id", lower_trim("email").alias("email"))
     contacts = contacts.filter(F.col("email").isNotNull() & (F.col("email") != ""))
-    shared = contacts.groupBy("email").agg(F.count(F.lit(1)).alias("contacts")).filter(F.col("contacts") >= 2)
-    ids = contacts.join(shared.select("email"), "email", "left_semi").groupBy("email").agg(
-        F.sort_array(F.collect_list("contact_id")).alias("contact_ids")
+    grouped = contacts.groupBy("email").agg(
+        F.count(F.lit(1)).alias("contacts"), F.sort_array(F.collect_list("contact_id")).alias("contact_ids")
     )
-    return shared.join(ids, "email").select("email", "contacts", "contact_ids")
+    return grouped.filter(F.col("contacts") >= 2).select("email", "contacts", "contact_ids")
 
 
 def purchase_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
