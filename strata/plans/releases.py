@@ -381,6 +381,20 @@ def commit_to_green(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def release_lead_time_by_demo(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Per demo: commits that reached a green release run, and the approximate median and 90th
+    percentile seconds from commit to that first green run (rank error at most n/accuracy)."""
+    green = commit_to_green(spark, folder).filter(F.col("seconds_to_green").isNotNull())
+    out = green.groupBy("demo_name").agg(
+        F.count(F.lit(1)).alias("green_commits"),
+        F.percentile_approx("seconds_to_green", [0.5, 0.9], accuracy).alias("_p"),
+    )
+    return out.select(
+        "demo_name", "green_commits",
+        F.col("_p")[0].cast("long").alias("p50_seconds"), F.col("_p")[1].cast("long").alias("p90_seconds"),
+    )
+
+
 def fix_attempt_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per demo: commits, failed commits, commits fixed after failing, and fix attempts."""
     ev = status_events_of(read_table(spark, folder, "status_events"))

@@ -80,3 +80,21 @@ def test_duration_percentiles_within_rank_tolerance(spark, medium):
             target = math.ceil(q / 100 * n)
             ranks = [i + 1 for i, d in enumerate(ds) if d == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (job, q)
+
+
+def test_lead_time_percentiles_within_rank_tolerance(spark, medium):
+    from helpers import duck
+
+    exact = duck(medium, releases.COMMIT_TO_GREEN_SQL)
+    exact = exact[exact.seconds_to_green.notna()]
+    got = {r.demo_name: r for r in releases.release_lead_time_by_demo(spark, medium).collect()}
+    assert set(got) == set(exact.demo_name)
+    for demo, g in exact.groupby("demo_name"):
+        values = sorted(g.seconds_to_green.astype("int64"))
+        n = len(values)
+        r = got[demo]
+        assert r.green_commits == n and r.p50_seconds <= r.p90_seconds
+        for q, v in ((50, r.p50_seconds), (90, r.p90_seconds)):
+            target = math.ceil(q / 100 * n)
+            ranks = [i + 1 for i, d in enumerate(values) if d == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (demo, q)
