@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.normalize import lower_trim, parse_amount, parse_day, upper_trim, utc_date, utc_month, yes_no
-from strata.operators.metrics import count_where
+from strata.operators.metrics import count_where, ratio
 from strata.operators.modeling import (
     ForeignKey,
     PrimaryKey,
@@ -87,6 +87,27 @@ def purchase_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def refund_rate_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sales channel (trimmed, lower-cased) and month: parsed purchases, refunds among them,
+    the refund rate, the refunded amount (positive) and the refunded share of gross sales."""
+    purchases = read_table(spark, folder, "purchases")
+    amount = parse_amount("amount")
+    rows = purchases.select(
+        F.lower(F.trim("channel")).alias("channel"), utc_month("purchased_at").alias("month"), amount.alias("amount")
+    ).filter(F.col("amount").isNotNull())
+    refund = F.col("amount") < 0
+    out = rows.groupBy("channel", "month").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        count_where(refund).alias("refunds"),
+        F.coalesce(F.sum(F.when(refund, -F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("refunded_amount"),
+        F.coalesce(F.sum(F.when(~refund, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("gross_sales"),
+    )
+    return out.select(
+        "channel", "month", "purchases", "refunds", ratio("refunds", "purchases").alias("refund_rate"),
+        "refunded_amount", "gross_sales", ratio("refunded_amount", "gross_sales").alias("refunded_share"),
+    )
+
+
 def gold_customers_df(silver_contacts: DataFrame, purchases: DataFrame, events: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
     """One row per silver contact with last activity, USD lifetime value and a segment.
 
@@ -318,6 +339,22 @@ SELECT month, currency, CAST(sum(amount) AS DECIMAL(20, 2)) AS revenue, CAST(cou
        CAST(count(*) FILTER (WHERE amount IS NULL) AS BIGINT) AS unparsed
 FROM p GROUP BY 1, 2"""
 
+REFUND_RATE_BY_CHANNEL_SQL = """
+WITH p AS (
+    SELECT lower(trim(channel)) AS channel, CAST(date_trunc('month', timezone('UTC', purchased_at)) AS DATE) AS month,
+           CASE WHEN regexp_matches(replace(trim(amount), ',', ''), '^-?[0-9]+(\\.[0-9]+)?$')
+                THEN CAST(replace(trim(amount), ',', '') AS DECIMAL(20, 2)) END AS amount
+    FROM purchases
+)
+SELECT channel, month, CAST(count(*) AS BIGINT) AS purchases,
+       CAST(count(*) FILTER (WHERE amount < 0) AS BIGINT) AS refunds,
+       count(*) FILTER (WHERE amount < 0) / count(*) AS refund_rate,
+       CAST(coalesce(sum(-amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(20, 2)) AS refunded_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount >= 0), 0) AS DECIMAL(20, 2)) AS gross_sales,
+       CAST(coalesce(sum(-amount) FILTER (WHERE amount < 0), 0) AS DOUBLE)
+         / NULLIF(CAST(coalesce(sum(amount) FILTER (WHERE amount >= 0), 0) AS DOUBLE), 0) AS refunded_share
+FROM p WHERE amount IS NOT NULL GROUP BY 1, 2"""
+
 GOLD_CUSTOMERS_SQL = f"""
 WITH c AS ({CLEAN_CONTACTS_SQL}),
 act AS (

@@ -43,6 +43,7 @@ CASES = {
     "fix_attempt_outcomes": (releases.fix_attempt_outcomes, releases.FIX_ATTEMPT_OUTCOMES_SQL),
     "job_health_totals": (releases.job_health_totals, releases.JOB_HEALTH_TOTALS_SQL),
     "contact_rule_failures": (contacts.contact_rule_failures, contacts.CONTACT_RULE_FAILURES_SQL),
+    "refund_rate_by_channel": (contacts.refund_rate_by_channel, contacts.REFUND_RATE_BY_CHANNEL_SQL),
 }
 
 
