@@ -77,7 +77,6 @@ class QualityModel:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -500, 500)))
 
 
-@F.arrow_udf("array<double>")
 def _statistics(text: pa.Array) -> pa.Array:
     return pa.array(list(text_statistics(text)), pa.list_(pa.float64()))
 
@@ -88,7 +87,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1, floo
     ``shrinkage`` is the weight of each covariance's diagonal; ``floor`` is added to the variances.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label")).distinct()
-    x = docs.select("doc_id", _statistics("text").alias("x")).join(known, "doc_id")
+    x = docs.select("doc_id", F.arrow_udf(_statistics, "array<double>")("text").alias("x")).join(known, "doc_id")
     d = len(STATISTICS)
     at = [(i, j) for i in range(d) for j in range(i, d)]
     sums = {r["label"]: r for r in x.groupBy("label").agg(
@@ -114,8 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1, floo
 def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
     """The probability that a text is of class 1, as a column."""
 
-    @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
         return pa.array(model.score(text_statistics(column)))
 
-    return score(text)
+    return F.arrow_udf(score, "double")(text)

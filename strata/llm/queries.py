@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language_model, licenses, mixing, quality
+from strata.llm import decontamination, language_model, licenses, lines, mixing, quality, url_filter
 from strata.sources.tables import read_table
 
 LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+URL_RULES = (
+    ("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/"),
+)
+
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """License mentions of every document.
@@ -56,3 +60,23 @@ def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) ->
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document gives to a mix of all sources at weights 3, 1, 2 in turn."""
     return mixing.mix_sources(read_table(spark, folder, "documents")).select("doc_id", "mix.*", "source")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand inside ten-word passages of benchmark items."""
+    matches = decontamination.benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return matches.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that repeat earlier ones, and how many went."""
+    cleaned = lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "lines.*", "text")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its host's path templates."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
