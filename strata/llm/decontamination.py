@@ -17,17 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.columns import row_key, terms
-from strata.session import scratch_path
+from strata.llm.storage import stored
 
 _END = ""
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def item_words(items: DataFrame) -> DataFrame:
     """Benchmark words: item (key), item_id, at, term, length; one row per word of each distinct item."""
     words = items.select(F.col("item_id").cast("string").alias("item_id"), terms(F.col("text")).alias("words")).distinct()
@@ -42,7 +36,7 @@ def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     end = docs.sparkSession.range(1).select(F.xxhash64(F.lit(_END)).alias("term"))
     words = docs.select(row_key().alias("doc"), "doc_id", F.posexplode(F.array_append(terms(F.col("text")), F.lit(_END))).alias("at", "word"))
     postings = words.select("doc", "doc_id", "at", F.xxhash64("word").alias("term"))
-    return _stored(postings.join(vocabulary.select("term").union(end).distinct(), "term", "left_semi"), "postings")
+    return stored(postings.join(vocabulary.select("term").union(end).distinct(), "term", "left_semi"), "postings")
 
 
 def window_anchors(words: DataFrame, frequency: DataFrame, size: int) -> DataFrame:
@@ -62,12 +56,12 @@ def find_matches(index: DataFrame, words: DataFrame, size: int = 10, near: float
 
     One row per matched word: ``exact`` if it belongs to a phrase match, else to a proximity match.
     """
-    frequency = _stored(index.groupBy("term").agg(F.count("*").alias("n")), "term-frequencies")
-    anchors = _stored(window_anchors(words, frequency, size), "anchors")
+    frequency = stored(index.groupBy("term").agg(F.count("*").alias("n")), "term-frequencies")
+    anchors = stored(window_anchors(words, frequency, size), "anchors")
     places = index.select("doc", F.col("at").alias("place"), "term")
     first = places.join(anchors, "term").select("doc", "item", F.col("at").alias("from"), "place", (F.col("place") + F.col("apart")).alias("next"), "other")
     second = places.join(anchors.select(F.col("other").alias("term")).distinct(), "term", "left_semi").select("doc", F.col("place").alias("next"), F.col("term").alias("other"))
-    both = _stored(first.join(second, ["doc", "next", "other"], "left_semi").select("doc", "item", "from", "place").distinct(), "candidates")
+    both = stored(first.join(second, ["doc", "next", "other"], "left_semi").select("doc", "item", "from", "place").distinct(), "candidates")
 
     around = anchors.select("item", F.col("at").alias("from")).distinct().join(words, "item").where(F.abs(F.col("at") - F.col("from")) < size)
     wanted = both.join(around, ["item", "from"]).select(
@@ -92,7 +86,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, size: int = 10) -> Data
     ``items`` are the sorted ids of the items with phrase matches, ``near_items`` of those with
     proximity matches only.
     """
-    words = _stored(item_words(items), "benchmark-words")
+    words = stored(item_words(items), "benchmark-words")
     index = build_index(docs, words)
     found = find_matches(index, words, size)
     places = found.groupBy("doc", "at").agg(F.max("exact").alias("exact")).groupBy("doc").agg(F.count_if("exact").alias("n_hit"))
@@ -111,6 +105,6 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, size: int = 10) -> Data
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a phrase match."""
     matches = benchmark_matches(docs.select("doc_id", "text"), items, size)
-    hit = _stored(matches.where("n_hit > 0").select("doc").distinct(), "contaminated")
+    hit = stored(matches.where("n_hit > 0").select("doc").distinct(), "contaminated")
     whole = docs.select(F.struct(*docs.columns).alias("row"), row_key().alias("doc"))
     return whole.join(hit, "doc", "left_anti").select("row.*")

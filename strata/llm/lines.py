@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.columns import row_key
-from strata.session import scratch_path
+from strata.llm.storage import stored
 
 # A break follows line feeds, or the blank after a full stop, exclamation or question mark.
 LINE_BREAK = r"(?<=\n)(?!\n)|(?<=[.!?] )"
@@ -29,13 +29,10 @@ def text_lines(text: Column) -> Column:
 
 def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
     """First lines of all windows that repeat an earlier one: ``doc`` (key) and ``starts``."""
-    spark = docs.sparkSession
     lines = F.transform(text_lines(F.col("text")), lambda x: F.btrim(x, F.lit(" \t\r\n")))
     cut = docs.select(row_key().alias("doc"), "doc_id", lines.alias("lines")).where(F.size("lines") > 0)
     windows = F.transform(F.sequence(F.lit(1), F.greatest(F.size("lines") - size + 1, F.lit(1))), lambda i: F.xxhash64(F.slice("lines", i, size)))
-    path = scratch_path(spark, "line-windows")
-    cut.select("doc", "doc_id", F.posexplode(windows).alias("at", "window")).write.parquet(path)
-    places = spark.read.parquet(path)
+    places = stored(cut.select("doc", "doc_id", F.posexplode(windows).alias("at", "window")), "line-windows")
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "doc", "at")
     firsts = places.groupBy("window").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = places.join(firsts, "window").where((F.col("first.doc") != F.col("doc")) | (F.col("first.at") != F.col("at")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language_model, licenses, lines, mixing, quality, url_filter
+from strata.llm import decontamination, language_model, licenses, lines, mixing, near_duplicates, quality, url_filter
 from strata.sources.tables import read_table
 
 LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -80,3 +80,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by its host's path templates."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates of every document, by its two-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), size=2).drop("row")

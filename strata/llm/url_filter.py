@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.columns import lower_ascii
-from strata.session import scratch_path
+from strata.llm.storage import stored
 
 Rule = tuple[str, str, str]
 
@@ -62,11 +62,12 @@ def template_purity(templates: DataFrame, prior: float, weight: float, differs:
     parent = F.regexp_replace("template", "[^/]*$", "")
     own = templates.withColumn("parent", parent)
     family = own.groupBy("host", "parent").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
+    share = lambda part, whole: F.try_divide(part, whole)  # null where nothing is labelled
     rest_labelled, rest_blocked = F.col("all_labelled") - F.col("labelled"), F.col("all_blocked") - F.col("blocked")
-    pooled = F.col("all_blocked") / F.col("all_labelled")
-    spread = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / rest_labelled))
-    gap = F.abs(F.col("blocked") / F.col("labelled") - rest_blocked / rest_labelled)
-    distinct = (F.col("labelled") > 0) & (rest_labelled > 0) & (spread > 0) & (gap > differs * spread)
+    pooled = share(F.col("all_blocked"), F.col("all_labelled"))
+    spread = F.sqrt(pooled * (1 - pooled) * (share(F.lit(1), F.col("labelled")) + share(F.lit(1), rest_labelled)))
+    gap = F.abs(share(F.col("blocked"), F.col("labelled")) - share(rest_blocked, rest_labelled))
+    distinct = (spread > 0) & (gap > differs * spread)
     compared = own.join(family, ["host", "parent"]).withColumn("branch", F.when(F.coalesce(distinct, F.lit(False)), F.col("template")))
     merged = compared.groupBy("host", "parent", "branch").agg(F.sum("labelled").alias("of"), F.sum("blocked").alias("bad"))
     everywhere = templates.groupBy("template").agg(F.sum("labelled").alias("wide_of"), F.sum("blocked").alias("wide_bad"))
@@ -81,15 +82,12 @@ def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], id_column: str = "page_id", least_share: float = 0.02, weight: float = 4.0, differs: float = 1.96,
 ) -> DataFrame:
     """One row per page: id, host, path, rule, verdict, template, blocked_share (null where a rule decides)."""
-    spark = pages.sparkSession
     host, path = split_url(F.col("url"))
     urls = pages.select(F.col(id_column), host.alias("host"), path.alias("path")).withColumn("hit", match_rule(F.col("host"), F.col("path"), rules))
     urls = urls.withColumn("shape", F.regexp_replace("path", "[0-9]+", "#"))
-    stored = scratch_path(spark, "url-shapes")
-    urls.groupBy("host", "shape").agg(
+    shapes = stored(urls.groupBy("host", "shape").agg(
         F.count("*").alias("n"), F.count("hit").alias("labelled"), F.count_if(F.col("hit.verdict") == "block").alias("blocked")
-    ).write.parquet(stored)
-    shapes = spark.read.parquet(stored)
+    ), "url-shapes")
     named = path_templates(shapes, least_share)
     templates = shapes.join(named, ["host", "shape"]).groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     labels = shapes.agg(F.sum("labelled"), F.sum("blocked")).first()

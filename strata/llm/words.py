@@ -60,15 +60,18 @@ def _pieces(inside: np.ndarray, breaks: np.ndarray) -> Iterator[tuple[int, int]]
         at = to
 
 
-def word_hashes(column: pa.Array, word_bytes: np.ndarray = TOKEN_BYTES) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a string column in order, and where each row's words begin (rows + 1 offsets)."""
-    hashes, offsets, _ = word_hashes_and_endings(column, word_bytes)
+def word_hashes(column: pa.Array, word_bytes: np.ndarray = TOKEN_BYTES, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a string column in order, and where each row's words begin (rows + 1 offsets).
+
+    Words are runs of ``word_bytes``; ``lower`` ignores the case of A-Z.
+    """
+    hashes, offsets, _ = word_hashes_and_endings(column, word_bytes, lower)
     return hashes, offsets
 
 
-def word_hashes_and_endings(column: pa.Array, word_bytes: np.ndarray = TOKEN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes_and_endings(column: pa.Array, word_bytes: np.ndarray = TOKEN_BYTES, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """As ``word_hashes``, with each word's last two bytes as a number (the last byte twice if it has one)."""
-    data, offsets = text_bytes(column)
+    data, offsets = text_bytes(column, lower)
     inside = word_bytes[data]
     fresh = np.zeros(len(data) + 1, bool)
     fresh[offsets] = True  # a word never runs from one row into the next
