@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language_model, licenses, lines, mixing, near_duplicates, quality, url_filter
+from strata.llm import decontamination, extraction, fingerprints, language_model, licenses, lines, mixing, near_duplicates, quality, url_filter
 from strata.sources.tables import read_table
 
 LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -85,3 +85,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document, by its two-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), size=2).drop("row")
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    pages = read_table(spark, folder, "pages")
+    return pages.select("page_id", "url", extraction.extract_main_text("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its text after an edit, with their likeness."""
+    return fingerprints.compare_edits(read_table(spark, folder, "documents"))
