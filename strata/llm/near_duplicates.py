@@ -160,10 +160,11 @@ def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int
 
     links, tested, groups, before = None, None, None, None
     for turn in range(LEADER_ROUNDS + 1):
-        if groups is None:
-            state = members.withColumn("root", F.col("node"))
-        else:
+        state = members.withColumn("root", F.col("node"))
+        if groups is not None:
             state = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        every = False
+        if turn:
             parts = state.groupBy("bucket", "root").agg(F.count("*").alias("n"))
             mixed = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).where("n * n > same")
             mixed = stored(mixed.select("bucket", "n", ((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")), "open-buckets")
@@ -173,7 +174,7 @@ def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int
             state = stored(state.join(mixed.select("bucket"), "bucket"), "open-members")
             every = left[1] <= 8 * left[0] or turn == LEADER_ROUNDS or left[1] == before
             before = left[1]
-        if groups is not None and every:
+        if every:
             one, two = state.alias("one"), state.alias("two")
             pairs = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.root") != F.col("two.root")) & (F.col("one.node") < F.col("two.node")))
             pairs = pairs.select(F.col("one.node").alias("a"), F.col("two.node").alias("b"))
@@ -188,9 +189,9 @@ def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int
         new_links = stored(_confirmed(new_tested.where("near").select("a", "b"), sets, percent), "confirmed")
         tested = new_tested.select("a", "b") if tested is None else tested.union(new_tested.select("a", "b"))
         links = new_links if links is None else links.union(new_links)
-        if groups is None or not new_links.isEmpty():
+        if not new_links.isEmpty():
             groups = connected_groups(links)
-        if turn and every:
+        if every:
             break
     return groups
 
