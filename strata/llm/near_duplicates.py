@@ -9,11 +9,10 @@
    dropped by it: a pair at 0.8 passes unless it deviates by more than five standard deviations.
 4. What remains is confirmed on the full sets.
 
-Only links between different groups matter, so buckets don't yield all their pairs: members are
-compared with one leader per bucket, links join groups, and further rounds with random leaders
-look only at buckets that still hold several groups. Once the pairs left are no more than the
-buckets' members several times over, or leaders find nothing new, every pair of classes of different
-groups in a bucket is compared.
+Only links between different groups matter, so buckets don't yield all their pairs: each member is
+compared with the most similar of its buckets' leaders, links join groups, and further rounds with
+random leaders look only at buckets that still hold several groups. Once few pairs are left, or
+leaders find nothing new, every pair of classes of different groups in a bucket is compared.
 
 Null and empty texts have no set and link with nothing. Repeated rows share a class. A group's id is
 its smallest document id; null ids count only if there is no other.
@@ -132,20 +131,39 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").where(F.arrow_udf(similar, "boolean")("set_a", "set_b")).select("a", "b")
 
 
-def _close(left: Column, right: Column) -> Column:
-    """Whether two odd sketches may belong to sets above the threshold."""
-    differing = sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    return differing <= SKETCH_LIMIT
+def _differing(left: Column, right: Column) -> Column:
+    """Population count of the XOR of two odd sketches."""
+    return sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
+def _leader_pairs(state: DataFrame, turn: int) -> DataFrame:
+    """For each member outside its leaders' groups, the leader with the most similar sketch."""
+    order = F.struct(F.xxhash64("node", F.col("bucket") if turn else F.lit(0)).alias("by"), "node", "root", "sketch")
+    leaders = state.groupBy("bucket").agg(F.min(order).alias("leader"))
+    apart = state.join(leaders, "bucket").where(F.col("root") != F.col("leader.root"))
+    near = apart.withColumn("differing", _differing(F.col("sketch"), F.col("leader.sketch"))).where(F.col("differing") <= SKETCH_LIMIT)
+    best = near.groupBy("node").agg(F.min(F.struct("differing", "leader.node")).alias("best"))
+    return best.select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b")).distinct()
+
+
+def _all_pairs(state: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every pair of different groups with similar sketches, from the first bucket that it shares."""
+    state = state.join(nodes.select("node", "buckets"), "node")
+    one, two = state.alias("one"), state.alias("two")
+    before = [F.slice(f"{side}.buckets", F.lit(1), F.col("one.band")) for side in ("one", "two")]
+    both = (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.root") != F.col("two.root")) & (F.col("one.node") < F.col("two.node"))
+    near = _differing(F.col("one.sketch"), F.col("two.sketch")) <= SKETCH_LIMIT
+    return one.join(two, both & near & ~F.arrays_overlap(*before)).select(F.col("one.node").alias("a"), F.col("two.node").alias("b"))
 
 
 def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Node and root of all classes that have a link, or None if no two are linked."""
     found = signatures.where("node is not null")
     classes = found.groupBy("node").agg(F.min(F.struct("row", "buckets", "sketch")).alias("c")).select("node", "c.*")
-    members = stored(classes.select("node", "row", "sketch", F.explode("buckets").alias("bucket")).select("bucket", "node"), "buckets")
+    members = stored(classes.select("node", F.posexplode("buckets").alias("band", "bucket")), "buckets")
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "shared-buckets")
-    nodes = stored(members.select("node").distinct().join(classes.select("node", "row", "sketch"), "node"), "candidates")
+    nodes = stored(classes.join(members.select("node").distinct(), "node", "left_semi"), "candidates")
     if nodes.isEmpty():
         return None
 
@@ -156,40 +174,29 @@ def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int
 
     texts = docs.select(row_key().alias("row"), "text").join(nodes.select("row", "node"), "row").select("node", "text")
     sets = stored(texts.mapInArrow(pack, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
-    sketches = lambda name: nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    members = members.join(nodes.select("node", "sketch"), "node")
 
-    links, tested, groups, before = None, None, None, None
+    links, tested, groups, every, linked = None, None, None, False, True
     for turn in range(LEADER_ROUNDS + 1):
         state = members.withColumn("root", F.col("node"))
         if groups is not None:
             state = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        every = False
         if turn:
             parts = state.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-            mixed = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).where("n * n > same")
-            mixed = stored(mixed.select("bucket", "n", ((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")), "open-buckets")
-            left = mixed.agg(F.sum("n"), F.sum("pairs")).first()
+            several = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).where("n * n > same")
+            several = stored(several, "open-buckets")
+            left = several.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("same")) / 2).first()
             if not left[0]:
                 break
-            state = stored(state.join(mixed.select("bucket"), "bucket"), "open-members")
-            every = left[1] <= 8 * left[0] or turn == LEADER_ROUNDS or left[1] == before
-            before = left[1]
-        if every:
-            one, two = state.alias("one"), state.alias("two")
-            pairs = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.root") != F.col("two.root")) & (F.col("one.node") < F.col("two.node")))
-            pairs = pairs.select(F.col("one.node").alias("a"), F.col("two.node").alias("b"))
-        else:
-            order = F.struct(F.xxhash64("node", F.col("bucket") if turn else F.lit(0)).alias("by"), "node", "root")
-            leaders = state.groupBy("bucket").agg(F.min(order).alias("l")).select("bucket", F.col("l.node").alias("leader"), F.col("l.root").alias("its_root"))
-            pairs = state.join(leaders, "bucket").where(F.col("root") != F.col("its_root"))
-            pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        pairs = pairs.distinct() if tested is None else pairs.distinct().join(tested, ["a", "b"], "left_anti")
-        near = pairs.join(sketches("a"), "a").join(sketches("b"), "b").withColumn("near", _close(F.col("sketch_a"), F.col("sketch_b")))
-        new_tested = stored(near.select("a", "b", "near"), "compared")
-        new_links = stored(_confirmed(new_tested.where("near").select("a", "b"), sets, percent), "confirmed")
-        tested = new_tested.select("a", "b") if tested is None else tested.union(new_tested.select("a", "b"))
-        links = new_links if links is None else links.union(new_links)
-        if not new_links.isEmpty():
+            state = stored(state.join(several.select("bucket"), "bucket"), "open-members")
+            every = left[1] <= left[0] or not linked or turn == LEADER_ROUNDS
+        pairs = _all_pairs(state, nodes) if every else _leader_pairs(state, turn)
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "compared")
+        confirmed = stored(_confirmed(pairs, sets, percent), "confirmed")
+        tested = pairs if tested is None else tested.union(pairs)
+        links = confirmed if links is None else links.union(confirmed)
+        linked = not confirmed.isEmpty()
+        if linked:
             groups = connected_groups(links)
         if every:
             break
