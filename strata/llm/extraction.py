@@ -144,6 +144,14 @@ LABELLED = """
 120 0.10 30 0.00 15 0.00 1 0 1
 2 0.00 2 0.00 2 0.00 1 0 1
 15 0.00 0 0.00 9 0.00 1 0 1
+3 0.00 1 1.00 3 0.00 1 0 1
+4 0.00 2 1.00 1 0.00 1 0 1
+2 0.00 5 1.00 40 0.00 1 0 1
+3 0.00 3 0.00 1 0.00 1 0 1
+1 1.00 4 0.00 6 1.00 1 0 1
+6 0.50 2 1.00 2 1.00 1 0 1
+5 0.00 1 1.00 0 0.00 1 0 1
+12 0.00 3 0.80 4 0.90 1 0 1
 60 0.02 55 0.00 70 0.00 0 0 1
 35 0.00 80 0.03 12 0.50 0 0 1
 24 0.05 40 0.00 38 0.00 0 0 1
@@ -169,6 +177,10 @@ LABELLED = """
 150 0.05 3 0.00 90 0.00 0 1 0
 9 0.20 120 0.00 0 0.00 0 1 0
 25 0.00 30 0.00 28 0.00 1 1 0
+200 0.00 150 0.00 90 0.00 0 1 0
+70 0.00 65 0.00 80 0.00 1 1 0
+33 0.00 12 0.00 45 0.00 0 1 0
+18 0.00 25 0.00 200 0.00 0 1 0
 """
 
 
