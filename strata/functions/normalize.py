@@ -110,9 +110,10 @@ _ERROR_HEAD = r"(?s)^.*?(?<![A-Za-z0-9_])([A-Za-z0-9_]*(?:Error|Exception)):(.*)
 
 
 def error_class(text: str | Column) -> Column:
+    """Root-cause class named in an error text; ``Error`` if it names none or there is no text."""
     t = col(text)
     found = F.regexp_extract(t, _ERROR_HEAD, 1)
-    return F.when(t.isNull(), None).when(found != "", found).otherwise(F.lit("Error"))
+    return F.when(found != "", found).otherwise(F.lit("Error"))
 
 
 def error_message(text: str | Column) -> Column:

@@ -313,6 +313,9 @@ def retarget_rules(
     )
 
 
+SCHEMA_PLACE = "\uE000"
+
+
 def _source_patterns(demo_name: Column, source_catalogs: Sequence[str]) -> tuple[Column, Column]:
     schema = F.concat(F.lit(r"\Q"), source_schema(demo_name), F.lit(r"\E"))
     catalogs = F.lit("|".join(rf"\Q{c}\E" for c in source_catalogs))
@@ -324,9 +327,9 @@ def retarget_text(
 ) -> Column:
     """Text with whole-identifier source catalog and schema names replaced by the target."""
     catalogs, schema = _source_patterns(demo_name, source_catalogs)
-    # Schema first: the target schema name can never look like a source catalog.
-    by_schema = F.regexp_replace(text, _whole(schema), F.lit(target_schema))
-    return F.regexp_replace(by_schema, _whole(catalogs), F.lit(target_catalog))
+    # A private-use character holds the schema's place, so that no name is replaced twice.
+    held = F.regexp_replace(text, _whole(schema), F.lit(SCHEMA_PLACE))
+    return F.replace(F.regexp_replace(held, _whole(catalogs), F.lit(target_catalog)), F.lit(SCHEMA_PLACE), F.lit(target_schema))
 
 
 def retargeted_pages(

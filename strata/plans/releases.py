@@ -151,12 +151,12 @@ def failure_report_df(tasks: DataFrame, notebooks: DataFrame) -> DataFrame:
     cells = first_failing_cells(notebooks).withColumnRenamed("text", "_cell_text")
     joined = failed.withColumn("_own", own).join(cells, "notebook_id", "left")
     from_task = F.col("_own").isNotNull()
-    from_cell = ~from_task & F.col("_cell_text").isNotNull()
+    from_cell = ~from_task & F.col("cell_index").isNotNull()
     text = F.when(from_task, F.col("_own")).when(from_cell, F.col("_cell_text"))
     source = F.when(from_task, F.lit("task")).when(from_cell, F.lit("notebook")).otherwise(F.lit("none"))
     return joined.select(
         "task_run_id", "run_id", "task_key", "state", source.alias("source"),
-        error_class(text).alias("error_class"), error_message(text).alias("error_message"),
+        F.when(from_task | from_cell, error_class(text)).alias("error_class"), error_message(text).alias("error_message"),
         F.when(from_cell, F.col("cell_index")).cast("int").alias("cell_index"),
         F.when(from_cell, F.col("cell_source")).alias("cell_source"),
     )
@@ -271,10 +271,11 @@ def stale_jobs_df(jobs: DataFrame, runs: DataFrame, commit_files: DataFrame) ->
         F.explode(F.array_distinct(path_prefixes(F.col("path")))).alias("_folder"),
     )
     later = (F.col("folder") == F.col("_folder")) & (F.col("_changed_seq") > F.col("_seq"))
+    # Inner, so that Spark can broadcast the few jobs to the changed paths.
+    counts = base.select("job_id", "folder", "_seq").join(changes, later).groupBy("job_id").agg(F.count_distinct("path").alias("_changed"))
     joined = (
-        base.join(changes, later, "left")
-        .groupBy("job_id", "job_name", "last_success_run_id", "used_commit", "_seq")
-        .agg(F.count_distinct("path").alias("_changed"))
+        base.join(counts, "job_id", "left")
+        .withColumn("_changed", F.coalesce("_changed", F.lit(0)))
     )
     # The head commit's sequence number: one aggregate value, read once.
     head_seq = commit_files.agg(F.max("commit_seq")).first()[0]
@@ -337,8 +338,9 @@ def fold_status_df(events: DataFrame) -> DataFrame:
     )
     per_attempt = ev.filter(attempt.isNotNull()).groupBy(*keys, attempt.alias("_attempt")).agg(
         F.count_if(F.col("status") == "fixing").alias("_fixing"),
-        F.max_by(result, F.when(result.isin("success", "failed"), _order())).alias("_result"),
-    )
+        F.min(F.when(F.col("status") == "fixing", _order())).alias("_began"),
+        F.max(F.when(result.isin("success", "failed"), F.struct(_order().alias("at"), result.alias("result")))).alias("_last"),
+    ).withColumn("_result", F.when(F.col("_last.at") > F.col("_began"), F.col("_last.result")))
     fixing = F.col("_fixing") > 0
     fixes = per_attempt.groupBy(*keys).agg(
         F.count_if(fixing).cast("int").alias("_attempts"),
@@ -478,7 +480,9 @@ _STATUS_SQL = """ev AS (SELECT DISTINCT ON (event_id) * REPLACE (lower(trim(stat
 
 FOLD_STATUS_SQL = f"""WITH {_STATUS_SQL},
 t AS (SELECT *, max(fix_attempt.attempt) FILTER (WHERE status = 'fixing')
-                  OVER (PARTITION BY demo_name, commit_id) AS top FROM ev)
+                  OVER (PARTITION BY demo_name, commit_id) AS top,
+                min((event_ts, event_id)) FILTER (WHERE status = 'fixing')
+                  OVER (PARTITION BY demo_name, commit_id, fix_attempt.attempt) AS began FROM ev)
 SELECT demo_name, commit_id,
        arg_max(status, (event_ts, event_id)) AS status,
        min(event_ts) FILTER (WHERE status = 'running') AS started_at,
@@ -488,7 +492,8 @@ SELECT demo_name, commit_id,
        arg_max(error_summary, (event_ts, event_id)) FILTER (WHERE status = 'failed') AS error_summary,
        CAST(count(DISTINCT fix_attempt.attempt) FILTER (WHERE status = 'fixing') AS INTEGER) AS fix_attempts,
        CASE WHEN max(top) IS NOT NULL THEN coalesce(arg_max(lower(trim(fix_attempt.result)), (event_ts, event_id))
-            FILTER (WHERE fix_attempt.attempt = top AND lower(trim(fix_attempt.result)) IN ('success', 'failed')),
+            FILTER (WHERE fix_attempt.attempt = top AND lower(trim(fix_attempt.result)) IN ('success', 'failed')
+                          AND (event_ts, event_id) > began),
             'pending') END AS last_fix_result,
        CAST(count(*) AS BIGINT) AS events
 FROM t GROUP BY 1, 2"""

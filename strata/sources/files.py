@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Text formats write instants with microseconds so a round trip is exact.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -23,11 +23,13 @@ def _check_format(fmt: str) -> str:
 
 
 def reader_options(fmt: str) -> dict:
-    """Options for reading a format: CSV has a header, JSON is one record per line."""
+    """Options for reading a format: CSV has a header and quoted line breaks, JSON one record per line."""
     if fmt == "csv":
         return {
             "header": "true",
             "encoding": "UTF-8",
+            "multiLine": "true",
+            "escape": '"',
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "timestampFormat": TIMESTAMP_FORMAT,
@@ -42,6 +44,7 @@ def writer_options(fmt: str) -> dict:
     if fmt == "csv":
         return {
             "header": "true",
+            "escape": '"',
             "timestampFormat": TIMESTAMP_FORMAT,
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
@@ -72,6 +75,11 @@ def scan_files(spark: SparkSession, path: str, fmt: str, schema: StructType | No
                 for f in schema.fields
             ]
         )
+    if fmt == "csv":  # a CSV schema applies by position, so give it in the header's order
+        types = {f.name: f.dataType for f in schema.fields}
+        header = reader.load(path).columns
+        found = reader.schema(StructType([StructField(c, types.get(c, StringType())) for c in header])).load(path)
+        return found.select([(F.col(n) if n in header else F.lit(None).cast(t)).alias(n) for n, t in types.items()])
     return reader.schema(schema).load(path)
 
 

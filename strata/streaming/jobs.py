@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.normalize import lower_trim, utc_date, utc_hour
+from strata.operators.sessions import sessionize
 from strata.plans.campaign import daily_from_silver, silver_events
 from strata.plans.contacts import apply_contact_changes_df, contact_history_df
 from strata.plans.releases import fold_status_df
@@ -120,34 +121,24 @@ def install_counts_hourly_stream(spark: SparkSession, source: str, root: str, bu
 
 
 def click_sessions_stream(
-    spark: SparkSession, source: str, root: str, gap_minutes: int = 30, lateness: str = "1 day", max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, root: str, gap_minutes: int = 30, buckets: int = 16, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Click sessions per contact from event files, emitted once closed.
-
-    Native session windows with a watermark: a session is written (append mode, file sink
-    with exactly-once commit log) when the watermark passes its end, and its state is then
-    dropped, so state stays bounded by the open sessions. Clicks later than ``lateness``
-    behind the newest event are dropped by the watermark; repeated event ids within it
-    count once. Sessions still open when the input ends stay in state until more data
-    arrives.
+    """Click sessions per contact, kept from event files.
+
+    Clicks are landed by contact bucket, and a touched bucket's sessions are recomputed from all its
+    clicks. However late a click arrives, it counts and may join two sessions; repeated event ids
+    count once, and the last sessions are there as soon as their clicks are.
     """
-    checkpoint, _landed, result = _paths(root)
+    checkpoint, landed, result = _paths(root)
     stream = read_stream(spark, source, schemas.CAMPAIGN_EVENTS, max_files_per_trigger=max_files_per_trigger)
-    clicks = (
-        stream.filter((lower_trim("event_type") == "click") & F.col("contact_id").isNotNull())
-        .withWatermark("event_ts", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    sessions = clicks.groupBy("contact_id", F.session_window("event_ts", f"{gap_minutes} minutes").alias("s")).agg(
-        F.count(F.lit(1)).alias("clicks"), F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end")
-    )
-    out = sessions.select("contact_id", "session_start", "session_end", "clicks")
-    (
-        out.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("path", result)
-        .trigger(availableNow=True).start().awaitTermination()
-    )
-    return spark.read.schema(out.schema).parquet(result)
+    clicks = stream.filter((lower_trim("event_type") == "click") & F.col("contact_id").isNotNull()).select("event_id", "contact_id", "event_ts")
+
+    def compute(rows: DataFrame, _touched) -> DataFrame:
+        sessions = sessionize(rows.distinct(), "contact_id", "event_ts", gap_minutes * 60, {"clicks": F.count(F.lit(1))})
+        return sessions.select("contact_id", "session_start", "session_end", "clicks")
+
+    run_available(clicks, checkpoint, keyed_refresh(landed, result, ["contact_id"], ["contact_id"], buckets, compute))
+    return read_result(spark, result)
 
 
 def incremental_ingest(spark: SparkSession, source: str, root: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:

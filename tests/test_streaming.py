@@ -78,16 +78,11 @@ def test_incremental_ingest_reads_each_file_once(spark, folder):
     assert rows(got) == rows(events)
 
 
-def test_click_sessions_stream_emits_only_batch_sessions(spark, folder):
+def test_click_sessions_stream_counts_late_clicks(spark, folder):
     events = table(spark, folder, "campaign_events")
-    root = tempfile.mkdtemp(prefix="sessions-")
-    source = os.path.join(root, "incoming")
-    files.land_dataset(events.repartitionByRange(6, "event_ts").sortWithinPartitions("event_ts"), source, "parquet")
-    got = jobs.click_sessions_stream(spark, source, os.path.join(root, "job"), max_files_per_trigger=1)
-    batch = {tuple(r) for r in campaign.sessionize_clicks(spark, folder).select(
-        "contact_id", "session_start", "session_end", "clicks").collect()}
-    emitted = rows(got)
-    assert emitted and all(r in batch for r in emitted)
+    got = in_rounds(spark, events, lambda s, r: jobs.click_sessions_stream(spark, s, r, buckets=4, max_files_per_trigger=1))
+    want = campaign.sessionize_clicks(spark, folder).select("contact_id", "session_start", "session_end", "clicks")
+    assert rows(got, want.columns) == rows(want)
 
 
 def test_usage_stream_schema_matches_table(spark, folder):
