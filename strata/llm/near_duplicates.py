@@ -7,7 +7,9 @@
 3. All MinHash samples are folded into a parity bitmap, the odd sketch. The population count of two
    sketches' XOR estimates how many samples differ, and pairs far below the threshold are
    dropped by it: a pair at 0.8 passes unless it deviates by more than five standard deviations.
-4. What remains is confirmed on the full sets.
+4. A second bitmap holds the parity of the whole set. The population count of an XOR never exceeds the
+   number of shingles that only one of two sets has, so it rules pairs out without ever losing a link.
+5. What remains is confirmed on the full sets.
 
 Only links between different groups matter, so buckets don't yield all their pairs: each member is
 compared with the most similar of its buckets' leaders, links join groups, and further rounds with
@@ -33,6 +35,8 @@ from strata.llm.words import mix, word_hashes
 
 BANDS, ROWS = 24, 4
 SKETCH_BITS = 512
+# Bits of the whole set's parity: sets of up to a few thousand shingles stay well below saturation.
+PARITY_BITS = 2048
 # Largest XOR population count of a pair that is still confirmed on full sets: the expected count at
 # similarity 0.8 is 41 with a standard deviation of 7.6.
 SKETCH_LIMIT = 83
@@ -63,38 +67,44 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def odd_sketch(values: np.ndarray, bits: int) -> np.ndarray:
+    """Parity of the number of values at each of ``bits`` places, as 64-bit words."""
+    parity = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.int64)
+
+
 def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each band, and the odd sketch as 64-bit words."""
+    """Bucket of each band, and the odd sketch of the MinHash samples."""
     least = np.full(BANDS * ROWS, 2**32 - 1, np.uint32)
     top = (shingles >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(top), 4096):  # keeps the products in cache
         least = np.minimum(least, (top[at : at + 4096, None] * _FACTORS + _SHIFTS).min(0))
     samples = mix(least.astype(np.uint64) ^ _SAMPLE)
     buckets = mix(np.add.reduceat(samples, np.arange(0, BANDS * ROWS, ROWS)))
-    parity = np.bincount((samples % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return buckets, np.packbits(parity.astype(np.uint8)).view(np.uint64)
+    return buckets.view(np.int64), odd_sketch(samples, SKETCH_BITS)
 
 
 def document_signatures(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, row (key), n_shingles, node (key of the set, null if empty), buckets and sketch."""
+    """doc_id, row (key), n_shingles, node (key of the set, null if empty), buckets, sketch and parity."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, node, buckets, sketch = [], [], [], []
+            n, node, buckets, sketch, parity = [], [], [], [], []
             for s in shingle_sets(batch.column(2), size):
                 n.append(len(s))
                 node.append(int(mix(s.sum(keepdims=True) + mix(s ^ (s >> np.uint64(17))).sum())[0].view(np.int64)) if len(s) else None)
-                b, k = signature(s) if len(s) else (np.zeros(0, np.uint64),) * 2
-                buckets.append(b.view(np.int64))
-                sketch.append(k.view(np.int64))
+                b, k = signature(s) if len(s) else (np.zeros(0, np.int64),) * 2
+                buckets.append(b)
+                sketch.append(k)
+                parity.append(odd_sketch(s, PARITY_BITS).tobytes())
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(buckets, longs), pa.array(sketch, longs)],
-                ["doc_id", "row", "n_shingles", "node", "buckets", "sketch"],
+                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(buckets, longs), pa.array(sketch, longs), pa.array(parity, pa.binary())],
+                ["doc_id", "row", "n_shingles", "node", "buckets", "sketch", "parity"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, row long, n_shingles long, node long, buckets array<long>, sketch array<long>"
+    schema = f"doc_id {kind}, row long, n_shingles long, node long, buckets array<long>, sketch array<long>, parity binary"
     return stored(docs.select("doc_id", row_key().alias("row"), "text").mapInArrow(sign, schema), "signatures")
 
 
@@ -136,6 +146,21 @@ def _differing(left: Column, right: Column) -> Column:
     return sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
 
 
+def _possible(percent: int) -> Column:
+    """Whether sets ``one`` and ``two`` can share ``percent`` of their union, by their sizes and parities.
+
+    Sets of n and m shingles that do have at most (n + m) * (100 - percent) / (100 + percent) unshared ones.
+    """
+
+    def possible(n: pa.Array, m: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        n, m = n.to_numpy(), m.to_numpy()
+        left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (left, right))
+        unshared = np.maximum(np.abs(n - m), np.bitwise_count(left ^ right).sum(1, dtype=np.int64))
+        return pa.array(unshared * (100 + percent) <= (n + m) * (100 - percent))
+
+    return F.arrow_udf(possible, "boolean")("one.n_shingles", "two.n_shingles", "one.parity", "two.parity")
+
+
 def _leader_pairs(state: DataFrame, turn: int) -> DataFrame:
     """For each member outside its leaders' groups, the leader with the most similar sketch."""
     order = F.struct(F.xxhash64("node", F.col("bucket") if turn else F.lit(0)).alias("by"), "node", "root", "sketch")
@@ -146,20 +171,20 @@ def _leader_pairs(state: DataFrame, turn: int) -> DataFrame:
     return best.select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b")).distinct()
 
 
-def _all_pairs(state: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every pair of different groups with similar sketches, from the first bucket that it shares."""
-    state = state.join(nodes.select("node", "buckets"), "node")
+def _all_pairs(state: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Every pair of different groups that its sketches leave possible, from the first bucket that it shares."""
+    state = state.join(nodes.select("node", "buckets", "n_shingles", "parity"), "node")
     one, two = state.alias("one"), state.alias("two")
     before = [F.slice(f"{side}.buckets", F.lit(1), F.col("one.band")) for side in ("one", "two")]
     both = (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.root") != F.col("two.root")) & (F.col("one.node") < F.col("two.node"))
     near = _differing(F.col("one.sketch"), F.col("two.sketch")) <= SKETCH_LIMIT
-    return one.join(two, both & near & ~F.arrays_overlap(*before)).select(F.col("one.node").alias("a"), F.col("two.node").alias("b"))
+    return one.join(two, both & near & ~F.arrays_overlap(*before)).where(_possible(percent)).select(F.col("one.node").alias("a"), F.col("two.node").alias("b"))
 
 
 def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Node and root of all classes that have a link, or None if no two are linked."""
     found = signatures.where("node is not null")
-    classes = found.groupBy("node").agg(F.min(F.struct("row", "buckets", "sketch")).alias("c")).select("node", "c.*")
+    classes = found.groupBy("node").agg(F.min(F.struct("row", "buckets", "sketch", "n_shingles", "parity")).alias("c")).select("node", "c.*")
     members = stored(classes.select("node", F.posexplode("buckets").alias("band", "bucket")), "buckets")
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "shared-buckets")
@@ -190,7 +215,7 @@ def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int
                 break
             state = stored(state.join(several.select("bucket"), "bucket"), "open-members")
             every = left[1] <= left[0] or not linked or turn == LEADER_ROUNDS
-        pairs = _all_pairs(state, nodes) if every else _leader_pairs(state, turn)
+        pairs = _all_pairs(state, nodes, percent) if every else _leader_pairs(state, turn)
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "compared")
         confirmed = stored(_confirmed(pairs, sets, percent), "confirmed")
         tested = pairs if tested is None else tested.union(pairs)
