@@ -94,7 +94,9 @@ def events_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_campaign_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Sent, delivered, unique clickers, opt-outs, spam and opens per UTC calendar day."""
-    return daily_from_silver(silver_events(events_of(spark, folder)))
+    # copies of an event are equal, and a distinct over plain columns needs no sort
+    needed = typed_events(events_of(spark, folder)).select("event_id", "event_type", "event_ts", "contact_id")
+    return daily_from_silver(needed.distinct())
 
 
 def rolling_campaign_metrics(spark: SparkSession, folder: str) -> DataFrame:

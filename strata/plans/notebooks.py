@@ -108,7 +108,7 @@ def _published_cell(cell: Column, index: Column, hide_code: Column, hide_result:
         cell,
         {
             "hideCommandCode": as_variant(hide_code),
-            "hideCommandResult": as_variant(F.coalesce(hide_result, F.lit(False))),
+            "hideCommandResult": as_variant(hide_result),
             "position": as_variant(index.cast("double")),
         },
     )
@@ -138,17 +138,17 @@ def publish_rules(
     ``extra_cells`` (commands) are inserted at index 1. Kept cells are renumbered from 0.
     ``cells`` has notebook_id, cell_index, command, hide_code, hide_result and the cell map.
     """
-    kept = cells.filter(~F.lower(F.coalesce(F.col("command"), F.lit(""))).contains(drop_marker.lower())).select(
+    stays = ~F.lower(F.coalesce(F.col("command"), F.lit(""))).contains(drop_marker.lower())
+    kept = cells.filter(stays).select(
         "notebook_id", F.col("cell_index").cast("double").alias("cell_index"), "command", "cell", "hide_code", "hide_result"
     )
     if extra_cells:
-        spark = cells.sparkSession
-        extra = spark.createDataFrame([(i, c) for i, c in enumerate(extra_cells)], "extra_index int, command string")
-        ids = kept.select("notebook_id").distinct()
-        inserted = ids.join(F.broadcast(extra), how="inner").select(
+        first = cells.groupBy("notebook_id").agg(F.coalesce(F.min(F.when(stays, F.col("cell_index"))), F.lit(0)).alias("first"))
+        extras = F.posexplode(F.array(*map(F.lit, extra_cells))).alias("extra_index", "command")
+        inserted = first.select("notebook_id", "first", extras).select(
             "notebook_id",
-            # between the first kept cell and the second, in the given order
-            (F.lit(0.5) + F.col("extra_index") / F.lit(len(extra_cells) + 1)).alias("cell_index"),
+            # between the first kept cell and the next, in the given order
+            (F.col("first") + (F.col("extra_index") + 1) / F.lit(len(extra_cells) + 1)).alias("cell_index"),
             "command",
             F.create_map(F.lit("command"), as_variant(F.col("command"))).alias("cell"),
             F.lit(None).cast("boolean").alias("hide_code"),
@@ -189,14 +189,17 @@ def publish_array(
     return F.transform(kept, publish)
 
 
-def publish_notebooks(spark: SparkSession, folder: str, schema: str = "strata_notebooks") -> DataFrame:
+def publish_notebooks(
+    spark: SparkSession, folder: str, schema: str = "strata_notebooks", environment_floor: int = 2, **rules
+) -> DataFrame:
     """Kept cells after the publishing rules, renumbered, with their hide and result flags.
 
-    The rebuilt pages are written to ``<schema>.published_notebooks``.
+    ``rules`` are the markers, workspace prefix and extra cells of :func:`publish_rules`. The rebuilt
+    pages are written to ``<schema>.published_notebooks``.
     """
     notebooks = notebooks_of(spark, folder)
-    write_pages(spark, published_pages(notebooks), schema, "published_notebooks", "Pages after the publishing rules.")
-    return publish_cells(notebooks).select(
+    write_pages(spark, published_pages(notebooks, environment_floor, **rules), schema, "published_notebooks", "Pages after the publishing rules.")
+    return publish_cells(notebooks, **rules).select(
         "notebook_id", "cell_index", "command", "hide_code", "hide_result", "results_replaced"
     )
 
@@ -415,13 +418,6 @@ def rebind_links(spark: SparkSession, folder: str, schema: str = "strata_noteboo
     return resolve_links(tagged_links(notebooks), resources)
 
 
-def _escape_replacement(c: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(c, r"\\", r"\\\\"), r"\$", r"\\\$")
-
-
-# Resource tables up to this many rows are broadcast as per-demo lookup maps; larger ones are
-# joined to the pages by demo.
-LOOKUP_BROADCAST_ROWS = 100_000
 _KEY_SEPARATOR = "\u0001"
 
 
@@ -435,29 +431,30 @@ def link_lookup(resources: DataFrame) -> DataFrame:
 
 
 def with_link_lookup(notebooks: DataFrame, resources: DataFrame) -> DataFrame:
-    """Pages with their demo's lookup map (``_links``); the map side is broadcast only when the
-    resource table is counted small enough, else it is joined by demo."""
-    lookup = link_lookup(resources)
-    side = F.broadcast(lookup) if resources.count() <= LOOKUP_BROADCAST_ROWS else lookup
-    return notebooks.join(side, "demo_name", "left")
+    """Pages with their demo's lookup map (``_links``)."""
+    return notebooks.join(link_lookup(resources), "demo_name", "left")
 
 
 def rebind_text(text: Column, links: Column) -> Column:
-    """Text whose tagged links with a match in ``links`` carry the installed id."""
-    pairs = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(TAGGED_LINK), 1).alias("kind"),
-        F.regexp_extract_all(text, F.lit(TAGGED_LINK), 2).alias("logical_id"),
-    )
+    """Text whose tagged links with a match in ``links`` carry the installed id.
+
+    The text is cut at its links and each link is rewritten once, so an installed id that is also
+    another link's logical id stays as it is.
+    """
+    found = F.arrays_zip(*[
+        F.regexp_extract_all(text, F.lit(TAGGED_LINK), group).alias(name)
+        for group, name in enumerate(("whole", "kind", "logical_id"))
+    ])
 
-    def step(acc: Column, link: Column) -> Column:
+    def rewritten(link: Column) -> Column:
         installed = F.try_element_at(links, F.concat_ws(_KEY_SEPARATOR, link["kind"], link["logical_id"]))
-        pattern = F.concat(
-            F.lit(r'(data-res-kind="\Q'), link["kind"], F.lit(r'\E"\s*data-res-id=")\Q'), link["logical_id"], F.lit(r'\E(")')
-        )
-        rewritten = F.regexp_replace(acc, pattern, F.concat(F.lit("$1"), _escape_replacement(installed), F.lit("$2")))
-        return F.when(installed.isNotNull() & (link["logical_id"] != ""), rewritten).otherwise(acc)
+        before_id = F.substr(link["whole"], F.lit(1), F.length(link["whole"]) - F.length(link["logical_id"]) - 1)
+        return F.coalesce(F.concat(before_id, installed, F.lit('"')), link["whole"])
 
-    return F.aggregate(F.coalesce(pairs, F.array()), text, step)
+    pieces = F.zip_with(
+        F.split(text, TAGGED_LINK), F.transform(found, rewritten), lambda piece, link: F.concat(piece, F.coalesce(link, F.lit("")))
+    )
+    return F.array_join(pieces, "")
 
 
 def rebound_pages(notebooks: DataFrame, resources: DataFrame) -> DataFrame:
@@ -477,18 +474,10 @@ def rebind_cells(notebooks: DataFrame, resources: DataFrame) -> DataFrame:
 def rebind_rules(cells: DataFrame, resources: DataFrame) -> DataFrame:
     """Rewrite ``command`` of cells (with ``demo_name``) so resolved links carry installed ids."""
     resolved = resolve_links(links_in(cells), resources).filter("resolved")
-    per_cell = resolved.groupBy("notebook_id", "cell_index").agg(
-        F.collect_set(F.struct("kind", "logical_id", "installed_id")).alias("_links")
-    )
+    entry = F.struct(F.concat_ws(_KEY_SEPARATOR, "kind", "logical_id"), F.col("installed_id"))
+    per_cell = resolved.groupBy("notebook_id", "cell_index").agg(F.map_from_entries(F.collect_set(entry)).alias("_links"))
     cells = cells.join(per_cell, ["notebook_id", "cell_index"], "left")
-
-    def rewrite(acc: Column, link: Column) -> Column:
-        pattern = F.concat(
-            F.lit(r'(data-res-kind="\Q'), link["kind"], F.lit(r'\E"\s*data-res-id=")\Q'), link["logical_id"], F.lit(r'\E(")')
-        )
-        return F.regexp_replace(acc, pattern, F.concat(F.lit("$1"), _escape_replacement(link["installed_id"]), F.lit("$2")))
-
-    command = F.aggregate(F.coalesce(F.col("_links"), F.array()), F.col("command"), rewrite)
+    command = rebind_text(F.col("command"), F.col("_links"))
     return cells.select(*[c for c in cells.columns if c not in ("command", "_links")], command.alias("command"))
 
 
