@@ -14,7 +14,8 @@
 Only links between different groups matter, so buckets don't yield all their pairs: each member is
 compared with the most similar of its buckets' leaders, links join groups, and further rounds with
 random leaders look only at buckets that still hold several groups. Once few pairs are left, or
-leaders find nothing new, every pair of classes of different groups in a bucket is compared.
+leaders find little, every pair of classes of different groups in a bucket is compared. Groups may lag
+behind long chains of links until the end, when all links are followed.
 
 Null and empty texts have no set and link with nothing. Repeated rows share a class. A group's id is
 its smallest document id; null ids count only if there is no other.
@@ -41,6 +42,10 @@ PARITY_BITS = 2048
 # similarity 0.8 is 41 with a standard deviation of 7.6.
 SKETCH_LIMIT = 83
 LEADER_ROUNDS = 6
+# With at most this many pairs left for each member of a bucket, all of them are compared.
+PAIRS_PER_MEMBER = 16
+# The same once a round with leaders links fewer than this share of the candidates.
+LEADER_YIELD = 0.01
 
 _random = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -127,7 +132,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets are similar enough."""
+    """Those of ``pairs`` (a, b and other columns) whose full sets are similar enough."""
 
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
@@ -138,7 +143,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pa.array(out, pa.bool_())
 
     of = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(F.arrow_udf(similar, "boolean")("set_a", "set_b")).select("a", "b")
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(F.arrow_udf(similar, "boolean")("set_a", "set_b")).select(pairs.columns)
 
 
 def _differing(left: Column, right: Column) -> Column:
@@ -163,12 +168,12 @@ def _possible(percent: int) -> Column:
 
 def _leader_pairs(state: DataFrame, turn: int) -> DataFrame:
     """For each member outside its leaders' groups, the leader with the most similar sketch."""
-    order = F.struct(F.xxhash64("node", F.col("bucket") if turn else F.lit(0)).alias("by"), "node", "root", "sketch")
+    order = F.struct(F.xxhash64("node", F.col("bucket") if turn else F.lit(0), F.lit(turn)).alias("by"), "node", "root", "sketch")
     leaders = state.groupBy("bucket").agg(F.min(order).alias("leader"))
     apart = state.join(leaders, "bucket").where(F.col("root") != F.col("leader.root"))
     near = apart.withColumn("differing", _differing(F.col("sketch"), F.col("leader.sketch"))).where(F.col("differing") <= SKETCH_LIMIT)
-    best = near.groupBy("node").agg(F.min(F.struct("differing", "leader.node")).alias("best"))
-    return best.select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b")).distinct()
+    best = near.groupBy("node", "root").agg(F.min(F.struct("differing", "leader.node", "leader.root")).alias("best"))
+    return best.select(F.col("node").alias("a"), F.col("best.node").alias("b"), F.col("root").alias("root_a"), F.col("best.root").alias("root_b"))
 
 
 def _all_pairs(state: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -178,11 +183,35 @@ def _all_pairs(state: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     before = [F.slice(f"{side}.buckets", F.lit(1), F.col("one.band")) for side in ("one", "two")]
     both = (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.root") != F.col("two.root")) & (F.col("one.node") < F.col("two.node"))
     near = _differing(F.col("one.sketch"), F.col("two.sketch")) <= SKETCH_LIMIT
-    return one.join(two, both & near & ~F.arrays_overlap(*before)).where(_possible(percent)).select(F.col("one.node").alias("a"), F.col("two.node").alias("b"))
+    return one.join(two, both & near & ~F.arrays_overlap(*before)).where(_possible(percent)).select(
+        F.col("one.node").alias("a"), F.col("two.node").alias("b"), F.col("one.root").alias("root_a"), F.col("two.root").alias("root_b")
+    )
+
+
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after ``links``: each group takes the smallest root that is at most two links away.
+
+    Longer chains may stay apart for now, which costs comparisons but loses nothing.
+    """
+    ends = links.select("root_a", "root_b").union(links.select("root_b", "root_a")).distinct()
+    near = ends.groupBy("root_a").agg(F.min("root_b").alias("least")).select(F.col("root_a").alias("root_b"), F.least("root_a", "least").alias("least"))
+    joined = ends.join(near, "root_b").groupBy(F.col("root_a").alias("root")).agg(F.min("least").alias("least"))
+    return groups.join(joined, "root", "left").select("node", F.least("root", "least").alias("root"))
+
+
+def _whole_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` joined along all ``links``, however long their chains are."""
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+    apart = links.select("a", "b").join(of("a"), "a").join(of("b"), "b").where("root_a != root_b")
+    apart = stored(apart.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(), "groups-apart")
+    if apart.isEmpty():
+        return groups
+    joined = connected_groups(apart).select(F.col("node").alias("root"), F.col("root").alias("whole"))
+    return groups.join(joined, "root", "left").select("node", F.coalesce("whole", "root").alias("root"))
 
 
 def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """Node and root of all classes that have a link, or None if no two are linked."""
+    """Node and root of all classes that share a bucket with another, or None if there are none."""
     found = signatures.where("node is not null")
     classes = found.groupBy("node").agg(F.min(F.struct("row", "buckets", "sketch", "n_shingles", "parity")).alias("c")).select("node", "c.*")
     members = stored(classes.select("node", F.posexplode("buckets").alias("band", "bucket")), "buckets")
@@ -201,11 +230,10 @@ def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int
     sets = stored(texts.mapInArrow(pack, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
     members = members.join(nodes.select("node", "sketch"), "node")
 
-    links, tested, groups, every, linked = None, None, None, False, True
+    groups, links, found = nodes.select("node", F.col("node").alias("root")), None, 0
+    worthwhile = LEADER_YIELD * nodes.count()
     for turn in range(LEADER_ROUNDS + 1):
-        state = members.withColumn("root", F.col("node"))
-        if groups is not None:
-            state = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        state, every = members.join(groups, "node"), False
         if turn:
             parts = state.groupBy("bucket", "root").agg(F.count("*").alias("n"))
             several = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).where("n * n > same")
@@ -214,18 +242,16 @@ def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int
             if not left[0]:
                 break
             state = stored(state.join(several.select("bucket"), "bucket"), "open-members")
-            every = left[1] <= left[0] or not linked or turn == LEADER_ROUNDS
+            every = left[1] <= PAIRS_PER_MEMBER * left[0] or found < worthwhile or turn == LEADER_ROUNDS
         pairs = _all_pairs(state, nodes, percent) if every else _leader_pairs(state, turn)
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "compared")
-        confirmed = stored(_confirmed(pairs, sets, percent), "confirmed")
-        tested = pairs if tested is None else tested.union(pairs)
+        confirmed = stored(_confirmed(pairs, sets, percent), "links")
         links = confirmed if links is None else links.union(confirmed)
-        linked = not confirmed.isEmpty()
-        if linked:
-            groups = connected_groups(links)
+        found = confirmed.count()
+        if found:
+            groups = stored(_joined_groups(groups, confirmed), "groups")
         if every:
             break
-    return groups
+    return _whole_groups(groups, links)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
