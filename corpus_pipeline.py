@@ -28,7 +28,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Remove passages that repeat earlier ones, and documents that consist of nothing else."""
     cleaned = lines.drop_repeated_lines(docs)
     kept = cleaned.where((F.col("lines.n_removed") == 0) | (F.col("lines.n_removed") < F.col("lines.n_lines")))
-    length = F.when(F.col("lines.n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    length = F.when(F.col("lines.n_removed") + F.col("lines.n_shortened") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", length).select(docs.columns)
 
 

@@ -1,10 +1,18 @@
-"""Line dedup: later occurrences of three consecutive lines are removed from all texts.
+"""Line dedup: later occurrences of three consecutive lines, or of a long passage, are removed from all texts.
 
-A *line* here is a sentence or a line of the text, whichever ends first, with the white space that
-follows it; blank lines belong to the line before. Overlapping windows of three lines are hashed
-(64 bits, surrounding white space left out). Of all places of a window, the first one, by document
-id, then by position, stays; the lines of all others are removed, where overlapping windows merge.
-A text of one or two lines is one window.
+A *line* here is a sentence or a line of the text, whichever ends first; lines without words don't
+count. Words are separated by white space; in scripts written without it, each character is a word.
+
+Two kinds of windows are hashed (64 bits, white space left out):
+
+* overlapping windows of three lines; a text of one or two lines is one window;
+* passages of ``PASSAGE`` words, wherever they begin in a line. They begin at the word with the least
+  hash among each ``REACH`` consecutive words. That depends on these words alone, so two texts that
+  share ``PASSAGE + REACH - 1`` (50) words have a window in common, and passages follow each other
+  without a gap.
+
+Of all places of a window, the first one, by document id, then by position, stays; the words of all
+others are removed, where overlapping windows merge.
 
 Null and empty texts have no lines. Rows that repeat both id and text count as one document, so a
 repeat alone removes nothing from them; null ids come last.
@@ -12,47 +20,112 @@ repeat alone removes nothing from them; null ids come last.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.columns import row_key
 from strata.llm.storage import stored
 
-# A break follows line feeds, or the blank after a full stop, exclamation or question mark.
-LINE_BREAK = r"(?<=\n)(?!\n)|(?<=[.!?] )"
+# A break follows line feeds, the blank after a full stop, exclamation or question mark, or their full-width forms.
+LINE_BREAK = r"(?<=\n)(?!\n)|(?<=[.!?] )|(?<=[。！？])"
+# Thai, Lao, Myanmar, Khmer, Japanese and Chinese characters with their punctuation.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3001-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF00-\uFF9F\x{20000}-\x{3FFFF}"
+WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
+
+PASSAGE = 26
+REACH = 25
+
+
+def _words(text: Column, pattern: str = WORD) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def text_lines(text: Column) -> Column:
-    """The lines of a text; joined again they are the text."""
-    return F.when(text != "", F.filter(F.split(text, LINE_BREAK), lambda x: x != "")).otherwise(F.array().cast("array<string>"))
+    """The lines of a text that hold words, without the white space around them."""
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), LINE_BREAK), lambda x: F.btrim(x, F.lit(" \t\r\n\f\v")))
+    return F.filter(lines, lambda x: x != "")
+
+
+def _line_windows(lines: Column, words: Column, size: int) -> Column:
+    """Windows of ``size`` lines; ``words`` has each line's words."""
+    places = F.flatten(F.transform(words, lambda own: F.transform(own, lambda _, k: k)))
+    begins = F.filter(F.transform(places, lambda k, j: F.when(k == 0, j)), lambda j: j.isNotNull())
+    return _with(F.concat(begins, F.array(F.size(places))), lambda at: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(lines) - size, F.lit(0))),
+        lambda i: F.struct(
+            F.get(at, i).alias("at"), F.get(at, F.least(i + size, F.size(lines))).alias("end"), F.xxhash64(F.slice(lines, i + 1, size)).alias("window")
+        ),
+    ))
+
+
+def _passages(words: Column) -> Column:
+    """Windows of ``PASSAGE`` words at the words that the hashes of word pairs choose."""
+    n = F.size(words)
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), n), lambda a, b: F.hash(a, b).cast("long"))
+    # A hash with its place in the lower half: the least one also tells where it is.
+    least, width = F.transform(pairs, lambda h, j: F.shiftleft(h, 32) + j), 1
+    while width < REACH:
+        step = min(width, REACH - width)
+        least, width = _with(least, lambda x: F.zip_with(x, F.slice(x, F.lit(1 + step), n), lambda a, b: F.least(a, b))), width + step
+    chosen = F.array_distinct(F.slice(least, F.lit(1), n - REACH + 1))
+    begins = F.filter(F.transform(chosen, lambda x: x.bitwiseAND(F.lit(2**32 - 1)).cast("int")), lambda j: j + PASSAGE <= n)
+    found = F.transform(begins, lambda j: F.struct(j.alias("at"), (j + PASSAGE).alias("end"), F.xxhash64(F.slice(words, j + 1, PASSAGE)).alias("window")))
+    return F.when(n >= PASSAGE, found).otherwise(F.array().cast("array<struct<at:int,end:int,window:bigint>>"))
+
+
+def _windows(text: Column, size: int) -> Column:
+    """All windows of a text: ``at`` and ``end`` (word numbers) and ``window`` (hash)."""
+    return _with(text_lines(text), lambda lines: F.when(F.size(lines) > 0, _with(
+        F.transform(lines, lambda x: _words(x)), lambda words: F.concat(_line_windows(lines, words, size), _with(F.flatten(words), _passages))
+    )))
 
 
 def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
-    """First lines of all windows that repeat an earlier one: ``doc`` (key) and ``starts``."""
-    lines = F.transform(text_lines(F.col("text")), lambda x: F.btrim(x, F.lit(" \t\r\n")))
-    cut = docs.select(row_key().alias("doc"), "doc_id", lines.alias("lines")).where(F.size("lines") > 0)
-    windows = F.transform(F.sequence(F.lit(1), F.greatest(F.size("lines") - size + 1, F.lit(1))), lambda i: F.xxhash64(F.slice("lines", i, size)))
-    places = stored(cut.select("doc", "doc_id", F.posexplode(windows).alias("at", "window")), "line-windows")
+    """All windows that repeat an earlier one: ``doc`` (key) and ``spans`` (word numbers ``at`` to before ``end``)."""
+    places = stored(docs.select(row_key().alias("doc"), "doc_id", F.inline(_windows(F.col("text"), size))), "line-windows")
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "doc", "at")
     firsts = places.groupBy("window").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = places.join(firsts, "window").where((F.col("first.doc") != F.col("doc")) | (F.col("first.at") != F.col("at")))
-    return later.groupBy("doc").agg(F.collect_set("at").alias("starts"))
+    return later.groupBy("doc").agg(F.collect_set(F.struct("at", "end")).alias("spans"))
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """The text without the words of ``spans``, and how many lines it had, lost and has in part."""
+    line_of = F.flatten(F.transform(text_lines(text), lambda x, i: F.transform(_words(x), lambda _: i)))
+    gone = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["at"], s["end"] - 1))))
+
+    def cut(words: Column, line_of: Column, gone: Column) -> Column:
+        lines = lambda places: F.array_distinct(F.transform(places, lambda j: F.get(line_of, j)))
+        return _with(F.array_except(F.sequence(F.lit(0), F.size(words) - 1), gone), lambda kept: F.struct(
+            F.array_join(F.transform(kept, lambda j: F.get(words, j)), "").alias("text"),
+            F.size(F.array_except(lines(gone), lines(kept))).alias("n_removed"),
+            F.size(F.array_intersect(lines(gone), lines(kept))).alias("n_shortened"),
+        ))
+
+    return _with(_words(text, rf"\s*(?:{WORD})\s*"), lambda w: _with(line_of, lambda of: _with(gone, lambda g: cut(w, of, g))))
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
-    """``docs`` with shortened texts and a struct column ``lines``: n_lines and n_removed.
+    """``docs`` with shortened texts and a struct column ``lines``: n_lines, n_removed and n_shortened.
 
-    A column named ``lines`` is replaced. Texts that lose nothing come back unchanged.
+    ``n_removed`` counts lines that are gone, ``n_shortened`` those that lost a part. A column named
+    ``lines`` is replaced. Texts that lose nothing come back unchanged.
     """
     columns = [c for c in docs.columns if c != "lines"]
-    whole = docs.select(F.struct(*columns).alias("row"), row_key().alias("doc"))
+    whole = docs.select(F.struct(*columns).alias("row"), row_key().alias("doc"), F.size(text_lines(F.col("text"))).alias("n_lines"))
     joined = whole.join(repeated_windows(docs.select("doc_id", "text"), size), "doc", "left")
-    lines = text_lines(F.col("row.text"))
-    spans = F.flatten(F.transform("starts", lambda i: F.sequence(i, i + size - 1)))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), spans)
-    text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("all", i)), ""))
-    removed = F.when(F.col("starts").isNull(), 0).otherwise(F.size("all") - F.size(kept))
-    return joined.withColumn("all", lines).select(
+    # One array element, so that the cut is made once for all the columns that read it.
+    cut = joined.select("row", "n_lines", F.explode(F.array(F.when(F.col("spans").isNotNull(), _without(F.col("row.text"), F.col("spans"))))).alias("cut"))
+    count = lambda name: F.coalesce(F.col("cut")[name], F.lit(0)).cast("long").alias(name)
+    text = F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(F.col("cut.text"))
+    return cut.select(
         *[F.col("row")[c].alias(c) if c != "text" else text.alias("text") for c in columns],
-        F.struct(F.size("all").cast("long").alias("n_lines"), removed.cast("long").alias("n_removed")).alias("lines"),
+        F.struct(F.col("n_lines").cast("long").alias("n_lines"), count("n_removed"), count("n_shortened")).alias("lines"),
     )

@@ -74,7 +74,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones, and how many went."""
     cleaned = lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "lines.*", "text")
+    return cleaned.select("doc_id", "lines.n_lines", "lines.n_removed", "text")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
