@@ -104,11 +104,12 @@ apache-1.0 apache apache (?:software )?licen[sc]e (?:version )?1 0
 apache-2.0 conditions unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind
 mit mit (?:released |licensed |distributed |available )?(?:under )?(?:the )?(?:terms of the )?mit licen[sc]e
 mit mit mit x11 licen[sc]e
-mit sublicense permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files.{0,120} sublicense
+mit sublicense permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files.{0,200} sublicense
 mit noninfringement merchantability fitness for a particular purpose and noninfringement
 x11 x11 x11 licen[sc]e
 expat expat expat licen[sc]e
-bsd-2-clause bsd (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd) ?(?:licen[sc]e)?
+bsd-2-clause bsd (?:simplified bsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: licen[sc]e)?
+bsd-2-clause freebsd freebsd licen[sc]e
 bsd-3-clause bsd (?:new bsd|revised bsd|modified bsd|bsd 3 clause|3 clause bsd|three clause bsd)(?: licen[sc]e)?
 bsd-4-clause bsd (?:original bsd|old bsd|bsd 4 clause|4 clause bsd|four clause bsd)(?: licen[sc]e)?
 0bsd bsd (?:zero clause bsd|0 clause bsd|bsd zero clause)(?: licen[sc]e)?
@@ -117,6 +118,7 @@ bsd redistributions redistributions in binary form must reproduce the (?:above )
 bsd-3-clause endorse may (?:not )?be used to endorse or promote products derived from this software
 bsd-4-clause advertising all advertising materials mentioning features or use of this software must display
 gpl-1.0 gpl (?:gnu )?gpl ?v(?:ersion )?1(?: 0)?
+gpl-1.0 gplv1 (?:gnu )?gplv1
 gpl-2.0 gpl (?:gnu )?gpl (?:version |v )?2(?: 0)?(?: or (?:any )?later)?
 gpl-2.0 gplv2 (?:gnu )?gplv2
 gpl-3.0 gpl (?:gnu )?gpl (?:version |v )?3(?: 0)?(?: or (?:any )?later)?
@@ -165,12 +167,13 @@ sspl-1.0 server server side public licen[sc]e(?: (?:version )?1(?: 0)?)?
 elastic-2.0 elastic elastic licen[sc]e (?:version |v )?2 0
 commons-clause commons commons clause licen[sc]e condition(?: v1 0)?
 polyform polyform polyform (?:noncommercial|shield|small business|strict) licen[sc]e(?: 1 0 0)?
-unlicense encumbered this is free and unencumbered software released into the public domain
+unlicense unencumbered this is free and unencumbered software released into the public domain
 unlicense unlicense (?:released |licensed )?(?:under )?the unlicense
 unlicense unencumbered free and unencumbered software
 wtfpl fuck do what the fuck you want to public licen[sc]e
 wtfpl wtfpl wtfpl(?: licen[sc]e)?
-beerware beer beer ?ware licen[sc]e
+beerware beer beer ware licen[sc]e
+beerware beerware beerware licen[sc]e
 json evil the software shall be used for good not evil
 artistic-1.0 artistic artistic licen[sc]e (?:version )?1 0
 artistic-2.0 artistic artistic licen[sc]e (?:version )?2 0
@@ -221,6 +224,7 @@ cc-by-3.0 cc cc by 3 0
 cc-by-2.5 cc cc by 2 5
 cc-by-2.0 cc cc by 2 0
 cc-by-nc-nd noderivatives (?:creative commons )?attribution non ?commercial no ?derivatives(?: [1-4] [05])?
+cc-by-nc-nd derivatives (?:creative commons )?attribution non ?commercial no derivatives(?: [1-4] [05])?
 cc-by-nc-nd noderivs (?:creative commons )?attribution non ?commercial noderivs(?: [1-4] [05])?
 cc-by-nc-sa sharealike (?:creative commons )?attribution non ?commercial sharealike(?: [1-4] [05])?
 cc-by-nc-sa alike (?:creative commons )?attribution non ?commercial share alike(?: [1-4] [05])?
@@ -257,7 +261,7 @@ reserved vorbehalten alle rechte vorbehalten
 reserved réservés tous droits réservés
 reserved reservados todos los derechos reservados
 proprietary proprietary (?:confidential and proprietary|proprietary and confidential)
-proprietary reproduction (?:unauthori[sz]ed|any) (?:copying|reproduction|distribution)(?: or (?:copying|reproduction|distribution))?(?: of this [a-z]+)? (?:is|are) (?:strictly )?prohibited
+proprietary prohibited (?:unauthori[sz]ed|any) (?:copying|reproduction|distribution)(?: or (?:copying|reproduction|distribution))?(?: of this [a-z]+)? (?:is|are) (?:strictly )?prohibited
 proprietary permission (?:may not|must not) be (?:reproduced|copied|distributed).{0,60} without (?:prior |express |written |prior written )?permission
 proprietary evaluation for evaluation (?:purposes )?only
 noncommercial commercial (?:for )?non commercial (?:use|purposes) only
