@@ -6,7 +6,11 @@ number of words and link density, those of the blocks before and after it, and w
 an article element or in a part that its tag, class, id or role marks as page furniture. The tree is
 trained on the labelled blocks below.
 
-Scripts, styles, comments in the markup, forms' controls and hidden elements have no text. Null and
+Inside an article, only names that as a whole mean furniture count: "related-posts" does, "related-work"
+does not, and ids of headings and sections are taken from their titles.
+
+Scripts, styles, comments in the markup, forms' controls, drawings and hidden elements have no text; a
+control or drawing that is never closed hides nothing. Null and
 empty pages give an empty text; truncated pages give the text up to the break. Each row is
 handled on its own.
 """
@@ -28,7 +32,10 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-_SILENT = frozenset("script style noscript template title textarea select svg math iframe object audio video canvas button datalist".split())
+# What follows is text up to the end tag, whatever it looks like.
+_RAW = frozenset("script style title textarea".split())
+_SILENT = frozenset("noscript template select svg iframe object audio video canvas button datalist annotation annotation-xml".split())
+_TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 "
@@ -42,6 +49,12 @@ _FURNITURE = frozenset(
     "subscription signup login popup modal overlay toolbar masthead copyright complementary contentinfo skip hidden".split()
 )
 _FURNITURE_OUTSIDE = frozenset("header topbar".split())
+# Inside an article, these are also names of its own parts, and the second group only says what kind of box it is.
+_TOPICS = frozenset("discussion notice notices notification alert disclaimer copyright promotion recommendations subscription".split())
+_BOXES = frozenset(
+    "area articles bar block body box btn button buttons container content entry form icons inner item items links list outer post posts section slot "
+    "text top bottom left right title unit wrap wrapper".split()
+)
 _TOKEN = re.compile(r"[a-z]+|[0-9]+")
 
 
@@ -54,28 +67,54 @@ class Block:
     furniture: bool
 
 
+def _name_words(name: str) -> set[str]:
+    return set(_TOKEN.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+
+
+def _means_furniture(name: str) -> bool:
+    """Whether a class, id or role inside an article as a whole means page furniture."""
+    words = {w for w in _name_words(name) if not w.isdigit()}
+    return bool(words & _FURNITURE) and words <= _FURNITURE | _BOXES and not words <= _TOPICS
+
+
 def _is_furniture(tag: str, attributes: str, article: bool) -> bool:
     if tag in _FURNITURE_TAGS or (tag == "header" and not article):
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
+    titled = tag in _TITLED or re.search(r"""\bclass\s*=\s*["']?(?:[^"'>]*\s)?section\b(?!-)""", attributes, re.I)
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or (name == "aria-hidden" and value.lower() == "true") or (name == "style" and re.search(r"display\s*:\s*none", value, re.I)):
             return True
         if name in ("class", "id", "role"):
-            words = set(_TOKEN.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
-            if words & _FURNITURE or (not article and words & _FURNITURE_OUTSIDE):
+            if article:
+                found = not (name == "id" and titled) and any(map(_means_furniture, value.split()))
+            else:
+                found = _name_words(value) & (_FURNITURE | _FURNITURE_OUTSIDE)
+            if found:
                 return True
     return False
 
 
+def _element_ends(page: str, name: str) -> dict[int, int]:
+    """Where each closed element of a name ends, by where it begins."""
+    ends, opened = {}, []
+    for tag in re.finditer(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>", page, re.I):
+        if not tag[1]:
+            opened.append(tag.start())
+        elif opened:
+            ends[opened.pop()] = tag.end()
+    return ends
+
+
 def page_blocks(page: str) -> list[Block]:
     """The flat text blocks of a page in order."""
     blocks: list[Block] = []
     parts: list[tuple[str, bool]] = []
     stack: list[tuple[str, bool, bool]] = []
     opened, inside = Counter(), Counter()
+    closed: dict[str, dict[int, int]] = {}
 
     def flush() -> None:
         text = " ".join("".join(t for t, _ in parts).split())
@@ -116,6 +155,11 @@ def page_blocks(page: str) -> list[Block]:
             if opened[name]:
                 close(name)
         elif name in _SILENT:
+            if name not in closed:
+                closed[name] = _element_ends(page, name)
+            if not attributes.endswith("/"):
+                at = closed[name].get(tag.start(), at)
+        elif name in _RAW:
             if not attributes.endswith("/"):
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
                 at = end.end() if end else len(page)
