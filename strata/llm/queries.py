@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, extraction, fingerprints, language_model, licenses, lines, mixing, near_duplicates, quality, url_filter
+from strata.llm import (
+    centroids, decontamination, exact_duplicates, extraction, filter_audit, fingerprints, language_model, licenses, lines, mixing, near_duplicates,
+    quality, url_filter,
+)
 from strata.sources.tables import read_table
 
 LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -96,3 +99,41 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its text after an edit, with their likeness."""
     return fingerprints.compare_edits(read_table(spark, folder, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which one of the documents with the same text stays, and how many there are."""
+    marked = exact_duplicates.mark_copies(read_table(spark, folder, "documents"))
+    return marked.select(
+        "doc_id", "copies.keep_id", F.col("copies.size").alias("group_size"), "copies.kept", F.col("copies.digest").alias("text_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five usual document filters remove per language, in each order in which they can be applied.
+
+    A: under 100 words; B: under 80% of the words are distinct; C: over 10% of the characters are capitals
+    A-Z; D: a symbol of ``#$%&*|``; E: a copy of a document with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"), F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"),
+    ).select(
+        "doc_id", "text", "part", (F.size("words") < 100).alias("short"), (100 * F.size(F.array_distinct("words")) < 80 * F.size("words")).alias("repetitive"),
+        (100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.length(text)).alias("capitals"), text.rlike("[#$%&*|]").alias("symbols"),
+    )
+    marked = exact_duplicates.mark_copies(docs, ["doc_id", "part", "short", "repetitive", "capitals", "symbols"], first=True)
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    copy = F.col("copies.keep_id").isNotNull() & (F.col("doc_id").isNull() | (F.col("doc_id") > F.col("copies.keep_id")))
+    return filter_audit.audit_filters(
+        marked.join(labels, "doc_id", "left"), F.col("part"),
+        {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("capitals"), "D": F.col("symbols"), "E": copy},
+        {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every usable embedding, with its distance and a digest of the cluster's centroid."""
+    found = centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
