@@ -6,7 +6,7 @@ Each job takes ``(spark, folder)`` plus documented keyword parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.normalize import lower_trim, parse_amount, parse_day, upper_trim, utc_date, utc_month, yes_no
@@ -73,12 +73,16 @@ def duplicate_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.filter(F.col("contacts") >= 2).select("email", "contacts", "contact_ids")
 
 
+def purchase_currency() -> Column:
+    """A purchase's currency in upper case; UNKNOWN if it has none."""
+    return F.coalesce(F.when(upper_trim("currency") != "", upper_trim("currency")), F.lit("UNKNOWN"))
+
+
 def purchase_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue per currency from raw amount text, with purchases, refunds and unparsed rows."""
     purchases = read_table(spark, folder, "purchases")
     amount = parse_amount("amount")
-    currency = F.coalesce(F.when(upper_trim("currency") != "", upper_trim("currency")), F.lit("UNKNOWN"))
-    rows = purchases.select(utc_month("purchased_at").alias("month"), currency.alias("currency"), amount.alias("amount"))
+    rows = purchases.select(utc_month("purchased_at").alias("month"), purchase_currency().alias("currency"), amount.alias("amount"))
     return rows.groupBy("month", "currency").agg(
         F.sum("amount").cast("decimal(20,2)").alias("revenue"),
         F.count("amount").alias("purchases"),
