@@ -25,6 +25,8 @@ from strata.llm.words import text_bytes, word_hashes
 STATISTICS = (
     "log_bytes", "log_word_length", "upper", "symbols", "digits", "bars", "stops", "log_line", "distinct", "new_pairs", "repeats", "marked",
 )
+# Texts measured at once: an Arrow batch may hold many more than the working memory allows.
+SLICE = 256
 _MEMBERS = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "symbols": b"#$%&*!@^~<>{}[]\\=+_", "digits": b"0123456789", "bars": b"|\t;:/",
     "stops": b".,?", "lines": b"\n", "letters": bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)),
@@ -40,8 +42,11 @@ def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def text_statistics(column: pa.Array) -> np.ndarray:
     """One row of STATISTICS per text."""
-    if not len(column):
-        return np.zeros((0, len(STATISTICS)))
+    parts = [_statistics_at_once(column.slice(at, SLICE)) for at in range(0, len(column), SLICE)]
+    return np.concatenate([np.zeros((0, len(STATISTICS))), *parts])
+
+
+def _statistics_at_once(column: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(column, lower=False)
     size = np.diff(offsets)
     count = {k: _per_row(table[data], offsets) for k, table in _TABLES.items()}
