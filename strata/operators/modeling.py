@@ -279,7 +279,8 @@ def scd2_history(
 
 @dataclass(frozen=True)
 class Rule:
-    """A named row check; a null result fails. ``action`` is 'warn', 'quarantine' or 'fail'."""
+    """A named row check; a null result fails. ``action`` is 'warn', 'quarantine' (the row)
+    or 'fail' (its whole batch, see :func:`judge_batches`)."""
 
     name: str
     check: Column
@@ -311,14 +312,20 @@ def rule_failure_counts(tagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return counts.selectExpr(f"stack({len(rules)}, {stacked}) AS (rule_order, rule, action, failures)")
 
 
-def enforce_expectations(tagged: DataFrame, rules: Sequence[Rule]) -> None:
-    """Raise if a rule whose action is 'fail' failed on any row."""
-    fatal = [r.name for r in rules if r.action == "fail"]
-    if not fatal:
-        return
-    bad = tagged.filter(F.arrays_overlap("failed_rules", F.array(*[F.lit(n) for n in fatal]))).limit(1).count()
-    if bad:
-        raise ValueError(f"expectation failed: one of {fatal}")
+def judge_batches(tagged: DataFrame, rules: Sequence[Rule], batch: str) -> DataFrame:
+    """One row per value of ``batch``: whether it may be loaded, its rows, and the failures of each rule.
+
+    A batch in which any row fails a rule whose action is 'fail' is ``aborted``: none of its rows counts
+    as loaded or quarantined. Others are ``loaded``. Each rule has a column of its name.
+    """
+    fatal = [F.array_contains("failed_rules", r.name) for r in rules if r.action == "fail"]
+    aborted = F.bool_or(F.greatest(*fatal, F.lit(False), F.lit(False)))
+    count = lambda c: F.when(aborted, 0).otherwise(F.count_if(c)).cast("long")
+    return tagged.groupBy(batch).agg(
+        F.when(aborted, "aborted").otherwise("loaded").alias("status"), F.count(F.lit(1)).alias("input_rows"),
+        count(~F.col("quarantined")).alias("loaded_rows"), count(F.col("quarantined")).alias("quarantined_rows"),
+        *[F.count_if(F.array_contains("failed_rules", r.name)).alias(r.name) for r in rules],
+    )
 
 
 # ---------------------------------------------------------------------------------------------

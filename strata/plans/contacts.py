@@ -6,6 +6,8 @@ Each job takes ``(spark, folder)`` plus documented keyword parameters.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from strata.operators.modeling import (
     tag_expectations,
 )
 from strata.sources.catalog import ensure_schema, replace_table
+from strata.sources.loads import gated_load
 from strata.sources.tables import read_table
 
 CONTACT_COLUMNS = ["contact_id", "first_name", "last_name", "email", "country", "signup_date", "opt_in"]
@@ -284,6 +287,38 @@ def check_event_expectations(spark: SparkSession, folder: str, schema: str = "st
     return written.select("event_id", "failed_rules", "quarantined")
 
 
+def purchase_rules() -> list[Rule]:
+    """``known_contact`` is a column that says whether the contact exists (or none is named)."""
+    return [
+        Rule("has_currency", F.trim("currency") != "", "warn"),
+        Rule("amount_parses", parse_amount("amount").isNotNull(), "quarantine"),
+        Rule("known_contact", F.col("known_contact"), "fail"),
+    ]
+
+
+def gated_purchases(spark: SparkSession, purchases: DataFrame, contacts: DataFrame, schema: str = "strata_gated") -> DataFrame:
+    """Load purchases into ``<schema>.purchases``, one UTC day at a time; returns the log of all days.
+
+    A day that names an unknown contact is not loaded at all. Purchases whose amount can't be read are
+    quarantined, missing currencies are only counted.
+    """
+    known = contacts.select("contact_id").where(F.col("contact_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    rows = purchases.join(known, "contact_id", "left").withColumn("known_contact", F.col("contact_id").isNull() | F.col("_known").isNotNull())
+    tagged = tag_expectations(rows.withColumn("day", utc_date("purchased_at")), purchase_rules()).drop("_known", "known_contact")
+    ensure_schema(spark, schema)
+    log = gated_load(spark, tagged, purchase_rules(), "day", f"{schema}.purchases")
+    return log.select(
+        "day", "status", "input_rows", "loaded_rows", "quarantined_rows",
+        F.col("has_currency").alias("no_currency"), F.col("known_contact").alias("unknown_contact"),
+    )
+
+
+def gated_purchase_load(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """The gated load of all purchases of a folder, by default into a new schema."""
+    schema = schema or f"strata_gated_{uuid.uuid4().hex[:12]}"
+    return gated_purchases(spark, read_table(spark, folder, "purchases"), read_table(spark, folder, "contacts"), schema)
+
+
 def secure_contacts(contacts: DataFrame, grants: DataFrame, principal: str) -> DataFrame:
     """Contacts of the countries granted to ``principal``, e-mail replaced by a SHA-256 pseudonym."""
     email = lower_trim("email")
@@ -476,3 +511,19 @@ SELECT event_id,
                    lambda x, i: NOT [valid_type, has_contact, click_has_url, on_time][i]) AS failed_rules,
        NOT (valid_type AND has_contact) AS quarantined
 FROM r"""
+
+
+GATED_PURCHASE_LOAD_SQL = """
+WITH p AS (
+    SELECT CAST(timezone('UTC', purchased_at) AS DATE) AS day,
+           coalesce(regexp_matches(replace(trim(amount), ',', ''), '^-?[0-9]+(\\.[0-9]+)?$'), FALSE) AS parses,
+           coalesce(trim(currency) <> '', FALSE) AS has_currency,
+           contact_id IS NULL OR contact_id IN (SELECT contact_id FROM contacts) AS known
+    FROM purchases
+)
+SELECT day, CASE WHEN bool_and(known) THEN 'loaded' ELSE 'aborted' END AS status, CAST(count(*) AS BIGINT) AS input_rows,
+       CAST(CASE WHEN bool_and(known) THEN count(*) FILTER (WHERE parses) ELSE 0 END AS BIGINT) AS loaded_rows,
+       CAST(CASE WHEN bool_and(known) THEN count(*) FILTER (WHERE NOT parses) ELSE 0 END AS BIGINT) AS quarantined_rows,
+       CAST(count(*) FILTER (WHERE NOT has_currency) AS BIGINT) AS no_currency,
+       CAST(count(*) FILTER (WHERE NOT known) AS BIGINT) AS unknown_contact
+FROM p GROUP BY 1"""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.operators.modeling import Rule, judge_batches, split_expectations
 from strata.session import checkpoint
-from strata.sources.catalog import check_name, ensure_schema, quote, set_documentation, table_exists, with_column_comments
+from strata.sources.catalog import check_name, ensure_schema, quote, replace_table, set_documentation, table_exists, with_column_comments
 from strata.sources.files import scan_files
 
 
@@ -74,3 +77,42 @@ def merge_ordered_batches(spark: SparkSession, rows: DataFrame, name: str, key:
     columns = [c for c in rows.columns if c != batch]
     first = rows.groupBy(key).agg(F.min_by(F.struct(*columns), F.col(batch)).alias("_row")).select("_row.*")
     return merge_new_keys(spark, first, name, key, buckets)
+
+
+def _overwrite_batches(rows: DataFrame, name: str, batch: str, comment: str) -> None:
+    """Write the batches in ``rows`` to a table partitioned by ``batch``; other batches stay as they are."""
+    spark = rows.sparkSession
+    if not table_exists(spark, name):
+        # The option is stored with the table, so inserts replace single batches in any session.
+        rows.limit(0).write.format("parquet").option("partitionOverwriteMode", "dynamic").partitionBy(batch).saveAsTable(quote(name))
+        set_documentation(spark, name, comment)
+    # Rebalancing writes few files per batch and still spreads a very large one over several tasks.
+    rows.select(*spark.table(quote(name)).columns).hint("rebalance", batch).write.insertInto(quote(name), overwrite=True)
+
+
+def gated_load(spark: SparkSession, tagged: DataFrame, rules: Sequence[Rule], batch: str, name: str) -> DataFrame:
+    """Load rows into table ``name`` batch by batch, each of them whole or not at all; returns the log.
+
+    ``tagged`` has its rules applied (``tag_expectations``). Batches that fail a 'fail' rule load nothing.
+    Of all others, quarantined rows go to ``<name>_quarantine`` with the rules they failed, the rest to
+    ``name``. ``<name>_log`` has one row per batch (``judge_batches``).
+
+    A batch that the log calls loaded is never loaded again; an aborted one is judged anew, so that
+    it loads once its data are put right. The rows are read once, so all steps see the same. The log is
+    written last: a run that breaks off before leaves its batches to the next run, which replaces them.
+    """
+    log, quarantine = f"{name}_log", f"{name}_quarantine"
+    earlier = checkpoint(spark.table(quote(log))) if table_exists(spark, log) else None
+    same = lambda other: tagged[batch].eqNullSafe(other[batch])
+    if earlier is not None:
+        tagged = tagged.join(earlier.where("status = 'loaded'"), same(earlier), "left_anti")
+    rows = checkpoint(tagged)
+    judged = checkpoint(judge_batches(rows, rules, batch))
+    accepted = judged.where("status = 'loaded'")
+    valid, held = split_expectations(rows.join(accepted, rows[batch].eqNullSafe(accepted[batch]), "left_semi"))
+    _overwrite_batches(valid.drop("failed_rules", "quarantined"), name, batch, "Rows of loaded batches that passed the rules.")
+    _overwrite_batches(held.drop("quarantined"), quarantine, batch, "Rows of loaded batches held back, with the rules they failed.")
+    if earlier is not None:
+        judged = judged.unionByName(earlier.join(judged, earlier[batch].eqNullSafe(judged[batch]), "left_anti"))
+    replace_table(spark, judged, log, "What happened to each batch.")
+    return spark.table(quote(log))
