@@ -23,6 +23,15 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters taken off both ends of landed text: space, tab and line breaks.
+WHITE_SPACE = " \t\n\v\f\r"
+
+
+def trimmed(c: str | Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
+
+
 def lower_trim(c: str | Column) -> Column:
     """Trim surrounding spaces and lower-case: the normal form of codes such as event types."""
     return F.lower(F.trim(col(c)))
@@ -34,7 +43,7 @@ def upper_trim(c: str | Column) -> Column:
 
 def blank_to_null(c: str | Column) -> Column:
     """Trimmed text, with the empty string turned into null."""
-    t = F.trim(col(c))
+    t = trimmed(c)
     return F.when(t != "", t)
 
 
@@ -87,7 +96,7 @@ def parse_amount(c: str | Column, scale: int = 2) -> Column:
 
 def parse_day(c: str | Column) -> Column:
     """A date written as 'YYYY-MM-DD' or 'DD/MM/YYYY' (after trimming), else null."""
-    t = F.trim(col(c))
+    t = trimmed(c)
     return (
         F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
         .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(t, "dd/MM/yyyy"))
@@ -96,7 +105,7 @@ def parse_day(c: str | Column) -> Column:
 
 def yes_no(c: str | Column) -> Column:
     """y/yes -> true, n/no -> false (any case, trimmed), anything else null."""
-    t = lower_trim(c)
+    t = F.lower(trimmed(c))
     return F.when(t.isin("y", "yes"), F.lit(True)).when(t.isin("n", "no"), F.lit(False))
 
 

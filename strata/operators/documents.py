@@ -85,19 +85,18 @@ def with_cell_fields(cell: Column, updates: Mapping[str, Column]) -> Column:
 
 def raise_environment(top: Column, floor: int, key: str = "client") -> Column:
     """The ``environmentMetadata`` of a notebook map with its version raised to ``floor``
-    (never lowered); null when the notebook has none."""
-    env = F.try_variant_get(top["environmentMetadata"], "$", "map<string,variant>")
+    (never lowered); a notebook without a version gets the floor."""
+    env = F.coalesce(F.try_variant_get(top["environmentMetadata"], "$", "map<string,variant>"), F.create_map().cast("map<string,variant>"))
     current = F.try_variant_get(env[key], "$", "int")
     raised = F.when(current.isNull() | (current < floor), as_variant(F.lit(str(floor)))).otherwise(env[key])
-    return F.when(env.isNotNull(), with_cell_fields(env, {key: raised}))
+    return with_cell_fields(env, {key: raised})
 
 
 def _rebuilt_notebook(top: Column, commands: Column, environment_floor: int | None) -> Column:
     """The notebook map ``top`` with new ``commands`` (and the environment version raised)."""
     updates = {"commands": F.parse_json(F.to_json(commands))}
     if environment_floor is not None:
-        env = raise_environment(top, environment_floor)
-        updates["environmentMetadata"] = F.coalesce(F.parse_json(F.to_json(env)), top["environmentMetadata"])
+        updates["environmentMetadata"] = F.parse_json(F.to_json(raise_environment(top, environment_floor)))
     return with_cell_fields(top, updates)
 
 

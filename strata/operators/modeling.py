@@ -168,13 +168,6 @@ def assign_keys(
 # Change capture
 
 
-def latest_changes(changes: DataFrame, key: Sequence[str], sequence: str, values: Sequence[str]) -> DataFrame:
-    """Per key, the change with the highest sequence (ties impossible: a key's sequences are
-    unique). ``max_by`` is a partial aggregate, so a hot key is reduced map-side."""
-    winner = F.max_by(F.struct(*[F.col(c) for c in [sequence, *values]]), F.col(sequence))
-    return changes.groupBy(*key).agg(winner.alias("_w")).select(*key, *[F.col(f"_w.{c}").alias(c) for c in [sequence, *values]])
-
-
 def apply_changes(
     target: DataFrame | None,
     changes: DataFrame,

@@ -10,11 +10,13 @@ functions return rewritten pages ``(notebook_id, html)`` for the packaging and i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from strata.functions.notebook import CELL_FIELDS, CELL_TYPE, cells_of
 from strata.functions.normalize import error_class, error_message, strip_colour
 from strata.operators.documents import (
     EXPLODED_COLUMNS,
@@ -86,12 +88,49 @@ def notebook_error_cells(spark: SparkSession, folder: str) -> DataFrame:
 # Publishing rules
 
 
-def publish_cells(notebooks: DataFrame, **rules) -> DataFrame:
-    """The publishing rules over every cell of the decodable notebooks."""
-    return publish_rules(valid_cells(notebooks, ("notebook_id",)), **rules)
+RESULT_NOTE = '{"type": "note", "data": "Results removed before publishing."}'
 
 
-RESULT_NOTE = '{"type": "note", "data": "Results removed before publishing."}'
+@dataclass(frozen=True)
+class PublishingRules:
+    """Cells holding the drop marker (any case) go; the hide marker (any case) hides the code; ``%run`` cells
+    hide their result; results that mention the workspace become a note. ``extra_cells`` (commands) stand
+    after the first kept cell. Kept cells are renumbered from 0."""
+
+    drop_marker: str = "@drop-cell"
+    hide_marker: str = "@hide-code"
+    workspace_prefix: str = "https://ws-"
+    extra_cells: Sequence[str] = ()
+
+    def kept(self, cells: Column) -> Column:
+        """The cells of a page's array that stay, with the extra ones."""
+        kept = F.filter(cells, lambda c: ~F.lower(F.coalesce(_command(c), F.lit(""))).contains(self.drop_marker.lower()))
+        if not self.extra_cells:
+            return kept
+        extras = F.array(*[F.create_map(F.lit("command"), as_variant(F.lit(text))) for text in self.extra_cells])
+        return F.concat(F.slice(kept, 1, 1), extras, F.slice(kept, F.lit(2), F.greatest(F.size(kept), F.lit(1))))
+
+    def flags(self, cell: Column) -> dict[str, Column]:
+        """Whether a kept cell's code and result are hidden, and whether its results are replaced."""
+        command = F.coalesce(_command(cell), F.lit(""))
+        marked = F.lower(command).contains(self.hide_marker.lower())
+        return {
+            "hide_code": marked | F.coalesce(cell_field(cell, "hideCommandCode", "boolean"), F.lit(False)),
+            "hide_result": F.when(command.rlike(r"^\s*%run"), F.lit(True)).otherwise(cell_field(cell, "hideCommandResult", "boolean")),
+            "results_replaced": F.coalesce(F.to_json(cell["results"]).contains(self.workspace_prefix), F.lit(False)),
+        }
+
+    def publish(self, cells: Column) -> Column:
+        """A page's array of cell maps after all rules."""
+        def one(cell: Column, index: Column) -> Column:
+            flags = self.flags(cell)
+            out = with_cell_fields(cell, {
+                "hideCommandCode": as_variant(flags["hide_code"]), "hideCommandResult": as_variant(flags["hide_result"]),
+                "position": as_variant(index.cast("double")),
+            })
+            return F.when(flags["results_replaced"], with_cell_fields(out, {"results": F.parse_json(F.lit(RESULT_NOTE))})).otherwise(out)
+
+        return F.transform(self.kept(cells), one)
 
 
 def _command(cell: Column) -> Column:
@@ -102,91 +141,14 @@ def _set_command(cell: Column, text: Column) -> Column:
     return with_cell_fields(cell, {"command": as_variant(text)})
 
 
-def _published_cell(cell: Column, index: Column, hide_code: Column, hide_result: Column, workspace_prefix: str) -> Column:
-    """A cell map with its hide flags and position set and workspace-bound results noted."""
-    out = with_cell_fields(
-        cell,
-        {
-            "hideCommandCode": as_variant(hide_code),
-            "hideCommandResult": as_variant(hide_result),
-            "position": as_variant(index.cast("double")),
-        },
-    )
-    replaced = F.coalesce(F.to_json(cell["results"]).contains(workspace_prefix), F.lit(False))
-    return F.when(replaced, with_cell_fields(out, {"results": F.parse_json(F.lit(RESULT_NOTE))})).otherwise(out)
-
-
-def _hide_code(command: Column, stored: Column, hide_marker: str) -> Column:
-    return F.when(F.lower(command).contains(hide_marker.lower()), F.lit(True)).otherwise(F.coalesce(stored, F.lit(False)))
-
-
-def _hide_result(command: Column, stored: Column) -> Column:
-    return F.when(command.rlike(r"^\s*%run"), F.lit(True)).otherwise(stored)
-
-
-def publish_rules(
-    cells: DataFrame,
-    drop_marker: str = "@drop-cell",
-    hide_marker: str = "@hide-code",
-    workspace_prefix: str = "https://ws-",
-    extra_cells: Sequence[str] = (),
-) -> DataFrame:
-    """Cells after the publishing rules, with the rewritten cell map in ``cell``.
-
-    Cells holding the drop marker (any case) go; the hide marker (any case) hides the code;
-    ``%run`` cells hide their result; results that mention the workspace become a note.
-    ``extra_cells`` (commands) are inserted at index 1. Kept cells are renumbered from 0.
-    ``cells`` has notebook_id, cell_index, command, hide_code, hide_result and the cell map.
-    """
-    stays = ~F.lower(F.coalesce(F.col("command"), F.lit(""))).contains(drop_marker.lower())
-    kept = cells.filter(stays).select(
-        "notebook_id", F.col("cell_index").cast("double").alias("cell_index"), "command", "cell", "hide_code", "hide_result"
-    )
-    if extra_cells:
-        first = cells.groupBy("notebook_id").agg(F.coalesce(F.min(F.when(stays, F.col("cell_index"))), F.lit(0)).alias("first"))
-        extras = F.posexplode(F.array(*map(F.lit, extra_cells))).alias("extra_index", "command")
-        inserted = first.select("notebook_id", "first", extras).select(
-            "notebook_id",
-            # between the first kept cell and the next, in the given order
-            (F.col("first") + (F.col("extra_index") + 1) / F.lit(len(extra_cells) + 1)).alias("cell_index"),
-            "command",
-            F.create_map(F.lit("command"), as_variant(F.col("command"))).alias("cell"),
-            F.lit(None).cast("boolean").alias("hide_code"),
-            F.lit(None).cast("boolean").alias("hide_result"),
-        )
-        kept = kept.unionByName(inserted)
-    command = F.coalesce(F.col("command"), F.lit(""))
-    order = F.row_number().over(Window.partitionBy("notebook_id").orderBy("cell_index")) - 1
-    flagged = kept.select(
-        "notebook_id", order.cast("int").alias("cell_index"), "command", "cell",
-        _hide_code(command, F.col("hide_code"), hide_marker).alias("hide_code"),
-        _hide_result(command, F.col("hide_result")).alias("hide_result"),
-        F.coalesce(F.to_json(F.col("cell")["results"]).contains(workspace_prefix), F.lit(False)).alias("results_replaced"),
-    )
-    cell = _published_cell(F.col("cell"), F.col("cell_index"), F.col("hide_code"), F.col("hide_result"), workspace_prefix)
-    return flagged.withColumn("cell", cell)
-
-
-def publish_array(
-    cells: Column,
-    drop_marker: str = "@drop-cell",
-    hide_marker: str = "@hide-code",
-    workspace_prefix: str = "https://ws-",
-    extra_cells: Sequence[str] = (),
-) -> Column:
-    """The publishing rules on a page's array of cell maps (see :func:`publish_rules`)."""
-    kept = F.filter(cells, lambda c: ~F.lower(F.coalesce(_command(c), F.lit(""))).contains(drop_marker.lower()))
-    if extra_cells:
-        extras = F.array(*[F.create_map(F.lit("command"), as_variant(F.lit(text))) for text in extra_cells])
-        kept = F.concat(F.slice(kept, 1, 1), extras, F.slice(kept, F.lit(2), F.greatest(F.size(kept), F.lit(1))))
-
-    def publish(c: Column, i: Column) -> Column:
-        command = F.coalesce(_command(c), F.lit(""))
-        hide_code = _hide_code(command, cell_field(c, "hideCommandCode", "boolean"), hide_marker)
-        hide_result = _hide_result(command, cell_field(c, "hideCommandResult", "boolean"))
-        return _published_cell(c, i, hide_code, hide_result, workspace_prefix)
-
-    return F.transform(kept, publish)
+def publish_cells(notebooks: DataFrame, **rules) -> DataFrame:
+    """The cells of :func:`published_pages` as rows: command, hide flags and whether results were replaced."""
+    rule = PublishingRules(**rules)
+    pages = decode_pages(notebooks, ("notebook_id",))
+    cells = F.when(F.col("doc").isNotNull(), rule.kept(F.coalesce(cells_of(F.col("doc")), F.array().cast(CELL_TYPE))))
+    kept = pages.select("notebook_id", F.posexplode(cells).alias("cell_index", "cell"))
+    flags = [flag.alias(name) for name, flag in rule.flags(F.col("cell")).items()]
+    return kept.select("notebook_id", F.col("cell_index").cast("int").alias("cell_index"), _command(F.col("cell")).alias("command"), *flags)
 
 
 def publish_notebooks(
@@ -194,19 +156,40 @@ def publish_notebooks(
 ) -> DataFrame:
     """Kept cells after the publishing rules, renumbered, with their hide and result flags.
 
-    ``rules`` are the markers, workspace prefix and extra cells of :func:`publish_rules`. The rebuilt
-    pages are written to ``<schema>.published_notebooks``.
+    ``rules`` are the fields of :class:`PublishingRules`. The rebuilt pages are written to
+    ``<schema>.published_notebooks``.
     """
     notebooks = notebooks_of(spark, folder)
     write_pages(spark, published_pages(notebooks, environment_floor, **rules), schema, "published_notebooks", "Pages after the publishing rules.")
-    return publish_cells(notebooks, **rules).select(
-        "notebook_id", "cell_index", "command", "hide_code", "hide_result", "results_replaced"
-    )
+    return publish_cells(notebooks, **rules)
 
 
 def published_pages(notebooks: DataFrame, environment_floor: int = 2, **rules) -> DataFrame:
     """Rebuilt pages (notebook_id, html) after the publishing rules, environment raised."""
-    return rewrite_pages(notebooks, lambda cells: publish_array(cells, **rules), environment_floor)
+    return rewrite_pages(notebooks, PublishingRules(**rules).publish, environment_floor)
+
+
+def published_page_cells(notebooks: DataFrame, environment_floor: int = 2, **rules) -> DataFrame:
+    """What a reader of the published pages finds: the pages are rebuilt, then decoded again, one row per cell."""
+    cell, client = F.col("cell"), F.try_variant_get("doc", "$.environmentMetadata.client", "string")
+    pages = decode_pages(published_pages(notebooks, environment_floor, **rules), ("notebook_id",))
+    cells = pages.select("notebook_id", client.alias("client"), F.posexplode(cells_of(F.col("doc"))).alias("cell_index", "cell"))
+    fields = [cell_field(cell, key, kind).alias(name) for key, (name, kind) in CELL_FIELDS.items()]
+    return cells.select(
+        "notebook_id", F.col("cell_index").cast("int").alias("cell_index"), *fields, cell_field(cell, "guid", "string").alias("guid"),
+        F.try_variant_get(cell["customTag"], "$.k", "string").alias("tag"),
+        (cell["results"].isNotNull() & ~F.is_variant_null(cell["results"])).alias("has_results"), "client",
+    )
+
+
+def notebook_publish_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of all notebooks' published pages, guides included, with two cells added to each page."""
+    columns = ["notebook_id", "html"]
+    both = notebooks_of(spark, folder).select(columns).unionByName(read_table(spark, folder, "guide_notebooks").select(columns))
+    return published_page_cells(both, extra_cells=("%md Extra one", "%md Extra two")).select(
+        "notebook_id", "cell_index", "position", "command", "state", "error_summary", "error", "guid", "tag", "hide_code", "hide_result",
+        "has_results", "client",
+    )
 
 
 # ---------------------------------------------------------------------------------------------
@@ -306,33 +289,33 @@ def retarget_rules(
     source_catalogs: Sequence[str] = SOURCE_CATALOGS,
 ) -> DataFrame:
     """Rewrite ``command`` of cells (with ``demo_name``); adds ``replacements``."""
-    catalogs, schema = _source_patterns(F.col("demo_name"), source_catalogs)
-    either = _whole(F.concat(catalogs, F.lit("|"), schema))
     rewritten = retarget_text(F.col("command"), F.col("demo_name"), target_catalog, target_schema, source_catalogs)
     return cells.select(
         *[c for c in cells.columns if c != "command"],
         rewritten.alias("command"),
-        F.coalesce(F.regexp_count(F.col("command"), either), F.lit(0)).cast("int").alias("replacements"),
+        F.coalesce(F.regexp_count(F.col("command"), _source_names(F.col("demo_name"), source_catalogs)), F.lit(0)).cast("int").alias("replacements"),
     )
 
 
-SCHEMA_PLACE = "\uE000"
+def _source_names(demo_name: Column, source_catalogs: Sequence[str]) -> Column:
+    """Pattern of the whole names that stand for a demo's place at build time."""
+    quoted = [F.concat(F.lit(r"\Q"), name, F.lit(r"\E")) for name in [*map(F.lit, source_catalogs), source_schema(demo_name)]]
+    return _whole(F.concat_ws("|", *quoted))
 
 
-def _source_patterns(demo_name: Column, source_catalogs: Sequence[str]) -> tuple[Column, Column]:
-    schema = F.concat(F.lit(r"\Q"), source_schema(demo_name), F.lit(r"\E"))
-    catalogs = F.lit("|".join(rf"\Q{c}\E" for c in source_catalogs))
-    return catalogs, schema
+def replace_matches(text: Column, pattern: Column, replacements: Column) -> Column:
+    """Text with its matches of ``pattern`` replaced one by one; what is put in is never looked at again."""
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
+    return F.array_join(pieces, "")
 
 
 def retarget_text(
     text: Column, demo_name: Column, target_catalog: str, target_schema: str, source_catalogs: Sequence[str] = SOURCE_CATALOGS
 ) -> Column:
     """Text with whole-identifier source catalog and schema names replaced by the target."""
-    catalogs, schema = _source_patterns(demo_name, source_catalogs)
-    # A private-use character holds the schema's place, so that no name is replaced twice.
-    held = F.regexp_replace(text, _whole(schema), F.lit(SCHEMA_PLACE))
-    return F.replace(F.regexp_replace(held, _whole(catalogs), F.lit(target_catalog)), F.lit(SCHEMA_PLACE), F.lit(target_schema))
+    names = _source_names(demo_name, source_catalogs)
+    target = lambda name: F.when(name == source_schema(demo_name), F.lit(target_schema)).otherwise(F.lit(target_catalog))
+    return replace_matches(text, names, F.transform(F.regexp_extract_all(text, names, F.lit(0)), target))
 
 
 def retargeted_pages(
@@ -363,14 +346,6 @@ def retarget_namespaces(
     return cells.select("notebook_id", "cell_index", "command", "replacements")
 
 
-def with_commands(cells: DataFrame) -> DataFrame:
-    """(notebook_id, cell_index, cell) with each cell map's command set from ``command``."""
-    return cells.select(
-        "notebook_id", "cell_index",
-        with_cell_fields(F.col("cell"), {"command": as_variant(F.col("command"))}).alias("cell"),
-    )
-
-
 # ---------------------------------------------------------------------------------------------
 # Resource links
 
@@ -451,10 +426,7 @@ def rebind_text(text: Column, links: Column) -> Column:
         before_id = F.substr(link["whole"], F.lit(1), F.length(link["whole"]) - F.length(link["logical_id"]) - 1)
         return F.coalesce(F.concat(before_id, installed, F.lit('"')), link["whole"])
 
-    pieces = F.zip_with(
-        F.split(text, TAGGED_LINK), F.transform(found, rewritten), lambda piece, link: F.concat(piece, F.coalesce(link, F.lit("")))
-    )
-    return F.array_join(pieces, "")
+    return replace_matches(text, F.lit(TAGGED_LINK), F.transform(found, rewritten))
 
 
 def rebound_pages(notebooks: DataFrame, resources: DataFrame) -> DataFrame:

@@ -238,12 +238,9 @@ def daily_job_success_rolling(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def path_prefixes(path: Column) -> Column:
-    """Every proper prefix of a path that ends just before a '/' ('a/b/c' -> ['a', 'a/b'])."""
+    """Every proper prefix of a path that ends just before a '/' ('a/b/c' -> ['a', 'a/b']; none for 'a')."""
     parts = F.split(path, "/")
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
-        lambda n: F.array_join(F.slice(parts, 1, n), "/"),
-    )
+    return F.when(F.size(parts) > 1, F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/")))
 
 
 def stale_jobs_df(jobs: DataFrame, runs: DataFrame, commit_files: DataFrame) -> DataFrame:

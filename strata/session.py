@@ -8,7 +8,6 @@ an error, because a machine-local folder would not survive the loss of an execut
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,15 +63,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def checkpoint(df):
     """``df.checkpoint()`` into the shared folder: cuts the lineage and survives executor loss."""
     shared_dir(df.sparkSession)

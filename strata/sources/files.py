@@ -29,6 +29,8 @@ def reader_options(fmt: str) -> dict:
             "header": "true",
             "encoding": "UTF-8",
             "multiLine": "true",
+            # Only an empty field without quotes is null; "" is an empty text.
+            "nullValue": "\u0000",
             "escape": '"',
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",

@@ -1,10 +1,15 @@
-"""Comparison helpers: run expected-answer SQL in DuckDB and compare it with a Spark result."""
+"""Comparison helpers: run expected-answer SQL in DuckDB and compare it with a Spark result; read notebook
+pages in plain Python."""
 
 from __future__ import annotations
 
+import base64
+import binascii
 import glob
+import json
 import math
 import os
+import urllib.parse
 
 import duckdb
 import pandas as pd
@@ -87,3 +92,36 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str] | None = None,
     for ra, rb in zip(rows_a, rows_b):
         for c, x, y in zip(columns, ra, rb):
             assert _same(x, y), f"column {c}: {x!r} != {y!r} in {ra} vs {rb}"
+
+
+MARKER = "window.nbPayload = '"
+
+
+def decode(html):
+    """(reason, notebook dict) the slow, obvious way."""
+    at = html.find(MARKER)
+    if at < 0:
+        return "no_payload", None
+    payload = html[at + len(MARKER):].split("'", 1)[0]
+    try:
+        raw = base64.b64decode(payload, validate=True)
+        text = raw.decode("utf-8")
+    except (binascii.Error, UnicodeDecodeError, ValueError):
+        return "bad_base64", None
+    try:
+        return None, json.loads(urllib.parse.unquote(text, errors="strict"))
+    except (ValueError, UnicodeDecodeError):
+        return "bad_json", None
+
+
+def pages(folder, table="notebooks"):
+    """(id, demo, path, reason, notebook dict) of every exported page."""
+    t = pd.read_parquet(os.path.join(folder, f"{table}.parquet"))
+    return [(r.notebook_id, r.demo_name, r.path, *decode(r.html)) for r in t.itertuples()]
+
+
+def valid(folder, table="notebooks"):
+    """(id, demo, path, cells) of the pages that can be decoded."""
+    for nid, demo, path, reason, doc in pages(folder, table):
+        if reason is None:
+            yield nid, demo, path, doc.get("commands") or []

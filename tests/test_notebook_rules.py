@@ -1,5 +1,9 @@
 """Publishing and link rules on made-up cells whose right answers are written out."""
 
+import base64
+import json
+import urllib.parse
+
 from pyspark.sql import functions as F
 
 from strata.plans import notebooks as nb
@@ -18,11 +22,21 @@ def test_each_link_is_rewritten_once(spark):
     assert without.first()[0] == text
 
 
-def test_extra_cells_stand_after_the_first_kept_cell(spark):
-    extras = ["e1", "e2", "e3", "e4"]
-    commands = ["@Drop-Cell", "one", "@drop-cell", "two", "three"]
-    cell = "map('command', parse_json(to_json(named_struct('c', command))))"
-    cells = spark.createDataFrame([(7, i, c) for i, c in enumerate(commands)], "notebook_id long, cell_index int, command string")
-    cells = cells.selectExpr("*", f"{cell} AS cell", "false AS hide_code", "false AS hide_result")
-    got = nb.publish_rules(cells, extra_cells=extras).orderBy("cell_index").select("cell_index", "command").collect()
-    assert [tuple(r) for r in got] == list(enumerate(["one", *extras, "two", "three"]))
+def page(notebook):
+    payload = base64.b64encode(urllib.parse.quote(json.dumps(notebook)).encode()).decode()
+    return f"<script>window.nbPayload = '{payload}'</script>"
+
+
+def test_published_rows_and_pages_agree(spark):
+    cells = lambda *commands: {"commands": [{"command": c} for c in commands]}
+    notebooks = [
+        (1, page(cells("@Drop-Cell", "one", "@drop-cell", "two", "three"))), (2, page(cells("@drop-cell"))), (3, page({"name": "no cells"})),
+        (4, page({**cells("one"), "environmentMetadata": None})), (5, page({**cells("one"), "environmentMetadata": {"client": "3", "x": 1}})), (6, "no page"),
+    ]
+    table, extras = spark.createDataFrame(notebooks, "notebook_id long, html string"), ["e1", "e2", "e3"]
+    commands = {1: ["one", *extras, "two", "three"], 2: extras, 3: extras, 4: ["one", *extras], 5: ["one", *extras]}
+    want = sorted((n, i, c) for n, own in commands.items() for i, c in enumerate(own))
+    read_back = nb.published_page_cells(table, extra_cells=extras)
+    for rows in (nb.publish_cells(table, extra_cells=extras), read_back):
+        assert sorted(map(tuple, rows.select("notebook_id", "cell_index", "command").collect())) == want
+    assert dict(map(tuple, read_back.select("notebook_id", "client").collect())) == {1: "2", 2: "2", 3: "2", 4: "2", 5: "3"}

@@ -2,51 +2,18 @@
 
 from __future__ import annotations
 
-import base64
-import binascii
 import collections
 import json
 import os
 import re
-import urllib.parse
 
 import pandas as pd
 import pytest
+from helpers import decode, pages, valid
 
 from strata.operators.documents import decoded_commands
 from strata.plans import notebooks as nb
 
-MARKER = "window.nbPayload = '"
-
-
-def decode(html):
-    """(reason, notebook dict) the slow, obvious way."""
-    at = html.find(MARKER)
-    if at < 0:
-        return "no_payload", None
-    payload = html[at + len(MARKER):].split("'", 1)[0]
-    try:
-        raw = base64.b64decode(payload, validate=True)
-        text = raw.decode("utf-8")
-    except (binascii.Error, UnicodeDecodeError, ValueError):
-        return "bad_base64", None
-    try:
-        return None, json.loads(urllib.parse.unquote(text, errors="strict"))
-    except (ValueError, UnicodeDecodeError):
-        return "bad_json", None
-
-
-def pages(folder):
-    t = pd.read_parquet(os.path.join(folder, "notebooks.parquet"))
-    return [(r.notebook_id, r.demo_name, r.path, *decode(r.html)) for r in t.itertuples()]
-
-
-def valid(folder):
-    for nid, demo, path, reason, doc in pages(folder):
-        if reason is None:
-            yield nid, demo, path, doc.get("commands") or []
-
-
 @pytest.fixture(scope="module")
 def folder(medium):
     return medium
@@ -267,8 +234,7 @@ def test_publish_flags_and_rebuilt_pages(spark, folder):
         before = envs[r.notebook_id]
         assert set(before) <= set(doc)
         old_env, new_env = before.get("environmentMetadata") or {}, doc.get("environmentMetadata") or {}
-        if "client" in old_env:
-            assert int(new_env["client"]) == max(int(old_env["client"]), 2)
+        assert int(new_env["client"]) == max(int(old_env.get("client") or 0), 2)
         kept = originals[r.notebook_id]
         assert [c["position"] for c in doc["commands"]] == list(range(len(doc["commands"])))
         assert [c["command"] for c in doc["commands"]] == [c["command"] for c in kept]
@@ -293,3 +259,23 @@ def test_rebound_pages_decode_to_the_rebound_cells(spark, folder):
     resources = spark.read.parquet(os.path.join(folder, "resources.parquet"))
     got = rows(decoded_commands(nb.rebound_pages(notebooks, resources)))
     assert got == rows(nb.rebind_cells(notebooks, resources).select("notebook_id", "cell_index", "command"))
+
+
+def test_published_pages_read_back(spark, folder):
+    want = []
+    for table in ("notebooks", "guide_notebooks"):
+        for nid, _demo, _path, reason, doc in pages(folder, table):
+            if reason is not None:
+                continue
+            kept = [c for c in doc.get("commands") or [] if "@drop-cell" not in (c.get("command") or "").lower()]
+            kept[1:1] = [{"command": "%md Extra one"}, {"command": "%md Extra two"}]
+            client = (doc.get("environmentMetadata") or {}).get("client")
+            for i, c in enumerate(kept):
+                text, results = c.get("command") or "", c.get("results")
+                want.append((
+                    nid, i, float(i), c.get("command"), c.get("state"), c.get("errorSummary"), c.get("error"), c.get("guid"), (c.get("customTag") or {}).get("k"),
+                    "@hide-code" in text.lower() or bool(c.get("hideCommandCode")), True if re.match(r"\s*%run", text) else c.get("hideCommandResult"),
+                    results is not None, str(max(int(client or 0), 2)),
+                ))
+    got = nb.notebook_publish_roundtrip(spark, folder)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
