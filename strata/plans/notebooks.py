@@ -260,7 +260,7 @@ def scrubbed_pages(notebooks: DataFrame) -> DataFrame:
 
 # Catalog names notebooks are written against at build time and by default.
 SOURCE_CATALOGS = ("build__ci", "main")
-_NOT_WORD = r"[\p{L}\p{N}_]"
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
 def source_schema(demo_name: Column) -> Column:
@@ -268,8 +268,8 @@ def source_schema(demo_name: Column) -> Column:
     return F.concat(F.lit("demo_"), F.replace(F.substring(demo_name, 1, 18), F.lit("-"), F.lit("_")))
 
 
-def _whole(names: Column) -> Column:
-    return F.concat(F.lit(f"(?<!{_NOT_WORD})(?:"), names, F.lit(f")(?!{_NOT_WORD})"))
+def whole_name(names: Column) -> Column:
+    return F.concat(F.lit(f"(?<!{WORD_CHARACTER})(?:"), names, F.lit(f")(?!{WORD_CHARACTER})"))
 
 
 def retarget_cells(
@@ -300,7 +300,7 @@ def retarget_rules(
 def _source_names(demo_name: Column, source_catalogs: Sequence[str]) -> Column:
     """Pattern of the whole names that stand for a demo's place at build time."""
     quoted = [F.concat(F.lit(r"\Q"), name, F.lit(r"\E")) for name in [*map(F.lit, source_catalogs), source_schema(demo_name)]]
-    return _whole(F.concat_ws("|", *quoted))
+    return whole_name(F.concat_ws("|", *quoted))
 
 
 def replace_matches(text: Column, pattern: Column, replacements: Column) -> Column:
