@@ -5,8 +5,11 @@ Each job takes ``(spark, folder)`` plus documented keyword parameters.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from strata.functions.normalize import lower_trim, parse_amount, upper_trim
 from strata.operators.asof import as_of_join
 from strata.plans.campaign import typed_events
 from strata.plans.contacts import purchase_currency
+from strata.session import checkpoint
 from strata.sources.tables import read_table
 
 
@@ -87,6 +91,66 @@ def campaign_revenue_attribution(spark: SparkSession, folder: str, window: timed
     return campaign_revenue_df(read_table(spark, folder, "purchases"), read_table(spark, folder, "campaign_events"), window)
 
 
+# ---------------------------------------------------------------------------------------------
+# Churn
+
+CHURN_DAYS = 180
+# How many days before the day of the forecast the model looks back from; each such day ends a full period by then.
+TRAINING_DAYS = (180, 270, 360, 450)
+ACTIVITY_WINDOWS = (30, 90, 180, 365)
+
+
+def churn_features(purchases: DataFrame, events: DataFrame, day: datetime) -> DataFrame:
+    """Per contact that bought before ``day``: what it did until then, and whether it bought within CHURN_DAYS after.
+
+    Purchases are counted over ACTIVITY_WINDOWS and in total. Clicks and deliveries of the last year and
+    the days since the first and last purchase follow.
+    """
+    at, seconds = F.lit(day), lambda a, b: (F.unix_micros(a) - F.unix_micros(b)) / 1_000_000
+    before, bought = F.col("purchased_at") < at, F.col("purchased_at")
+    recent = lambda column, days: (F.col(column) < at) & (F.col(column) >= F.lit(day - timedelta(days=days)))
+    per_buyer = purchases.where(F.col("contact_id").isNotNull()).groupBy("contact_id").agg(
+        *[F.log1p(F.count_if(recent("purchased_at", days))).alias(f"bought_{days}") for days in ACTIVITY_WINDOWS],
+        F.log1p(F.count_if(before)).alias("bought"),
+        F.log1p(seconds(at, F.max(F.when(before, bought))) / 86400).alias("last_days"),
+        F.log1p(seconds(at, F.min(F.when(before, bought))) / 86400).alias("first_days"),
+        (~F.bool_or((bought >= at) & (bought < F.lit(day + timedelta(days=CHURN_DAYS))))).alias("churned"),
+    ).where(F.col("bought") > 0)
+    # Copies of an event are equal, so a distinct over the needed columns removes them.
+    recent_events = typed_events(events, ("delivered", "click")).where(F.col("contact_id").isNotNull() & recent("event_ts", 365))
+    reached = recent_events.select("event_id", "contact_id", "event_type").distinct().groupBy("contact_id").agg(
+        *[F.log1p(F.count_if(F.col("event_type") == t)).alias(t) for t in ("delivered", "click")]
+    )
+    return per_buyer.join(reached, "contact_id", "left").fillna(0.0, ["delivered", "click"])
+
+
+def churn_risk_df(contacts: DataFrame, purchases: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
+    """Risk of each customer of ``contacts``, from a logistic regression over earlier customers.
+
+    The model learns from days that lie a full period before ``as_of``, so nothing dated later can reach
+    it. Where all earlier customers went the same way, or there are none, everyone gets their smoothed share.
+    """
+    known = contacts.select("contact_id").distinct()
+    snapshot = lambda day: churn_features(purchases, events, day).join(known, "contact_id", "left_semi")
+    past = snapshot(as_of - timedelta(days=TRAINING_DAYS[0]))
+    for days in TRAINING_DAYS[1:]:
+        past = past.unionByName(snapshot(as_of - timedelta(days=days)))
+    past = checkpoint(past.withColumn("label", F.col("churned").cast("double")))
+    n, churned = past.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    now = snapshot(as_of)
+    if not 0 < churned < n:
+        return now.select("contact_id", F.lit((churned + 1) / (n + 2)).alias("churn_risk"), "churned")
+    inputs = [c for c in past.columns if c not in ("contact_id", "churned", "label")]
+    vectors = VectorAssembler(inputCols=inputs, outputCol="features")
+    model = LogisticRegression(regParam=0.001).fit(vectors.transform(past))
+    return model.transform(vectors.transform(now)).select("contact_id", vector_to_array("probability")[1].alias("churn_risk"), "churned")
+
+
+def churn_risk_scores(spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """The risk that each customer buys nothing in the 180 days from ``as_of``, and whether that came true."""
+    return churn_risk_df(*(read_table(spark, folder, name) for name in ("contacts", "purchases", "campaign_events")), as_of)
+
+
 # Expected answers in DuckDB SQL over the same tables, used by the tests.
 
 PURCHASE_FEATURES_POINT_IN_TIME_SQL = """

@@ -97,6 +97,28 @@ def usage_install_forecast(spark: SparkSession, folder: str, periods: int = 6) -
     return linear_forecast(monthly, ["demo_name"], month_number("month"), "installs", periods, _month_from_number, "month")
 
 
+def install_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the organisations that first installed in a month, how many were active in each month since.
+
+    Hits are reduced to one row per organisation and month first. Each cohort has a row for every month up
+    to the last one with any activity, also where none of its organisations was active.
+    """
+    hits = usage_of(spark, folder).filter(F.col("org_id").isNotNull() & F.col("event").isin("INSTALL", "CREATE_CLUSTER", "VIEW"))
+    installed = F.when(F.col("event") == "INSTALL", utc_month("event_ts"))
+    orgs = hits.groupBy("org_id").agg(F.min(installed).alias("cohort_month"), F.collect_set(utc_month("event_ts")).alias("months"))
+    active = orgs.select("cohort_month", F.explode("months").alias("month")).groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active"))
+    # From here on there is one row per cohort and month.
+    counts = F.map_from_entries(F.collect_list(F.struct("month", "active")))
+    cohorts = active.groupBy("cohort_month").agg(counts.alias("by_month")).filter(F.col("cohort_month").isNotNull())
+    last_month = F.lit(hits.agg(F.max(utc_month("event_ts"))).first()[0]).cast("date")
+    months = F.sequence("cohort_month", last_month, F.expr("INTERVAL 1 MONTH"))
+    rows = cohorts.select("cohort_month", "by_month", F.posexplode(months).alias("month_offset", "month"))
+    active_orgs = F.coalesce(F.col("by_month")[F.col("month")], F.lit(0)).cast("long")
+    return rows.select(
+        "cohort_month", "month_offset", F.col("by_month")[F.col("cohort_month")].alias("cohort_orgs"), active_orgs.alias("active_orgs"),
+    ).withColumn("retention", ratio("active_orgs", "cohort_orgs"))
+
+
 def approx_top_demos(spark: SparkSession, folder: str, support: float = 0.02) -> DataFrame:
     """Demos holding at least ``support`` of all install hits, with their install counts.
 
@@ -164,3 +186,16 @@ FROM f, range(1, 7) r(k)"""
 APPROX_TOP_DEMOS_SQL = """
 WITH c AS (SELECT demo_name, count(*) AS n FROM usage_events WHERE event = 'INSTALL' GROUP BY 1)
 SELECT demo_name, CAST(n AS BIGINT) AS installs_estimate FROM c WHERE n >= 0.02 * (SELECT sum(n) FROM c)"""
+
+INSTALL_RETENTION_COHORTS_SQL = """
+WITH h AS (
+    SELECT DISTINCT org_id, CAST(date_trunc('month', timezone('UTC', event_ts)) AS DATE) AS month, event = 'INSTALL' AS installs
+    FROM usage_events WHERE org_id IS NOT NULL AND event IN ('INSTALL', 'CREATE_CLUSTER', 'VIEW')
+),
+c AS (SELECT org_id, min(month) AS cohort FROM h WHERE installs GROUP BY 1),
+m AS (SELECT cohort, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM h), INTERVAL 1 MONTH)) AS DATE) AS month, n
+      FROM (SELECT cohort, count(*) AS n FROM c GROUP BY 1))
+SELECT m.cohort AS cohort_month, CAST(date_diff('month', m.cohort, m.month) AS INTEGER) AS month_offset, CAST(m.n AS BIGINT) AS cohort_orgs,
+       CAST(count(DISTINCT a.org_id) AS BIGINT) AS active_orgs, count(DISTINCT a.org_id) / m.n AS retention
+FROM m LEFT JOIN (SELECT * FROM c JOIN h USING (org_id)) a ON a.cohort = m.cohort AND a.month = m.month
+GROUP BY m.cohort, m.month, m.n"""

@@ -33,6 +33,11 @@ def medium():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large():
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")

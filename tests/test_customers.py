@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 from helpers import assert_same, duck
 from pyspark.sql import functions as F
@@ -64,3 +65,32 @@ def test_features_leave_out_what_arrived_later(spark):
     assert got == {
         1: (0, None, 1, 0, "gold"), 2: (1, 10 * 86400, 2, 1, None), 3: (1, 10 * 86400, 2, 1, None), 4: (3, 15 * 86400, 2, 1, "silver"),
     }
+
+
+def ranked_right(rows, score):
+    """The chance that a random churned contact has a higher score than a random other one; ties count half."""
+    ordered = pd.Series([score(r) for r in rows]).rank()
+    churned = [rank for r, rank in zip(rows, ordered) if r["churned"]]
+    return (sum(churned) - len(churned) * (len(churned) + 1) / 2) / (len(churned) * (len(rows) - len(churned)))
+
+
+@pytest.mark.parametrize("scale", ["medium", "large"])
+def test_churn_risk_beats_counting_purchases(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    rows = customers.churn_risk_scores(spark, folder).collect()
+    bought = duck(folder, """
+        SELECT contact_id, count(*) FILTER (WHERE purchased_at >= TIMESTAMPTZ '2025-07-01 00:00Z' - INTERVAL 365 DAY) AS n,
+               FALSE AS churned FROM purchases SEMI JOIN contacts USING (contact_id) WHERE purchased_at < TIMESTAMPTZ '2025-07-01 00:00Z' GROUP BY 1""")
+    count = dict(zip(bought["contact_id"], bought["n"]))
+    assert {r["contact_id"] for r in rows} == set(count) and all(0 <= r["churn_risk"] <= 1 for r in rows)
+    assert len(rows) < 300 or ranked_right(rows, lambda r: r["churn_risk"]) >= ranked_right(rows, lambda r: -count[r["contact_id"]])
+    assert abs(sum(r["churn_risk"] - r["churned"] for r in rows) / len(rows)) <= 0.15
+
+
+def test_churn_risk_ignores_what_came_later(spark, medium):
+    as_of = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+    contacts, purchases, events = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("contacts", "purchases", "campaign_events"))
+    earlier = customers.churn_risk_df(contacts, purchases.where(F.col("purchased_at") < F.lit(as_of)), events.where(F.col("event_ts") < F.lit(as_of)), as_of)
+    risk = lambda rows: {r["contact_id"]: pytest.approx(r["churn_risk"], abs=1e-9) for r in rows.collect()}
+    assert risk(earlier) == {r["contact_id"]: r["churn_risk"] for r in customers.churn_risk_df(contacts, purchases, events, as_of).collect()}
+    assert customers.churn_risk_df(contacts, purchases.limit(0), events, as_of).count() == 0

@@ -33,6 +33,7 @@ CASES = {
     "usage_sessions": (usage.usage_sessions, usage.USAGE_SESSIONS_SQL),
     "usage_monthly_trend": (usage.usage_monthly_trend, usage.USAGE_MONTHLY_TREND_SQL),
     "usage_install_forecast": (usage.usage_install_forecast, usage.USAGE_INSTALL_FORECAST_SQL),
+    "install_retention_cohorts": (usage.install_retention_cohorts, usage.INSTALL_RETENTION_COHORTS_SQL),
     "approx_top_demos": (usage.approx_top_demos, usage.APPROX_TOP_DEMOS_SQL),
     "job_health": (releases.job_health, releases.JOB_HEALTH_SQL),
     "flaky_jobs": (releases.flaky_jobs, releases.FLAKY_JOBS_SQL),
