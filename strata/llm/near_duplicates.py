@@ -14,7 +14,8 @@
 Only links between different groups matter, so buckets don't yield all their pairs: each member is
 compared with the most similar of its buckets' leaders, links join groups, and further rounds with
 random leaders look only at buckets that still hold several groups. Once few pairs are left, or
-leaders find little, every pair of classes of different groups in a bucket is compared. Groups may lag
+leaders find little, classes outside a bucket's largest group look up their rarest shingles instead:
+whatever is similar enough shares one of these, however many documents a bucket holds. Groups may lag
 behind long chains of links until the end, when all links are followed.
 
 Null and empty texts have no set and link with nothing. Repeated rows share a class. A group's id is
@@ -42,7 +43,7 @@ PARITY_BITS = 2048
 # similarity 0.8 is 41 with a standard deviation of 7.6.
 SKETCH_LIMIT = 83
 LEADER_ROUNDS = 6
-# With at most this many pairs left for each member of a bucket, all of them are compared.
+# With at most this many pairs left for each member of a bucket, partners are looked up by rare shingles.
 PAIRS_PER_MEMBER = 16
 # The same once a round with leaders links fewer than this share of the candidates.
 LEADER_YIELD = 0.01
@@ -151,8 +152,8 @@ def _differing(left: Column, right: Column) -> Column:
     return sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
 
 
-def _possible(percent: int) -> Column:
-    """Whether sets ``one`` and ``two`` can share ``percent`` of their union, by their sizes and parities.
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` (a, b) that can share ``percent`` of their union, by their odd sketches, sizes and parities.
 
     Sets of n and m shingles that do have at most (n + m) * (100 - percent) / (100 + percent) unshared ones.
     """
@@ -163,7 +164,23 @@ def _possible(percent: int) -> Column:
         unshared = np.maximum(np.abs(n - m), np.bitwise_count(left ^ right).sum(1, dtype=np.int64))
         return pa.array(unshared * (100 + percent) <= (n + m) * (100 - percent))
 
-    return F.arrow_udf(possible, "boolean")("one.n_shingles", "two.n_shingles", "one.parity", "two.parity")
+    one, two = (nodes.select(F.col("node").alias(x), F.struct("sketch", "n_shingles", "parity").alias(f"of_{x}")) for x in ("a", "b"))
+    both = pairs.join(one, "a").join(two, "b").where(_differing(F.col("of_a.sketch"), F.col("of_b.sketch")) <= SKETCH_LIMIT)
+    return both.where(F.arrow_udf(possible, "boolean")("of_a.n_shingles", "of_b.n_shingles", "of_a.parity", "of_b.parity")).select("a", "b")
+
+
+def _shingle_rows(sets: DataFrame) -> DataFrame:
+    """One row (node, shingle) for every shingle of ``sets``."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                piece = batch.slice(at, 256)
+                values = [np.frombuffer(x.as_py(), np.int64) for x in piece.column(1)]
+                node = np.repeat(piece.column(0).to_numpy(), [len(v) for v in values])
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.concatenate(values))], ["node", "shingle"])
+
+    return sets.select("node", "shingles").mapInArrow(spread, "node long, shingle long")
 
 
 def _leader_pairs(state: DataFrame, turn: int) -> DataFrame:
@@ -176,16 +193,37 @@ def _leader_pairs(state: DataFrame, turn: int) -> DataFrame:
     return best.select(F.col("node").alias("a"), F.col("best.node").alias("b"), F.col("root").alias("root_a"), F.col("best.root").alias("root_b"))
 
 
-def _all_pairs(state: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Every pair of different groups that its sketches leave possible, from the first bucket that it shares."""
-    state = state.join(nodes.select("node", "buckets", "n_shingles", "parity"), "node")
-    one, two = state.alias("one"), state.alias("two")
-    before = [F.slice(f"{side}.buckets", F.lit(1), F.col("one.band")) for side in ("one", "two")]
-    both = (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.root") != F.col("two.root")) & (F.col("one.node") < F.col("two.node"))
-    near = _differing(F.col("one.sketch"), F.col("two.sketch")) <= SKETCH_LIMIT
-    return one.join(two, both & near & ~F.arrays_overlap(*before)).where(_possible(percent)).select(
-        F.col("one.node").alias("a"), F.col("two.node").alias("b"), F.col("one.root").alias("root_a"), F.col("two.root").alias("root_b")
-    )
+def _rare_pairs(state: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of different groups that may be linked, found by the rarest shingles of one side.
+
+    In each bucket, members outside the largest group look for partners; this covers every pair of groups.
+    A set that is similar enough to another lacks few of its shingles, so at least one of its rarest ones
+    is shared. Text that many documents have in common is not rare and brings no pairs about: copies
+    that were edited too much are told apart by their edits, not by comparing them with all others.
+
+    If the shingle at place i of that order (from 0) is the first that both have, they share n - i at most.
+    """
+    enough = lambda common, n, m: common * (100 + percent) >= (n + m) * percent
+    sizes = nodes.select("node", "n_shingles")
+    largest = state.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max_by("root", "n").alias("largest"))
+    least = state.join(sizes, "node").groupBy("bucket").agg(F.min("n_shingles").alias("least"))
+    outside = state.join(largest, "bucket").join(least, "bucket").where("root != largest").groupBy("node", "root").agg(F.min("least").alias("least"))
+
+    open_nodes = state.select("node", "root").distinct().join(sizes, "node")
+    shingles = stored(_shingle_rows(sets.join(open_nodes.select("node"), "node", "left_semi")), "open-shingles")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
+    own = shingles.join(outside, "node").join(shared, "shingle", "left")
+    by_rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("owners", F.lit(1)).alias("owners"), "shingle")))
+    ranked = own.groupBy("node", "root", "least").agg(by_rarity.alias("rare")).withColumn("n", F.size("rare"))
+    rare = ranked.select(F.col("node").alias("a"), F.col("root").alias("root_a"), "n", "least", F.posexplode("rare").alias("i", "r")).where(
+        enough(F.col("n") - F.col("i"), F.col("n"), F.col("least")) & (F.col("r.owners") > 1)
+    ).select("a", "root_a", "n", "i", "r.shingle")
+
+    others = shingles.join(open_nodes, "node").select("shingle", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("m"))
+    met = rare.join(others, "shingle").where((F.col("root_a") != F.col("root_b")) & enough(F.least(F.col("n") - F.col("i"), "m"), F.col("n"), F.col("m")))
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    of = lambda name: open_nodes.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
+    return _possible(pairs, nodes, percent).join(of("a"), "a").join(of("b"), "b").select("a", "b", "root_a", "root_b")
 
 
 def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -243,7 +281,7 @@ def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int
                 break
             state = stored(state.join(several.select("bucket"), "bucket"), "open-members")
             every = left[1] <= PAIRS_PER_MEMBER * left[0] or found < worthwhile or turn == LEADER_ROUNDS
-        pairs = _all_pairs(state, nodes, percent) if every else _leader_pairs(state, turn)
+        pairs = _rare_pairs(state, nodes, sets, percent) if every else _leader_pairs(state, turn)
         confirmed = stored(_confirmed(pairs, sets, percent), "links")
         links = confirmed if links is None else links.union(confirmed)
         found = confirmed.count()
