@@ -91,26 +91,32 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def document_signatures(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, row (key), n_shingles, node (key of the set, null if empty), buckets, sketch and parity."""
+    """doc_id, row (key), n_shingles, node (key of the set, null if empty), buckets, sketch, parity and fold.
+
+    ``fold`` is the set's parity again, folded into as few bits as a sketch has.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, node, buckets, sketch, parity = [], [], [], [], []
+            n, node, buckets, sketch, parity, fold = [], [], [], [], [], []
             for s in shingle_sets(batch.column(2), size):
                 n.append(len(s))
                 node.append(int(mix(s.sum(keepdims=True) + mix(s ^ (s >> np.uint64(17))).sum())[0].view(np.int64)) if len(s) else None)
                 b, k = signature(s) if len(s) else (np.zeros(0, np.int64),) * 2
                 buckets.append(b)
                 sketch.append(k)
-                parity.append(odd_sketch(s, PARITY_BITS).tobytes())
+                whole = odd_sketch(s, PARITY_BITS)
+                parity.append(whole.tobytes())
+                fold.append(np.bitwise_xor.reduce(whole.reshape(-1, SKETCH_BITS // 64)))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(buckets, longs), pa.array(sketch, longs), pa.array(parity, pa.binary())],
-                ["doc_id", "row", "n_shingles", "node", "buckets", "sketch", "parity"],
+                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(buckets, longs), pa.array(sketch, longs),
+                 pa.array(parity, pa.binary()), pa.array(fold, longs)],
+                ["doc_id", "row", "n_shingles", "node", "buckets", "sketch", "parity", "fold"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, row long, n_shingles long, node long, buckets array<long>, sketch array<long>, parity binary"
+    schema = f"doc_id {kind}, row long, n_shingles long, node long, buckets array<long>, sketch array<long>, parity binary, fold array<long>"
     return stored(docs.select("doc_id", row_key().alias("row"), "text").mapInArrow(sign, schema), "signatures")
 
 
@@ -204,24 +210,27 @@ def _rare_pairs(state: DataFrame, nodes: DataFrame, sets: DataFrame, percent: in
     If the shingle at place i of that order (from 0) is the first that both have, they share n - i at most.
     """
     enough = lambda common, n, m: common * (100 + percent) >= (n + m) * percent
-    sizes = nodes.select("node", "n_shingles")
-    largest = state.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max_by("root", "n").alias("largest"))
-    least = state.join(sizes, "node").groupBy("bucket").agg(F.min("n_shingles").alias("least"))
-    outside = state.join(largest, "bucket").join(least, "bucket").where("root != largest").groupBy("node", "root").agg(F.min("least").alias("least"))
+    sizes = nodes.select("node", "n_shingles", "fold")
+    per_bucket = state.join(sizes, "node").groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min("n_shingles").alias("least")).groupBy("bucket").agg(
+        F.max_by("root", "n").alias("largest"), F.min("least").alias("least")
+    )
+    looking = F.bool_or(F.col("root") != F.col("largest")).alias("looking")
+    open_nodes = stored(state.join(per_bucket, "bucket").groupBy("node", "root").agg(F.min("least").alias("least"), looking).join(sizes, "node"), "open-nodes")
 
-    open_nodes = state.select("node", "root").distinct().join(sizes, "node")
     shingles = stored(_shingle_rows(sets.join(open_nodes.select("node"), "node", "left_semi")), "open-shingles")
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
-    own = shingles.join(outside, "node").join(shared, "shingle", "left")
     by_rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("owners", F.lit(1)).alias("owners"), "shingle")))
-    ranked = own.groupBy("node", "root", "least").agg(by_rarity.alias("rare")).withColumn("n", F.size("rare"))
-    rare = ranked.select(F.col("node").alias("a"), F.col("root").alias("root_a"), "n", "least", F.posexplode("rare").alias("i", "r")).where(
+    ranked = shingles.join(shared, "shingle", "left").groupBy("node").agg(by_rarity.alias("rare")).join(open_nodes, "node")
+    rare = stored(ranked.select("node", "root", "looking", "least", "fold", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("i", "r")).where(
         enough(F.col("n") - F.col("i"), F.col("n"), F.col("least")) & (F.col("r.owners") > 1)
-    ).select("a", "root_a", "n", "i", "r.shingle")
-
-    others = shingles.join(open_nodes, "node").select("shingle", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("m"))
-    met = rare.join(others, "shingle").where((F.col("root_a") != F.col("root_b")) & enough(F.least(F.col("n") - F.col("i"), "m"), F.col("n"), F.col("m")))
-    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ).select("node", "root", "looking", "fold", "n", "i", "r.shingle"), "rare-shingles")
+
+    # Both sides have their shingles in one order, so the first that they share is among the rare ones of both.
+    one, two = rare.where("looking").alias("one"), rare.alias("two")
+    n, m = F.col("one.n"), F.col("two.n")
+    fits = enough(F.least(n - F.col("one.i"), m - F.col("two.i")), n, m) & (_differing(F.col("one.fold"), F.col("two.fold")) * (100 + percent) <= (n + m) * (100 - percent))
+    met = one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.root") != F.col("two.root")) & fits)
+    pairs = met.select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
     of = lambda name: open_nodes.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
     return _possible(pairs, nodes, percent).join(of("a"), "a").join(of("b"), "b").select("a", "b", "root_a", "root_b")
 
@@ -251,7 +260,7 @@ def _whole_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
 def class_groups(docs: DataFrame, signatures: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Node and root of all classes that share a bucket with another, or None if there are none."""
     found = signatures.where("node is not null")
-    classes = found.groupBy("node").agg(F.min(F.struct("row", "buckets", "sketch", "n_shingles", "parity")).alias("c")).select("node", "c.*")
+    classes = found.groupBy("node").agg(F.min(F.struct("row", "buckets", "sketch", "n_shingles", "parity", "fold")).alias("c")).select("node", "c.*")
     members = stored(classes.select("node", F.posexplode("buckets").alias("band", "bucket")), "buckets")
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "shared-buckets")
