@@ -508,8 +508,10 @@ def link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Markdown links, classified, internal ones resolved and flagged when dangling."""
     notebooks = notebooks_of(spark, folder)
     links = link_rows(notebooks)
-    paths = notebooks.select(F.col("path").alias("target")).distinct().withColumn("_exists", F.lit(True))
-    joined = links.join(paths, "target", "left")
+    paths = notebooks.select(F.col("path").alias("_path")).distinct().withColumn("_exists", F.lit(True))
+    # Links without a target match no path; a key of their own keeps them from meeting in one task.
+    nowhere = F.concat(F.lit("\u0000"), F.xxhash64("notebook_id", "cell_index", "occurrence").cast("string"))
+    joined = links.join(paths, F.coalesce("target", nowhere) == F.col("_path"), "left")
     dangling = F.when(F.col("kind") == "internal", F.col("_exists").isNull())
     return joined.select("notebook_id", "cell_index", "occurrence", "href", "kind", "target", dangling.alias("dangling"))
 
@@ -525,7 +527,7 @@ def reachability(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Shortest hop counts of all (src, reachable) pairs of a directed graph.
 
     Breadth-first: each round joins the newest frontier with the edges and keeps pairs not
-    seen before; it stops when a round adds nothing. Each round's result is checkpointed to
+    seen before; it stops when a round adds nothing. Each round's new pairs are checkpointed to
     the shared folder, which cuts the growing lineage and survives executor loss.
     """
     edges = checkpoint(edges.select("src", "dst").distinct())
@@ -541,7 +543,7 @@ def reachability(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
             .distinct()
         )
         frontier = checkpoint(step.join(reach, ["src", "dst"], "left_anti").withColumn("hops", F.lit(hops)))
-        reach = checkpoint(reach.unionByName(frontier))
+        reach = reach.unionByName(frontier)
     return reach
 
 

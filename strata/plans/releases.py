@@ -148,8 +148,11 @@ def failure_report_df(tasks: DataFrame, notebooks: DataFrame) -> DataFrame:
     message = strip_colour("error_message")
     trace = strip_colour("error_trace")
     own = F.when(message != "", message).otherwise(trace)
-    cells = first_failing_cells(notebooks).withColumnRenamed("text", "_cell_text")
-    joined = failed.withColumn("_own", own).join(cells, "notebook_id", "left")
+    failed = failed.withColumn("_own", own)
+    # Few failed tasks lack a text of their own, so only their notebooks are decoded.
+    needed = notebooks.join(failed.filter(F.col("_own").isNull()).select("notebook_id"), "notebook_id", "left_semi")
+    cells = first_failing_cells(needed).withColumnRenamed("text", "_cell_text")
+    joined = failed.join(cells, "notebook_id", "left")
     from_task = F.col("_own").isNotNull()
     from_cell = ~from_task & F.col("cell_index").isNotNull()
     text = F.when(from_task, F.col("_own")).when(from_cell, F.col("_cell_text"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 import pytest
 
-from strata.operators.modeling import scd2_history
-from strata.plans.contacts import normalised_changes
+from strata.operators.modeling import assign_keys, grants_table, scd2_history
+from strata.plans.contacts import normalised_changes, secure_contacts
 
 TRACKED = ["email", "country", "segment"]
 
@@ -53,3 +54,23 @@ def test_history_of_one_busy_key(spark):
     ]
     for chunk_size in (None, 1, 15, 35):
         assert rows(history(changes, chunk_size)) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("partitions", [None, 1, 7])
+def test_new_keys_continue_in_order_and_issued_ones_stay(spark, partitions):
+    existing = spark.createDataFrame([("m", 5), ("z", 2)], "natural_key string, surrogate_id long")
+    incoming = spark.createDataFrame([(k,) for k in ["b", "é", "a", "z", "a", None, "B", "m", "aa"]], "natural_key string")
+    got = {tuple(r) for r in assign_keys(existing, incoming, partitions=partitions).select("natural_key", "surrogate_id", "is_new").collect()}
+    assert got == {("m", 5, False), ("z", 2, False), ("B", 6, True), ("a", 7, True), ("aa", 8, True), ("b", 9, True), ("é", 10, True)}
+    assert assign_keys(existing.limit(0), incoming).agg({"surrogate_id": "max"}).first()[0] == 7
+
+
+def test_a_reader_sees_granted_countries_and_no_address(spark):
+    # made-up contacts for the test
+    rows = [(1, "A", "B", " X@y.org ", "fr "), (2, "C", None, None, "US"), (3, "D", "E", "d@e.org", None), (4, "F", "G", "", "FR")]
+    table = spark.createDataFrame(rows, "contact_id long, first_name string, last_name string, email string, country string")
+    grants = grants_table(spark, {"analyst": ["FR", "FR"], "other": ["US"]}, "country")
+    seen = secure_contacts(table, grants, "analyst")
+    assert "email" not in seen.columns
+    assert {r["contact_id"]: r["email_hash"] for r in seen.collect()} == {1: hashlib.sha256(b"x@y.org").hexdigest(), 4: None}
+    assert secure_contacts(table, grants, "nobody").count() == 0
