@@ -164,6 +164,19 @@ def assign_keys(
     )
 
 
+def number_rows(df: DataFrame, group: str, order: str, number: str) -> DataFrame:
+    """``df`` with the place of each row within its ``group`` by ``order``, from 0, as column ``number``.
+
+    Rows are dealt out by ranges of (group, order) and numbered within each; a range starts where the
+    group's earlier ranges end. So a large group is numbered by many tasks. Null groups are left out.
+    """
+    ranged = checkpoint(df.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_rows")).select(group, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(order)) - 1
+    return ranged.withColumn("_place", place).join(starts, [group, "_part"]).withColumn(number, F.col("_start") + F.col("_place")).drop("_part", "_place", "_start")
+
+
 # ---------------------------------------------------------------------------------------------
 # Change capture
 

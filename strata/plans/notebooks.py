@@ -571,12 +571,16 @@ def _heading(line: Column) -> Column:
     return F.when(hashes != "", F.concat(F.lit("<h"), n, F.lit(">"), rest, F.lit("</h"), n, F.lit(">"))).otherwise(line)
 
 
+def markdown_html(command: Column) -> Column:
+    """A markdown command as HTML lines, headings marked."""
+    return F.array_join(F.transform(F.split(_markdown_body(command), "\n"), _heading), "<br>")
+
+
 def extract_prose(spark: SparkSession, folder: str) -> DataFrame:
     """Each decodable notebook's markdown text, headings marked, lines and cells joined by <br>."""
     cells = explode_cells(notebooks_of(spark, folder), ("notebook_id",), "decodable")
     is_md = F.coalesce(_is_markdown(F.col("command")), F.lit(False))
-    lines = F.transform(F.split(_markdown_body(F.col("command")), "\n"), _heading)
-    text = cells.select("notebook_id", "cell_index", F.when(is_md, F.array_join(lines, "<br>")).alias("text"))
+    text = cells.select("notebook_id", "cell_index", F.when(is_md, markdown_html(F.col("command"))).alias("text"))
     out = text.groupBy("notebook_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("text").isNotNull(), F.struct("cell_index", "text")))).alias("_md")
     )
