@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.normalize import blank_to_null
+from strata.operators.neighbours import with_neighbour
 from strata.session import checkpoint
 
 # ---------------------------------------------------------------------------------------------
@@ -198,14 +199,15 @@ def apply_changes(
     tombstone row so a later batch with a lower sequence cannot revive it).
     """
     rank_col = "_rank"
-    feed = changes.select(*key, sequence, op, *values).withColumn(rank_col, F.col(sequence))
+    lowest = F.lit(-(2**63)).cast("long")
+    feed = changes.select(*key, sequence, op, *values).withColumn(rank_col, F.coalesce(F.col(sequence), lowest))
     if target is not None:
         base = target.select(
             *key,
             F.lit(None).cast("long").alias(sequence),
             F.lit(None).cast("string").alias(op),
             *[F.col(v) if v in target.columns else F.lit(None).alias(v) for v in values],
-        ).withColumn(rank_col, F.lit(-(2**63)).cast("long"))
+        ).withColumn(rank_col, lowest)
         feed = feed.unionByName(base, allowMissingColumns=True)
     winner = F.max_by(F.struct(*[F.col(c) for c in [sequence, op, *values]]), F.col(rank_col))
     current = feed.groupBy(*key).agg(winner.alias("_w")).select(
@@ -225,6 +227,7 @@ def scd2_history(
     changed_at: str,
     delete_value: str = "DELETE",
     chunk_size: int | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Type-2 history with [valid_from, valid_to) intervals from a change feed.
 
@@ -235,47 +238,23 @@ def scd2_history(
     previous change; ``valid_to`` is the time of the next opening or closing change.
 
     With ``chunk_size`` a key's changes are split into sequence ranges of that width, so a key
-    holding a large share of the feed is walked by many tasks: windows run per (key, range),
-    and the change before a range's first row (or the boundary after its last one) comes from
-    a per-range summary, whose windows see one row per range. The result does not depend on
-    the chunk size.
+    holding a large share of the feed is walked by many tasks. The result does not depend on
+    it. ``keep`` names columns of the opening change to return as well.
     """
     keys = list(key)
-    chunk = F.floor(F.col(sequence) / F.lit(chunk_size)) if chunk_size else F.lit(0)
-    rows = changes.select(*keys, sequence, op, changed_at, *tracked).withColumn("_chunk", chunk.cast("long"))
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(sequence)
-    by_key = Window.partitionBy(*keys).orderBy("_chunk")
-
-    last = rows.groupBy(*keys, "_chunk").agg(F.max_by(F.struct(op, *tracked), F.col(sequence)).alias("_last"))
-    before = last.select(*keys, "_chunk", F.lag("_last").over(by_key).alias("_before"))
-    rows = rows.join(before, [*keys, "_chunk"])
-
-    first = F.lag(sequence).over(in_chunk).isNull()
-
-    def previous(c: str) -> Column:
-        return F.when(first, F.col("_before")[c]).otherwise(F.lag(c).over(in_chunk))
-
-    prev_op = previous(op)
+    part = F.floor(F.col(sequence) / F.lit(chunk_size)) if chunk_size else F.lit(0).cast("long")
+    rows = changes.select(*dict.fromkeys([*keys, sequence, op, changed_at, *tracked, *keep]))
+    rows = with_neighbour(rows, keys, sequence, part, F.struct(op, *tracked), "_before")
+    before = F.col("_before")
+    is_open = before.isNotNull() & (before[op] != delete_value)
     same = F.lit(True)
     for c in tracked:
-        same = same & previous(c).eqNullSafe(F.col(c))
+        same = same & before[c].eqNullSafe(F.col(c))
     is_delete = F.col(op) == delete_value
-    opens = ~is_delete & (prev_op.isNull() | (prev_op == delete_value) | ~same)
-    closes = is_delete & prev_op.isNotNull() & (prev_op != delete_value)
-    marked = rows.select(*keys, "_chunk", sequence, changed_at, *tracked, opens.alias("_opens"), closes.alias("_closes"))
-    effective = marked.filter(F.col("_opens") | F.col("_closes"))
-
-    starts = effective.groupBy(*keys, "_chunk").agg(F.min_by(changed_at, F.col(sequence)).alias("_first_at"))
-    after = starts.select(*keys, "_chunk", F.lead("_first_at").over(by_key).alias("_after"))
-    bounded = effective.join(after, [*keys, "_chunk"]).withColumn(
-        "valid_to", F.coalesce(F.lead(changed_at).over(in_chunk), F.col("_after"))
-    )
-    return bounded.filter(F.col("_opens")).select(
-        *keys,
-        *tracked,
-        F.col(changed_at).alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+    effective = rows.where(F.when(is_delete, is_open).otherwise(~(is_open & same)))
+    bounded = with_neighbour(effective, keys, sequence, part, F.col(changed_at), "valid_to", following=True)
+    return bounded.where(~is_delete).select(
+        *keys, *tracked, F.col(changed_at).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"), *keep
     )
 
 

@@ -1,70 +1,58 @@
-"""Gap-based sessionization that stays parallel when one key holds a large share of rows.
+"""Sessions: rows of a key that follow each other without a long gap.
 
-A row starts a new session when the previous row of its key is more than ``gap`` earlier
-(rows exactly ``gap`` apart share a session). A plain ``Window.partitionBy(key)`` would sort
-every row of a hot key in one task, so the work is split by (key, time chunk):
-
-1. per (key, chunk): first and last instant -- one small row per chunk;
-2. per key over those chunk rows (bounded by the number of chunks, not rows): the last
-   instant before each chunk;
-3. per (key, chunk) over the rows: previous instant, session-start flag and the running
-   session start, with the chunk's predecessor filling the first row;
-4. chunks that begin inside a session inherit its start from the nearest earlier chunk
-   that opened one (again a window over chunk rows only);
-5. one ``groupBy(key, session_start)`` aggregates the sessions.
-
-The result is exact: it equals the sequential definition for any chunk size.
+A row starts a new session when the row before it is more than ``gap_seconds`` earlier. A key's rows
+are cut into stretches of time that different tasks sort, and each stretch is reduced to its sessions
+there. Only its first and last session can go on in a neighbouring stretch, so only these meet in one
+task per key. The result doesn't depend on the stretches' length, and the input is read once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
 
 
+def _with_session(rows: DataFrame, start: str, end: str, over: WindowSpec, gap: int) -> DataFrame:
+    """``rows`` (spans of time in order) with ``_session``, the start of the session each belongs to."""
+    before = F.lag(end).over(over)
+    opened = rows.withColumn("_opens", F.when(before.isNull() | (F.col(start) - before > gap), F.col(start)))
+    return opened.withColumn("_session", F.max("_opens").over(over.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
 def sessionize(
     rows: DataFrame,
     key: Sequence[str] | str,
     ts: str,
     gap_seconds: int = 1800,
-    aggregates: Mapping[str, Column] | None = None,
+    counts: Mapping[str, Column] | None = None,
+    distinct: Mapping[str, Column] | None = None,
     chunk_seconds: int = 86_400,
 ) -> DataFrame:
-    """One row per session: ``key`` columns, ``session_start``, ``session_end`` and aggregates."""
-    keys = [key] if isinstance(key, str) else list(key)
-    gap = gap_seconds * MICROS
-    t = F.unix_micros(F.col(ts))
-    base = rows.withColumn("_us", t).withColumn("_chunk", F.floor(F.col("_us") / (chunk_seconds * MICROS)))
-
-    chunks = base.groupBy(*keys, "_chunk").agg(F.max("_us").alias("_chunk_last"))
-    by_key = Window.partitionBy(*keys).orderBy("_chunk")
-    chunks = chunks.select(*keys, "_chunk", F.lag("_chunk_last").over(by_key).alias("_before"))
-
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_us")
-    flagged = base.join(chunks, on=[*keys, "_chunk"], how="inner")
-    prev = F.coalesce(F.lag("_us").over(in_chunk), F.col("_before"))
-    flagged = flagged.withColumn("_start_flag", prev.isNull() | ((F.col("_us") - prev) > gap))
-    flagged = flagged.withColumn(
-        "_local_start",
-        F.max(F.when(F.col("_start_flag"), F.col("_us"))).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
+    """One row per session: ``key`` columns, ``session_start``, ``session_end``, counts and distinct counts.
+
+    ``counts`` names conditions whose rows are counted, ``distinct`` values whose different ones are (null
+    is none). Rows without a time belong to no session.
+    """
+    keys, gap = [key] if isinstance(key, str) else list(key), gap_seconds * MICROS
+    counts, distinct = counts or {}, distinct or {}
+    at = F.unix_micros(ts)
+    timed = rows.where(F.col(ts).isNotNull()).select(
+        *keys, at.alias("_at"), F.floor(at / (chunk_seconds * MICROS)).alias("_part"), *[c.alias(name) for name, c in {**counts, **distinct}.items()]
     )
-
-    opened = flagged.groupBy(*keys, "_chunk").agg(F.max(F.when(F.col("_start_flag"), F.col("_us"))).alias("_opened"))
-    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    opened = opened.select(*keys, "_chunk", F.max("_opened").over(earlier).alias("_inherited"))
-
-    located = flagged.join(opened, on=[*keys, "_chunk"], how="inner").withColumn(
-        "_session", F.coalesce(F.col("_local_start"), F.col("_inherited"))
+    within = Window.partitionBy(*keys, "_part")
+    pieces = _with_session(timed, "_at", "_at", within.orderBy("_at"), gap).groupBy(*keys, "_part", F.col("_session").alias("_start")).agg(
+        F.max("_at").alias("_end"), *[F.count_if(name).alias(name) for name in counts], *[F.collect_set(name).alias(name) for name in distinct]
+    )
+    inner = (F.col("_start") > F.min("_start").over(within)) & (F.col("_start") < F.max("_start").over(within))
+    joined = _with_session(pieces.withColumn("_part", F.when(inner, F.col("_part"))), "_start", "_end", within.orderBy("_start"), gap)
+    sessions = joined.groupBy(*keys, "_part", "_session").agg(
+        F.max("_end").alias("_end"), *[F.sum(name).alias(name) for name in counts],
+        *[F.size(F.array_distinct(F.flatten(F.collect_list(name)))).cast("long").alias(name) for name in distinct],
     )
-    aggs = [F.max("_us").alias("_end")] + [expr.alias(name) for name, expr in (aggregates or {}).items()]
-    sessions = located.groupBy(*keys, "_session").agg(*aggs)
     return sessions.select(
-        *keys,
-        F.timestamp_micros("_session").alias("session_start"),
-        F.timestamp_micros("_end").alias("session_end"),
-        *[F.col(name) for name in (aggregates or {})],
+        *keys, F.timestamp_micros("_session").alias("session_start"), F.timestamp_micros("_end").alias("session_end"), *counts, *distinct
     )

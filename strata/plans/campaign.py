@@ -234,7 +234,8 @@ def sessionize_clicks(spark: SparkSession, folder: str, gap_minutes: int = 30) -
         "contact_id",
         "event_ts",
         gap_minutes * 60,
-        {"clicks": F.count(F.lit(1)), "campaigns": F.count_distinct("campaign_id")},
+        counts={"clicks": F.lit(True)},
+        distinct={"campaigns": F.col("campaign_id")},
     )
 
 

@@ -65,11 +65,8 @@ def usage_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> D
         "user_hash",
         "event_ts",
         gap_minutes * 60,
-        {
-            "hits": F.count(F.lit(1)),
-            "installs": count_where(F.col("event") == "INSTALL"),
-            "demos": distinct_where(F.col("demo_name") != LISTING, F.col("demo_name")),
-        },
+        counts={"hits": F.lit(True), "installs": F.col("event") == "INSTALL"},
+        distinct={"demos": F.when(F.col("demo_name") != LISTING, F.col("demo_name"))},
     )
 
 

@@ -134,7 +134,7 @@ def click_sessions_stream(
     clicks = stream.filter((lower_trim("event_type") == "click") & F.col("contact_id").isNotNull()).select("event_id", "contact_id", "event_ts")
 
     def compute(rows: DataFrame, _touched) -> DataFrame:
-        sessions = sessionize(rows.distinct(), "contact_id", "event_ts", gap_minutes * 60, {"clicks": F.count(F.lit(1))})
+        sessions = sessionize(rows.distinct(), "contact_id", "event_ts", gap_minutes * 60, counts={"clicks": F.lit(True)})
         return sessions.select("contact_id", "session_start", "session_end", "clicks")
 
     run_available(clicks, checkpoint, keyed_refresh(landed, result, ["contact_id"], ["contact_id"], buckets, compute))
