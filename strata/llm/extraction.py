@@ -3,8 +3,8 @@
 A page becomes a flat list of blocks: the text between two block-level tags, white space reduced to
 single blanks. A decision tree decides for each block whether it belongs to the article, from its
 number of words and link density, those of the blocks before and after it, and whether it stands in
-an article element or in a part that its tag, class, id or role marks as page furniture. The tree is
-trained on the labelled blocks below.
+a part that its tag, class, id or role marks as page furniture. The tree is trained on the labelled
+blocks below. A page needs no article element.
 
 Inside an article, only names that as a whole mean furniture count: "related-posts" does, "related-work"
 does not, and ids of headings and sections are taken from their titles.
@@ -63,7 +63,6 @@ class Block:
     text: str
     words: int
     links: float  # share of words inside links
-    article: bool
     furniture: bool
 
 
@@ -121,7 +120,7 @@ def page_blocks(page: str) -> list[Block]:
         if text:
             words = len(text.split())
             linked = sum(len(t.split()) for t, link in parts if link)
-            blocks.append(Block(text, words, min(linked / words, 1.0), inside["article"] > 0, inside["furniture"] > 0))
+            blocks.append(Block(text, words, min(linked / words, 1.0), inside["furniture"] > 0))
         parts.clear()
 
     def close(tag: str) -> None:
@@ -178,53 +177,68 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-# Labelled blocks: words, links, words before, links before, words after, links after, in an article
-# element, in page furniture; 1 if the block belongs to the main text.
+# Labelled blocks: words, links, words before, links before, words after, links after, in page furniture;
+# 1 if the block belongs to the main text.
 LABELLED = """
-45 0.00 8 0.00 60 0.05 1 0 1
-3 0.00 9 0.00 80 0.00 1 0 1
-1 0.00 12 0.00 0 0.00 1 0 1
-9 1.00 40 0.00 35 0.00 1 0 1
-120 0.10 30 0.00 15 0.00 1 0 1
-2 0.00 2 0.00 2 0.00 1 0 1
-15 0.00 0 0.00 9 0.00 1 0 1
-3 0.00 1 1.00 3 0.00 1 0 1
-4 0.00 2 1.00 1 0.00 1 0 1
-2 0.00 5 1.00 40 0.00 1 0 1
-3 0.00 3 0.00 1 0.00 1 0 1
-1 1.00 4 0.00 6 1.00 1 0 1
-6 0.50 2 1.00 2 1.00 1 0 1
-5 0.00 1 1.00 0 0.00 1 0 1
-12 0.00 3 0.80 4 0.90 1 0 1
-60 0.02 55 0.00 70 0.00 0 0 1
-35 0.00 80 0.03 12 0.50 0 0 1
-24 0.05 40 0.00 38 0.00 0 0 1
-18 0.10 6 0.00 50 0.00 0 0 1
-90 0.20 5 0.90 40 0.10 0 0 1
-7 0.00 4 1.00 75 0.02 0 0 1
-10 0.00 60 0.00 55 0.00 0 0 1
-250 0.01 3 0.00 4 1.00 0 0 1
-2 1.00 2 1.00 2 1.00 0 0 0
-5 0.90 3 1.00 4 1.00 0 0 0
-4 0.00 3 1.00 5 0.80 0 0 0
-12 0.80 10 0.90 14 0.70 0 0 0
-30 0.75 20 0.80 25 0.90 0 0 0
-6 0.00 5 0.00 2 0.00 0 0 0
-3 0.00 2 0.00 4 0.00 0 0 0
-8 0.60 90 0.00 6 0.70 0 0 0
-1 1.00 0 0.00 1 1.00 0 1 0
-14 0.00 6 1.00 9 0.00 0 1 0
-80 0.00 40 0.00 60 0.00 0 1 0
-45 0.02 70 0.00 30 0.00 1 1 0
-12 0.00 90 0.00 40 0.00 1 1 0
-5 1.00 50 0.00 5 1.00 1 1 0
-150 0.05 3 0.00 90 0.00 0 1 0
-9 0.20 120 0.00 0 0.00 0 1 0
-25 0.00 30 0.00 28 0.00 1 1 0
-200 0.00 150 0.00 90 0.00 0 1 0
-70 0.00 65 0.00 80 0.00 1 1 0
-33 0.00 12 0.00 45 0.00 0 1 0
-18 0.00 25 0.00 200 0.00 0 1 0
+45 0.00 8 0.00 60 0.05 0 1
+3 0.00 9 0.00 80 0.00 0 1
+1 0.00 12 0.00 0 0.00 0 1
+9 1.00 40 0.00 35 0.00 0 1
+6 1.00 70 0.05 8 0.00 0 1
+120 0.10 30 0.00 15 0.00 0 1
+2 0.00 2 0.00 2 0.00 0 1
+15 0.00 0 0.00 9 0.00 0 1
+3 0.00 1 1.00 3 0.00 0 1
+4 0.00 2 1.00 1 0.00 0 1
+2 0.00 5 1.00 40 0.00 0 1
+3 0.00 3 0.00 1 0.00 0 1
+5 0.00 1 1.00 0 0.00 0 1
+12 0.00 3 0.80 4 0.90 0 1
+60 0.02 55 0.00 70 0.00 0 1
+35 0.00 80 0.03 12 0.50 0 1
+24 0.05 40 0.00 38 0.00 0 1
+18 0.10 6 0.00 50 0.00 0 1
+90 0.20 5 0.90 40 0.10 0 1
+7 0.00 4 1.00 75 0.02 0 1
+10 0.00 60 0.00 55 0.00 0 1
+250 0.01 3 0.00 4 1.00 0 1
+8 0.60 90 0.00 30 0.10 0 1
+1 0.00 17 0.10 5 1.00 0 1
+8 0.00 20 0.00 2 1.00 0 1
+8 0.00 5 1.00 2 1.00 0 1
+11 0.00 4 1.00 3 1.00 0 1
+6 0.00 30 0.00 1 1.00 0 1
+3 0.00 12 0.00 2 1.00 0 1
+5 1.00 1 0.00 8 0.00 0 1
+4 1.00 20 0.00 12 0.00 0 1
+2 0.00 3 1.00 2 1.00 0 0
+3 1.00 12 0.00 3 1.00 0 0
+2 1.00 60 0.00 4 1.00 0 0
+3 1.00 3 1.00 0 0.00 0 0
+2 1.00 4 1.00 40 0.00 0 0
+1 0.00 2 1.00 4 1.00 0 0
+3 0.00 6 0.90 5 1.00 0 0
+2 1.00 2 1.00 2 1.00 0 0
+5 0.90 3 1.00 4 1.00 0 0
+7 1.00 2 0.00 6 1.00 0 0
+4 1.00 5 1.00 9 0.00 0 0
+3 1.00 0 0.00 3 1.00 0 0
+12 0.80 10 0.90 14 0.70 0 0
+30 0.75 20 0.80 25 0.90 0 0
+1 1.00 0 0.00 1 1.00 1 0
+14 0.00 6 1.00 9 0.00 1 0
+80 0.00 40 0.00 60 0.00 1 0
+45 0.02 70 0.00 30 0.00 1 0
+12 0.00 90 0.00 40 0.00 1 0
+5 1.00 50 0.00 5 1.00 1 0
+150 0.05 3 0.00 90 0.00 1 0
+9 0.20 120 0.00 0 0.00 1 0
+25 0.00 30 0.00 28 0.00 1 0
+200 0.00 150 0.00 90 0.00 1 0
+70 0.00 65 0.00 80 0.00 1 0
+33 0.00 12 0.00 45 0.00 1 0
+18 0.00 25 0.00 200 0.00 1 0
+2 0.00 2 0.00 3 0.00 1 0
 """
 
 
@@ -255,10 +269,10 @@ def train_tree(labelled: str = LABELLED, depth: int = 6) -> tuple | bool:
 def main_text(page: str, tree: tuple | bool) -> str:
     """The blocks that the tree takes for the article, one per line."""
     blocks = page_blocks(page)
-    none = Block("", 0, 0.0, False, False)
+    none = Block("", 0, 0.0, False)
     kept = []
     for before, block, after in zip([none, *blocks], blocks, [*blocks[1:], none]):
-        x = (block.words, block.links, before.words, before.links, after.words, after.links, block.article, block.furniture)
+        x = (block.words, block.links, before.words, before.links, after.words, after.links, block.furniture)
         node = tree
         while not isinstance(node, bool):
             column, limit, low, high = node
