@@ -67,6 +67,28 @@ def purchase_features_point_in_time(spark: SparkSession, folder: str) -> DataFra
     return purchase_features_df(*(read_table(spark, folder, name) for name in ("purchases", "campaign_events", "contact_updates")))
 
 
+# ---------------------------------------------------------------------------------------------
+# Current features
+
+
+def customer_activity(purchases: DataFrame, events: DataFrame) -> DataFrame:
+    """Purchases, deliveries and clicks of known contacts in one form; other events only name their contact."""
+    kind = lower_trim("event_type")
+    counted = F.coalesce(kind.isin("delivered", "click"), F.lit(False))
+    bought = purchases.select("contact_id", F.lit("purchase").alias("kind"), F.col("purchase_id").alias("id"), F.col("purchased_at").alias("at"))
+    reached = events.select("contact_id", F.when(counted, kind).alias("kind"), F.when(counted, F.col("event_id")).alias("id"), F.when(counted, F.col("event_ts")).alias("at"))
+    return bought.unionByName(reached).where(F.col("contact_id").isNotNull())
+
+
+def activity_features(activity: DataFrame) -> DataFrame:
+    """Purchases, deliveries and clicks per contact, and the last purchase and click; repeated rows count once."""
+    of = lambda kind: F.col("kind") == kind
+    return activity.distinct().groupBy("contact_id").agg(
+        F.count_if(of("purchase")).alias("purchases"), F.max(F.when(of("purchase"), F.col("at"))).alias("last_purchase_at"),
+        F.count_if(of("delivered")).alias("delivered"), F.count_if(of("click")).alias("clicks"), F.max(F.when(of("click"), F.col("at"))).alias("last_click_at"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Credit for campaigns
 
@@ -175,6 +197,16 @@ SELECT p.*, CAST(b.n AS BIGINT) AS purchases_before,
        CASE WHEN s.state.op <> 'DELETE' THEN s.state.segment END AS segment
 FROM p JOIN b USING (purchase_id) LEFT JOIN c USING (purchase_id) LEFT JOIN s USING (purchase_id)"""
 
+CUSTOMER_FEATURES_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) contact_id, lower(trim(event_type)) AS type, event_ts FROM campaign_events),
+a AS (
+    SELECT contact_id, 'purchase' AS type, purchased_at AS moment FROM purchases UNION ALL SELECT contact_id, type, event_ts FROM e
+)
+SELECT contact_id, CAST(count(*) FILTER (WHERE type = 'purchase') AS BIGINT) AS purchases, max(moment) FILTER (WHERE type = 'purchase') AS last_purchase_at,
+       CAST(count(*) FILTER (WHERE type = 'delivered') AS BIGINT) AS delivered, CAST(count(*) FILTER (WHERE type = 'click') AS BIGINT) AS clicks,
+       max(moment) FILTER (WHERE type = 'click') AS last_click_at
+FROM a WHERE contact_id IS NOT NULL GROUP BY 1"""
+
 CAMPAIGN_REVENUE_ATTRIBUTION_SQL = """
 WITH p AS (
     SELECT purchase_id, contact_id, purchased_at, coalesce(NULLIF(upper(trim(currency)), ''), 'UNKNOWN') AS currency,

@@ -13,7 +13,6 @@ from pyspark.sql.window import Window
 from strata.functions.normalize import month_number, utc_month
 from strata.operators.metrics import (
     count_where,
-    distinct_where,
     hierarchical_rollup,
     linear_forecast,
     monthly_window,

@@ -131,6 +131,46 @@ def keyed_refresh(
     return run
 
 
+def read_snapshot(spark: SparkSession, path: str, before: int | None = None, touched: Sequence[int] | None = None) -> DataFrame:
+    """The last version of each bucket of a :func:`merged_snapshot`, or the last one ``before`` a batch."""
+    versions = spark.read.parquet(path)
+    if before is not None:
+        versions = versions.where((F.col(BATCH) < before) & F.col(BUCKET).isin(*touched))
+    # One row per bucket; both columns are folder names, so no data are read for them.
+    last = versions.groupBy(BUCKET).agg(F.max(BATCH)).collect()
+    if not last:
+        return versions.drop(BATCH, BUCKET)
+    newest = F.element_at(F.create_map(*[F.lit(n) for row in last for n in row]), F.col(BUCKET))
+    return versions.where(F.col(BATCH) == newest).drop(BATCH, BUCKET)
+
+
+def write_snapshot(rows: DataFrame, path: str, version: int, keys: Sequence[str], buckets: int) -> None:
+    """Write ``rows`` as a version of their buckets; the same version written again replaces itself."""
+    rows.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{path}/{BATCH}={version}")
+
+
+def merged_snapshot(path: str, keys: Sequence[str], buckets: int, merge: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for results that follow from the last one and the new rows alone.
+
+    ``merge`` reduces the rows of the last snapshot together with the batch's to the next snapshot; both
+    have the same columns. A batch reads and writes only the buckets it touches. A replayed batch starts
+    from the snapshot before it, so it changes nothing.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            touched = [r[0] for r in batch.select(bucket_of(keys, buckets)).distinct().collect()]
+            if touched:
+                version = batch_id + 1
+                before = read_snapshot(batch.sparkSession, path, version, touched)
+                write_snapshot(merge(before.unionByName(batch)), path, version, keys, buckets)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def run_available(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None], name: str | None = None) -> None:
     """Process everything available now in micro-batches, then stop (a restartable run)."""
     writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint).trigger(availableNow=True)

@@ -19,19 +19,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.normalize import lower_trim, utc_date, utc_hour
+from strata.functions.normalize import lower_trim, upper_trim, utc_date, utc_hour
+from strata.operators.modeling import apply_changes
 from strata.operators.sessions import sessionize
 from strata.plans.campaign import daily_from_silver, silver_events
-from strata.plans.contacts import apply_contact_changes_df, contact_history_df
+from strata.plans.contacts import CHANGE_VALUES, contact_history_df
+from strata.plans.customers import activity_features, customer_activity
 from strata.plans.releases import fold_status_df
 from strata.sources import schemas
 from strata.streaming.incremental import (
-    BUCKET,
-    bucket_of,
+    BATCH,
     keyed_refresh,
+    merged_snapshot,
     read_result,
+    read_snapshot,
     read_stream,
     run_available,
+    write_snapshot,
 )
 
 
@@ -78,23 +82,38 @@ def contact_changes_stream(
 ) -> DataFrame:
     """The current contacts table kept from change feed files on top of ``contacts``.
 
-    The first run writes the table as ``contacts`` alone; each batch then rewrites the
-    buckets it touches from the base rows and every change landed for them, so the highest
-    sequence always wins and a deleted key stays deleted whatever arrives late.
+    The first snapshot is ``contacts`` alone. Each batch is merged into the last one, where deleted
+    contacts stay as markers: the highest sequence always wins, and a deleted contact stays deleted
+    whatever arrives late.
     """
-    checkpoint, landed, result = _paths(root)
-    base = contacts.select("contact_id", "email", "country")
+    checkpoint, _, result = _paths(root)
+    keys, columns = ["contact_id"], ["contact_id", "seq", "op", *CHANGE_VALUES]
+    if not _exists(spark, f"{result}/{BATCH}=0/_SUCCESS"):
+        first = contacts.select("contact_id", "email", "country")
+        write_snapshot(spark.createDataFrame([], schemas.CONTACT_UPDATES).select(columns).unionByName(first, allowMissingColumns=True), result, 0, keys, buckets)
+    stream = read_stream(spark, source, schemas.CONTACT_UPDATES, max_files_per_trigger=max_files_per_trigger)
+    changes = stream.withColumn("op", upper_trim("op")).select(columns)
+    merge = lambda rows: apply_changes(None, rows, keys, "seq", "op", CHANGE_VALUES, keep_tombstones=True)
+    run_available(changes, checkpoint, merged_snapshot(result, keys, buckets, merge))
+    current = read_snapshot(spark, result).where("op IS NULL OR op != 'DELETE'")
+    return current.select("contact_id", "email", "country", "segment", "seq", "changed_at")
 
-    def compute(rows: DataFrame, touched) -> DataFrame:
-        in_buckets = base.filter(bucket_of(["contact_id"], buckets).isin(*touched))
-        return apply_contact_changes_df(in_buckets, rows)
 
-    if not _exists(spark, result):
-        empty = spark.createDataFrame([], schemas.CONTACT_UPDATES)
-        first = apply_contact_changes_df(base, empty).withColumn(BUCKET, bucket_of(["contact_id"], buckets))
-        first.withColumn("_marker", F.lit(False)).write.mode("overwrite").partitionBy(BUCKET).parquet(result)
-    stream = read_stream(spark, source, schemas.CONTACT_UPDATES, max_files_per_trigger=max_files_per_trigger)
-    run_available(stream, checkpoint, keyed_refresh(landed, result, ["contact_id"], ["contact_id"], buckets, compute))
+def customer_features_stream(
+    spark: SparkSession, purchases: str, events: str, root: str, buckets: int = 256, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Features per contact, kept from purchase files and campaign event files.
+
+    What a contact did is landed in short form, so that events that come again, however late, still
+    count once. The features of a batch's contacts are then counted afresh.
+    """
+    checkpoint, landed, result = _paths(root)
+    bought, happened = (
+        read_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+        for path, schema in ((purchases, schemas.PURCHASES), (events, schemas.CAMPAIGN_EVENTS))
+    )
+    refresh = keyed_refresh(landed, result, ["contact_id"], ["contact_id"], buckets, lambda rows, _touched: activity_features(rows))
+    run_available(customer_activity(bought, happened), checkpoint, lambda batch, batch_id: refresh(batch.distinct(), batch_id))
     return read_result(spark, result)
 
 

@@ -6,11 +6,13 @@ import os
 import tempfile
 
 import pytest
+from helpers import assert_same, duck
 from pyspark.sql import functions as F
 
-from strata.plans import campaign, contacts, releases, usage
+from strata.plans import campaign, contacts, customers, releases, usage
 from strata.sources import files
 from strata.streaming import jobs
+from strata.streaming.incremental import merged_snapshot, read_snapshot, write_snapshot
 
 
 def rows(df, cols=None):
@@ -63,6 +65,30 @@ def test_contact_streams(spark, folder):
     assert rows(got, want.columns) == rows(want)
 
 
+def test_customer_features_stream(spark, folder):
+    root = tempfile.mkdtemp(prefix="features-")
+    parts = {name: table(spark, folder, name).randomSplit([1.0, 1.0], seed=5) for name in ("purchases", "campaign_events")}
+    run = lambda: jobs.customer_features_stream(spark, f"{root}/purchases", f"{root}/campaign_events", f"{root}/job", buckets=4, max_files_per_trigger=1)
+    for r in range(2):
+        for name, own in parts.items():
+            own[r].coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+        run()
+    # some events are delivered once more
+    parts["campaign_events"][0].limit(50).coalesce(1).write.mode("append").parquet(f"{root}/campaign_events")
+    assert_same(run(), duck(folder, customers.CUSTOMER_FEATURES_SQL))
+
+
+def test_a_replayed_batch_leaves_the_snapshot_as_it_is(spark):
+    root = tempfile.mkdtemp(prefix="snapshot-")
+    frame = lambda own: spark.createDataFrame(own, "k long, n long")
+    total = merged_snapshot(root, ["k"], 4, lambda both: both.groupBy("k").agg(F.sum("n").alias("n")))
+    write_snapshot(frame([(1, 1), (2, 1)]), root, 0, ["k"], 4)
+    for batch_id, own in ((0, [(1, 5), (3, 1)]), (1, [(1, 2)]), (1, [(1, 2)])):
+        total(frame(own), batch_id)
+        total(frame([]), batch_id)
+    assert rows(read_snapshot(spark, root)) == [(1, 8), (2, 1), (3, 1)]
+
+
 def test_hourly_installs_stream(spark, folder):
     hits = table(spark, folder, "usage_events")
     got = in_rounds(spark, hits, lambda s, r: jobs.install_counts_hourly_stream(spark, s, r, buckets=4, max_files_per_trigger=1))
