@@ -100,7 +100,7 @@ def contact_changes_stream(
 
 
 def customer_features_stream(
-    spark: SparkSession, purchases: str, events: str, root: str, buckets: int = 256, max_files_per_trigger: int | None = None
+    spark: SparkSession, purchases: str, events: str, root: str, buckets: int = 16, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Features per contact, kept from purchase files and campaign event files.
 
