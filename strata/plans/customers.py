@@ -5,12 +5,13 @@ Each job takes ``(spark, folder)`` plus documented keyword parameters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.normalize import lower_trim, parse_amount, upper_trim
@@ -122,28 +123,41 @@ TRAINING_DAYS = (180, 270, 360, 450)
 ACTIVITY_WINDOWS = (30, 90, 180, 365)
 
 
-def churn_features(purchases: DataFrame, events: DataFrame, day: datetime) -> DataFrame:
-    """Per contact that bought before ``day``: what it did until then, and whether it bought within CHURN_DAYS after.
+def churn_features(contacts: DataFrame, purchases: DataFrame, events: DataFrame, days: Sequence[datetime]) -> DataFrame:
+    """Per day and contact that bought before it: what it did until then, and whether it bought within CHURN_DAYS after.
 
     Purchases are counted over ACTIVITY_WINDOWS and in total. Clicks and deliveries of the last year and
-    the days since the first and last purchase follow.
+    the days since the first and last purchase follow. All days share one pass over the tables and one
+    grouping by contact.
     """
-    at, seconds = F.lit(day), lambda a, b: (F.unix_micros(a) - F.unix_micros(b)) / 1_000_000
-    before, bought = F.col("purchased_at") < at, F.col("purchased_at")
-    recent = lambda column, days: (F.col(column) < at) & (F.col(column) >= F.lit(day - timedelta(days=days)))
-    per_buyer = purchases.where(F.col("contact_id").isNotNull()).groupBy("contact_id").agg(
-        *[F.log1p(F.count_if(recent("purchased_at", days))).alias(f"bought_{days}") for days in ACTIVITY_WINDOWS],
-        F.log1p(F.count_if(before)).alias("bought"),
-        F.log1p(seconds(at, F.max(F.when(before, bought))) / 86400).alias("last_days"),
-        F.log1p(seconds(at, F.min(F.when(before, bought))) / 86400).alias("first_days"),
-        (~F.bool_or((bought >= at) & (bought < F.lit(day + timedelta(days=CHURN_DAYS))))).alias("churned"),
-    ).where(F.col("bought") > 0)
+    year = timedelta(days=365)
     # Copies of an event are equal, so a distinct over the needed columns removes them.
-    recent_events = typed_events(events, ("delivered", "click")).where(F.col("contact_id").isNotNull() & recent("event_ts", 365))
-    reached = recent_events.select("event_id", "contact_id", "event_type").distinct().groupBy("contact_id").agg(
-        *[F.log1p(F.count_if(F.col("event_type") == t)).alias(t) for t in ("delivered", "click")]
+    needed = typed_events(events, ("delivered", "click")).where((F.col("event_ts") >= F.lit(min(days) - year)) & (F.col("event_ts") < F.lit(max(days))))
+    reached = needed.select("event_id", "contact_id", F.col("event_type").alias("kind"), F.col("event_ts").alias("at")).distinct().drop("event_id")
+    facts = purchases.select("contact_id", F.lit("bought").alias("kind"), F.col("purchased_at").alias("at")).unionByName(reached).unionByName(
+        contacts.select("contact_id", F.lit("known").alias("kind"), F.lit(None).cast("timestamp").alias("at"))
     )
-    return per_buyer.join(reached, "contact_id", "left").fillna(0.0, ["delivered", "click"])
+    at, kind = F.col("at"), F.col("kind")
+    since = lambda day, moment: F.log1p((F.unix_micros(F.lit(day)) - F.unix_micros(moment)) / 1_000_000 / 86400)
+
+    def features(day: datetime) -> Column:
+        before = at < F.lit(day)
+        count = lambda name, window: F.log1p(F.count_if((kind == name) & before & (at >= F.lit(day - window))))
+        bought = F.when((kind == "bought") & before, at)
+        return F.struct(
+            F.lit(day).alias("day"),
+            *[count("bought", timedelta(days=n)).alias(f"bought_{n}") for n in ACTIVITY_WINDOWS],
+            F.log1p(F.count(bought)).alias("bought"),
+            since(day, F.max(bought)).alias("last_days"),
+            since(day, F.min(bought)).alias("first_days"),
+            (F.count_if((kind == "bought") & ~before & (at < F.lit(day + timedelta(days=CHURN_DAYS)))) == 0).alias("churned"),
+            *[count(name, year).alias(name) for name in ("delivered", "click")],
+        )
+
+    per_contact = facts.where(F.col("contact_id").isNotNull()).groupBy("contact_id").agg(
+        F.count_if(kind == "known").alias("known"), F.array(*[features(day) for day in days]).alias("days")
+    )
+    return per_contact.where("known > 0").select("contact_id", F.inline("days")).where("bought > 0")
 
 
 def churn_risk_df(contacts: DataFrame, purchases: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
@@ -152,17 +166,13 @@ def churn_risk_df(contacts: DataFrame, purchases: DataFrame, events: DataFrame,
     The model learns from days that lie a full period before ``as_of``, so nothing dated later can reach
     it. Where all earlier customers went the same way, or there are none, everyone gets their smoothed share.
     """
-    known = contacts.select("contact_id").distinct()
-    snapshot = lambda day: churn_features(purchases, events, day).join(known, "contact_id", "left_semi")
-    past = snapshot(as_of - timedelta(days=TRAINING_DAYS[0]))
-    for days in TRAINING_DAYS[1:]:
-        past = past.unionByName(snapshot(as_of - timedelta(days=days)))
-    past = checkpoint(past.withColumn("label", F.col("churned").cast("double")))
+    days = [as_of - timedelta(days=n) for n in (0, *TRAINING_DAYS)]
+    seen = checkpoint(churn_features(contacts, purchases, events, days))
+    now, past = seen.where(F.col("day") == F.lit(as_of)), seen.where(F.col("day") < F.lit(as_of)).withColumn("label", F.col("churned").cast("double"))
     n, churned = past.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    now = snapshot(as_of)
     if not 0 < churned < n:
         return now.select("contact_id", F.lit((churned + 1) / (n + 2)).alias("churn_risk"), "churned")
-    inputs = [c for c in past.columns if c not in ("contact_id", "churned", "label")]
+    inputs = [c for c in seen.columns if c not in ("contact_id", "day", "churned")]
     vectors = VectorAssembler(inputCols=inputs, outputCol="features")
     model = LogisticRegression(regParam=0.001).fit(vectors.transform(past))
     return model.transform(vectors.transform(now)).select("contact_id", vector_to_array("probability")[1].alias("churn_risk"), "churned")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -94,3 +96,17 @@ def test_churn_risk_ignores_what_came_later(spark, medium):
     risk = lambda rows: {r["contact_id"]: pytest.approx(r["churn_risk"], abs=1e-9) for r in rows.collect()}
     assert risk(earlier) == {r["contact_id"]: r["churn_risk"] for r in customers.churn_risk_df(contacts, purchases, events, as_of).collect()}
     assert customers.churn_risk_df(contacts, purchases.limit(0), events, as_of).count() == 0
+
+
+def test_churn_features_of_several_days_take_one_pass(spark):
+    day = lambda n: dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=n)
+    contacts = spark.createDataFrame([(1,), (2,), (3,)], "contact_id long")
+    purchases = spark.createDataFrame([(1, day(-10)), (1, day(20)), (2, day(5)), (2, day(300)), (4, day(-1)), (None, day(-1))], "contact_id long, purchased_at timestamp")
+    event = [(7, 1, " Click", day(-3)), (7, 1, " Click", day(-3)), (8, 1, "delivered", day(-400)), (9, 2, "click", day(8)), (10, None, "click", day(1))]
+    events = spark.createDataFrame(event, "event_id long, contact_id long, event_type string, event_ts timestamp")
+    got = customers.churn_features(contacts, purchases, events, [day(0), day(10)])
+    count = lambda x: round(math.expm1(x))
+    rows = {(r["contact_id"], count(r["bought"]), count(r["bought_30"]), count(r["last_days"]), r["churned"], count(r["click"]), count(r["delivered"])) for r in got.collect()}
+    assert rows == {(1, 1, 1, 10, False, 1, 0), (1, 1, 1, 20, False, 1, 0), (2, 1, 1, 5, True, 1, 0)}
+    # Joins and sorts of each day's rows would all hold their memory in one task.
+    assert not re.search("Join|Sort", got._jdf.queryExecution().executedPlan().toString())
