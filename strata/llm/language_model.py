@@ -1,14 +1,19 @@
-"""Class-based bigram language model: words belong to classes, and classes follow each other.
+"""Class-based bigram language model: every word belongs to a class, and classes follow contexts.
 
-``P(text) = product of P(class | previous class) * P(word | class)``, up to and including an end mark.
+``P(text) = product of P(class | context of the previous word) * P(word | class)``, up to and including
+an end mark.
 
 * Token counts cover every training text. Spark sums them per word (by 64-bit hash).
-* The exchange algorithm forms the classes: each of ``units`` word groups moves to the class that
-  raises the likelihood of all training bigrams most, until none moves. The most frequent words are
-  groups of their own; all others are grouped by their last two bytes, so every word, seen or not,
-  has a class. The groups' bigram counts are a table of at most ``units`` squared numbers.
-* Scoring reads each text once. Counts of the most frequent words (at most ``hot_words``) are sent to
-  the tasks; the rarer words of all texts are joined with the full count table.
+* Contexts are few. The exchange algorithm forms them: each of ``units`` word groups moves to the one
+  that raises the likelihood of all training bigrams most, until none moves. The most frequent words
+  are groups of their own; all others are grouped by their last two bytes, so every word, seen or not,
+  has a context. The groups' bigram counts are a table of at most ``units`` squared numbers.
+* Classes start as the contexts' words. Then every training word, however rare, moves to the class that
+  makes its own occurrences likeliest, by the contexts that it follows. Spark counts these per word and
+  moves all words at once; only the table of contexts by classes is sent to the tasks. Words with few
+  occurrences lean on those of their ending. Words that training has not seen have their ending's class.
+* Scoring reads each text once. Counts and classes of the most frequent words (at most ``hot_words``)
+  are sent to the tasks; the rarer words of all texts are joined with the full vocabulary.
 
 Null and empty texts consist of the end mark only. Rows are scored one by one, so repeated rows and
 ids are kept. Without training texts, every word is as unlikely as any other.
@@ -17,7 +22,7 @@ ids are kept. Without training texts, every word is as unlikely as any other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,10 @@ from strata.llm.words import word_hashes_and_endings
 
 ENDINGS = 255
 _HALF = 0.5
+# How many occurrences the contexts of its ending count for when a word chooses its class.
+ENDING_WEIGHT = 2.0
+# Texts scored at once: bounds the working memory (about 200 bytes per word).
+SCORED_ROWS = 1000
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -97,25 +106,26 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np.nd
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Frequent words (sorted hashes) with their counts, and the word group of every word."""
+    """Frequent words (sorted hashes) with their counts and classes, and the word group of every word."""
 
     words: np.ndarray
     counts: np.ndarray
     groups: np.ndarray
+    classes: np.ndarray
 
-    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0 if not frequent) and group of each word."""
+    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count (0 if not frequent), group and class (0 if not frequent) of each word."""
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         hit = self.words[at] == hashes
         group = np.where(hit, self.groups[at], 0)
-        return np.where(hit, self.counts[at], 0), np.where(group > 0, group, 1 + endings % ENDINGS)
+        return np.where(hit, self.counts[at], 0), np.where(group > 0, group, 1 + endings % ENDINGS), np.where(hit, self.classes[at], 0)
 
 
 @dataclass(frozen=True)
 class ClassModel:
     lexicon: Lexicon
-    of: np.ndarray  # class of each word group
-    follow: np.ndarray  # log10 P(class | previous class)
+    of: np.ndarray  # context of each word group, also the class of its unseen words
+    follow: np.ndarray  # log10 P(class | context)
     emit: np.ndarray  # log10 of each class's emission denominator
     tokens: int  # training tokens, end marks included
     distinct: int
@@ -127,10 +137,56 @@ def _with_ends(groups: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.insert(groups, at[1:], 0)
 
 
+def word_contexts(texts: DataFrame, lexicon: Lexicon, of: np.ndarray) -> DataFrame:
+    """For each word of all texts: ``word``, ``ending``, ``n`` and how often it follows each context (``after``)."""
+    contexts = int(of.max()) + 1
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon, of))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, context_of = shared.value
+        for batch in batches:
+            hashes, at, endings = word_hashes_and_endings(batch.column(0))
+            context = context_of[_with_ends(known.look_up(hashes, endings)[1], at)]
+            before = np.delete(np.append(0, context[:-1]), at[1:] + np.arange(len(batch))) if len(batch) else context
+            words, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+            pair, n = np.unique(number * contexts + before, return_counts=True)
+            word = pair // contexts
+            yield pa.RecordBatch.from_arrays(
+                [_signed(words[word]), pa.array((pair % contexts).astype(np.int32)), pa.array(endings[first[word]] % ENDINGS), pa.array(n)],
+                ["word", "before", "ending", "n"],
+            )
+
+    found = texts.mapInArrow(count, "word long, before int, ending long, n long")
+    pairs = found.groupBy("word", "before").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+    return pairs.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"), F.collect_list(F.struct("before", "n")).alias("after"))
+
+
+def _choose(batch: pa.RecordBatch, follow: np.ndarray, room: np.ndarray, of_ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Likeliest class of each word of ``word_contexts``, and how often it follows each context.
+
+    ``room`` is each class's emission denominator, infinite for those that take no words.
+    """
+    after, rows, n = batch.column("after"), len(batch), batch.column("n").to_numpy()[:, None]
+    row, pair = np.repeat(np.arange(rows), after.value_lengths().to_numpy()), after.flatten()
+    cell = row * len(follow) + pair.field("before").to_numpy()
+    seen = np.bincount(cell, pair.field("n").to_numpy(), rows * len(follow)).reshape(rows, len(follow))
+    leaning = (of_ending @ follow)[batch.column("ending").to_numpy()]
+    # A class has to hold the word's own occurrences too.
+    return (seen @ follow + leaning - (n + ENDING_WEIGHT) * np.log10(room + n)).argmax(1), seen
+
+
+def _probabilities(table: np.ndarray, size: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 P(class | context), and log10 of each class's emission denominator."""
+    return np.log10((table + _HALF) / (table.sum(1, keepdims=True) + _HALF * table.shape[1])), np.log10(size + _HALF * (kinds + 1))
+
+
 def fit_language_model(
-    texts: DataFrame, counts: DataFrame, classes: int = 48, units: int = 1024, hot_words: int = 200_000,
-) -> ClassModel:
-    """Learn classes and probabilities from all ``texts`` (one column) and their ``token_counts``."""
+    texts: DataFrame, counts: DataFrame, classes: int = 48, units: int = 1024, hot_words: int = 200_000, sweeps: int = 3,
+) -> tuple[ClassModel, DataFrame]:
+    """Learn contexts, classes and probabilities from all ``texts`` (one column) and their ``token_counts``.
+
+    Returns the model and the whole vocabulary: ``word``, ``n`` and ``class``.
+    """
     # Find the count above which at most hot_words words lie, from a histogram of logarithms.
     level = F.floor(F.log2("n") * 8).cast("int")
     above, least = 0, 2**31 - 1
@@ -138,14 +194,19 @@ def fit_language_model(
         if above + n > hot_words:
             break
         above, least = above + n, value
-    hot = counts.where(level >= least).select("word", "n").toArrow()
-    words, n = hot.column("word").to_numpy().view(np.uint64), hot.column("n").to_numpy().astype(np.int64)
-    order = np.argsort(words)
-    words, n = words[order], n[order]
+
+    def frequent_words(table: DataFrame, *columns: str) -> list[np.ndarray]:
+        hot = table.where(level >= least).select("word", *columns).toArrow()
+        order = np.argsort(hot.column("word").to_numpy().view(np.uint64))
+        return [hot.column(c).to_numpy()[order] for c in ("word", *columns)]
+
+    words, n = frequent_words(counts, "n")
+    words = words.view(np.uint64)
     frequent = np.lexsort((words, -n))[: units - 1 - ENDINGS]
     groups = np.zeros(len(words), np.int64)
     groups[frequent] = 1 + ENDINGS + np.arange(len(frequent))
-    lexicon = Lexicon(words, n, groups) if len(words) else Lexicon(np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64))
+    nothing = np.zeros(1, np.int64)
+    lexicon = Lexicon(words, n, groups, np.zeros(len(words), np.int64)) if len(words) else Lexicon(nothing.view(np.uint64), nothing, nothing, nothing)
 
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
@@ -158,67 +219,108 @@ def fit_language_model(
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "n"])
 
-    found = texts.mapInArrow(pairs_of, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(units * units)
-    pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    pairs = pairs.reshape(units, units)
+    def summed(table: DataFrame, cells: int) -> np.ndarray:
+        found, total = table.groupBy("pair").agg(F.sum("n").alias("n")).toArrow(), np.zeros(cells)
+        total[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+        return total
+
+    pairs = summed(texts.mapInArrow(pairs_of, "pair long, n long"), units * units).reshape(units, units)
     of = exchange_classes(pairs, classes)
 
     member = np.eye(classes)[of]
     table = member.T @ pairs @ member
-    follow = np.log10((table + _HALF) / (table.sum(1, keepdims=True) + _HALF * classes))
-    # Tokens and distinct words of each group: the groups by ending hold what isn't a frequent word.
-    size, kinds = np.zeros(units), np.zeros(units)
-    rest = counts.join(F.broadcast(counts.sparkSession.createDataFrame(pa.table({"word": _signed(words[frequent])}))), "word", "left_anti") if len(frequent) else counts
-    for r in rest.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
-        size[1 + r["ending"]], kinds[1 + r["ending"]] = r["n"], r["kinds"]
-    size[groups[frequent]], kinds[groups[frequent]] = n[frequent], 1
-    ends = int(pairs[:, 0].sum())
-    emit = np.log10(np.bincount(of, size, classes) + _HALF * (np.bincount(of, kinds, classes) + 1))
-    return ClassModel(lexicon, of, follow, emit, int(size.sum()) + ends, int(kinds.sum()) + (ends > 0), ends)
-
-
-def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, keep: list[str]) -> DataFrame:
+    ends = table[:, 0].copy()
+    # To begin with, a class has the words of the context with its number.
+    size = table.sum(0)
+    follow, emit = _probabilities(table, size, np.bincount(of, minlength=classes))
+    of_ending = member.T @ pairs[:, 1 : 1 + ENDINGS] + table.sum(1, keepdims=True) / max(table.sum(), 1)
+    of_ending = ENDING_WEIGHT * (of_ending / np.maximum(of_ending.sum(0), 1e-9)).T
+    contexts = stored(word_contexts(texts, lexicon, of), "word-contexts")
+
+    for _ in range(sweeps):
+        room = np.where((size > 0) & (np.arange(classes) > 0), 10**emit, np.inf)
+        guide = (follow, room, of_ending)
+
+        def moved(batches: Iterator[pa.RecordBatch], guide: tuple[np.ndarray, ...] = guide) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((classes + 1, classes))  # contexts by classes, then the number of different words
+            for batch in batches:
+                chosen, seen = _choose(batch, *guide)
+                total += np.vstack([seen.T @ np.eye(classes)[chosen], np.bincount(chosen, minlength=classes)])
+            pair = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total.ravel()[pair].astype(np.int64))], ["pair", "n"])
+
+        total = summed(contexts.mapInArrow(moved, "pair long, n long"), (classes + 1) * classes).reshape(classes + 1, classes)
+        table, kinds = total[:-1], total[-1]
+        size = table.sum(0)
+        table[:, 0] = ends
+        follow, emit = _probabilities(table, size, kinds)
+
+    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = _choose(batch, *guide)[0]
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(chosen.astype(np.int32))], ["word", "n", "class"])
+
+    # The classes of the last sweep, which the probabilities belong to.
+    vocabulary = stored(contexts.mapInArrow(assigned, "word long, n long, class int"), "vocabulary")
+    if len(words):
+        lexicon = replace(lexicon, classes=frequent_words(vocabulary, "class")[1].astype(np.int64))
+    texts_read = int(ends.sum())
+    return ClassModel(lexicon, of, follow, emit, int(size.sum()) + texts_read, int(kinds.sum()) + (texts_read > 0), texts_read), vocabulary
+
+
+def score_texts(docs: DataFrame, vocabulary: DataFrame, model: ClassModel, keep: list[str]) -> DataFrame:
     """Each text's log10 probability under the class model and under single-word frequencies.
 
     Returns the columns ``keep`` with n_tokens, n_known, base_score and score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rare = pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int64())]))
+    classes = len(model.emit)
+    # A rare word, the context before it, and the class it has if training has not seen it.
+    rare = pa.list_(pa.struct([("word", pa.int64()), ("before", pa.int32()), ("unseen", pa.int32()), ("times", pa.int64())]))
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, done = shared.value, TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in (whole.slice(at, SCORED_ROWS) for whole in batches for at in range(0, len(whole), SCORED_ROWS)):
             hashes, at, endings = word_hashes_and_endings(batch.column(1))
-            n, group = m.lexicon.look_up(hashes, endings)
-            state = m.of[_with_ends(group, at)]
+            n, group, of_class = m.lexicon.look_up(hashes, endings)
+            context = m.of[_with_ends(group, at)]
             rows, words = len(batch), np.diff(at)
-            of_word, of_state = np.repeat(np.arange(rows), words), np.repeat(np.arange(rows), words + 1)
-            follow = np.bincount(of_state, m.follow[np.append(0, state[:-1]), state], rows) if len(state) else np.zeros(rows)
-            emit = np.bincount(of_word, m.emit[m.of[group]], rows)
+            of_word = np.repeat(np.arange(rows), words)
+            last = at[1:] + np.arange(rows)  # places of the end marks
+            before = np.append(0, context[:-1])[: len(context)]
+            end, before = m.follow[before[last], 0], np.delete(before, last)
             hot = n > 0
             weight = np.bincount(of_word[hot], np.log10(n[hot] + _HALF), rows)
-            cold, cold_row = hashes[~hot], of_word[~hot]
-            order = np.lexsort((cold, cold_row))
-            cold, cold_row = cold[order], cold_row[order]
-            new = np.flatnonzero(np.append(True, (cold[1:] != cold[:-1]) | (cold_row[1:] != cold_row[:-1]))[: len(cold)])
-            listed = pa.StructArray.from_arrays([_signed(cold[new]), pa.array(np.diff(np.append(new, len(cold))))], fields=list(rare.value_type))
+            shape = end + np.bincount(of_word[hot], (m.follow - m.emit)[before[hot], of_class[hot]], rows)
+            cold, cold_row, place = hashes[~hot], of_word[~hot], before[~hot] * classes + m.of[group[~hot]]
+            order = np.lexsort((place, cold, cold_row))
+            cold, cold_row, place = cold[order], cold_row[order], place[order]
+            change = (cold[1:] != cold[:-1]) | (cold_row[1:] != cold_row[:-1]) | (place[1:] != place[:-1])
+            new = np.flatnonzero(np.append(True, change)[: len(cold)])
+            listed = pa.StructArray.from_arrays(
+                [_signed(cold[new]), pa.array((place[new] // classes).astype(np.int32)), pa.array((place[new] % classes).astype(np.int32)),
+                 pa.array(np.diff(np.append(new, len(cold))))], fields=list(rare.value_type),
+            )
             offsets = np.searchsorted(cold_row[new], np.arange(rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(done + np.arange(rows)), pa.array(words + 1), pa.array(np.bincount(of_word[hot], minlength=rows)),
-                 pa.array(weight), pa.array(follow - emit), pa.ListArray.from_arrays(pa.array(offsets), listed)],
+                 pa.array(weight), pa.array(shape), pa.ListArray.from_arrays(pa.array(offsets), listed)],
                 ["kept", "row", "n_tokens", "hot", "weight", "shape", "rare"],
             )
             done += rows
 
     chosen = docs.select(F.struct(*keep).alias("kept"), "text")
-    schema = f"kept {chosen.schema['kept'].dataType.simpleString()}, row long, n_tokens long, hot long, weight double, shape double, rare array<struct<word:long,times:long>>"
+    schema = f"kept {chosen.schema['kept'].dataType.simpleString()}, row long, n_tokens long, hot long, weight double, shape double, rare array<struct<word:long,before:int,unseen:int,times:long>>"
     # Written once: the row numbers tie the rare words to their texts.
     scored = stored(chosen.mapInArrow(local, schema), "token-scores")
-    words = scored.select("row", F.explode("rare").alias("w")).select("row", "w.word", "w.times")
-    n = F.coalesce("n", F.lit(0))
-    cold = words.join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(n + _HALF)).alias("cold_weight"), F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("cold")
+    words = scored.select("row", F.explode("rare").alias("w")).select("row", "w.*")
+    cells = np.indices(model.follow.shape).reshape(2, -1).astype(np.int32)
+    steps = docs.sparkSession.createDataFrame(pa.table({"before": cells[0], "class": cells[1], "step": (model.follow - model.emit).ravel()}))
+    n, times = F.coalesce("n", F.lit(0)), F.col("times")
+    found = words.join(vocabulary, "word", "left").withColumn("class", F.coalesce("class", "unseen")).join(F.broadcast(steps), ["before", "class"])
+    cold = found.groupBy("row").agg(
+        F.sum(times * F.log10(n + _HALF)).alias("cold_weight"), F.sum(times * F.col("step")).alias("cold_shape"),
+        F.sum(F.when(n > 0, times).otherwise(0)).alias("cold"),
     )
     end = float(np.log10(model.texts + _HALF))
     every = float(np.log10(model.tokens + _HALF * (model.distinct + 1)))
@@ -226,7 +328,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, keep: lis
     known = F.col("hot") + F.coalesce("cold", F.lit(0)) + int(model.texts > 0)
     return scored.join(cold, "row", "left").select(
         "kept.*", "n_tokens", known.cast("long").alias("n_known"),
-        (weight + end - F.col("n_tokens") * every).alias("base_score"), (weight + F.col("shape")).alias("score"),
+        (weight + end - F.col("n_tokens") * every).alias("base_score"), (weight + F.col("shape") + F.coalesce("cold_shape", F.lit(0.0))).alias("score"),
     )
 
 
@@ -239,6 +341,6 @@ def class_model_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_
     docs = docs.select(F.col(id_column), held_out.alias("held_out"), F.col("text"))
     texts = docs.where(~F.col("held_out")).select("text")
     counts = stored(token_counts(texts), "token-counts")
-    model = fit_language_model(texts, counts, **options)
-    scores = score_texts(docs, counts, model, [id_column, "held_out"])
+    model, vocabulary = fit_language_model(texts, counts, **options)
+    scores = score_texts(docs, vocabulary, model, [id_column, "held_out"])
     return scores.select(id_column, "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -63,6 +63,16 @@ def test_language_model_counts_and_learns_order(spark):
     assert got[0]["score"] > got[0]["base_score"]
 
 
+def test_language_model_gives_rare_words_their_own_class(spark):
+    # Made-up words: those ending in zz follow "the" or "of", which their ending doesn't tell. Two words are frequent enough for groups of their own.
+    texts = [f"the f{i}aa of g{i}bb" for i in range(60)] + [f"the k{i % 6}zz of m{i % 6}zz" for i in range(60)]
+    asked = ["the k3zz of m3zz", "the m3zz of k3zz"]
+    for hot_words in (2, 1000):
+        out = language_model.class_model_scores(docs(spark, texts + asked), F.col("doc_id") >= 120, classes=6, units=258, hot_words=hot_words)
+        usual, swapped = (r for r in out.orderBy("doc_id").collect()[-2:])
+        assert usual["base_score"] == pytest.approx(swapped["base_score"]) and usual["score"] > swapped["score"] + 0.5
+
+
 def test_quality_separates_classes_it_has_not_seen(spark):
     rng = random.Random(1)
     good = [f"{words(rng, 40)}. {words(rng, 30)}." for _ in range(60)]
