@@ -21,43 +21,73 @@ repeat alone removes nothing from them; null ids come last.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.columns import row_key
-from strata.llm.storage import stored
 
-# A break follows line feeds, the blank after a full stop, exclamation or question mark, or their full-width forms.
-LINE_BREAK = r"(?<=\n)(?!\n)|(?<=[.!?] )|(?<=[。！？])"
+# A line also ends after a full stop, exclamation or question mark with a blank, or after their full-width forms.
+LINE_ENDS = (". ", "! ", "? ")
+WIDE_LINE_ENDS = ("。", "！", "？")
+# White space within lines, apart from the blank.
+RARE_SPACE = "\t\r\f\v"
 # Thai, Lao, Myanmar, Khmer, Japanese and Chinese characters with their punctuation.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3001-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF00-\uFF9F\x{20000}-\x{3FFFF}"
+# The first range rules out most characters at once.
+UNSPACED = rf"[\u0E00-\x{{3FFFF}}&&[{_UNSPACED}]]"
 WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
 
 PASSAGE = 26
 REACH = 25
 
 
-def _words(text: Column, pattern: str = WORD) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-
-
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
+def _has_rare_space(text: Column) -> Column:
+    return reduce(lambda a, b: a | b, [F.contains(text, F.lit(space)) for space in RARE_SPACE])
+
+
+def _words(lines: Column, text: Column) -> Column:
+    """The words of each line of a text; where only blanks separate words, by the quicker split."""
+    blanks_only = (_is_ascii(text) | ~F.rlike(text, F.lit(UNSPACED))) & ~_has_rare_space(text)
+    return F.when(blanks_only, F.transform(lines, lambda x: F.array_remove(F.split(x, " "), ""))).otherwise(
+        F.transform(lines, lambda x: F.regexp_extract_all(x, F.lit(WORD), F.lit(0)))
+    )
+
+
 def text_lines(text: Column) -> Column:
     """The lines of a text that hold words, without the white space around them."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), LINE_BREAK), lambda x: F.btrim(x, F.lit(" \t\r\n\f\v")))
-    return F.filter(lines, lambda x: x != "")
+
+    def broken(text: Column, ends: tuple[str, ...]) -> Column:
+        for end in ends:
+            text = F.replace(text, F.lit(end), F.lit(f"{end}\n"))
+        return text
+
+    def trimmed(text: Column) -> Column:
+        parts = F.split(text, "\n")
+        return F.when(_has_rare_space(text), F.transform(parts, lambda x: F.btrim(x, F.lit(f" {RARE_SPACE}")))).otherwise(
+            F.transform(parts, lambda x: F.btrim(x))
+        )
+
+    text = F.coalesce(text, F.lit(""))
+    wide = F.when(_is_ascii(text), text).otherwise(broken(text, WIDE_LINE_ENDS))
+    return F.array_remove(_with(broken(wide, LINE_ENDS), trimmed), "")
 
 
 def _line_windows(lines: Column, words: Column, size: int) -> Column:
     """Windows of ``size`` lines; ``words`` has each line's words."""
-    places = F.flatten(F.transform(words, lambda own: F.transform(own, lambda _, k: k)))
-    begins = F.filter(F.transform(places, lambda k, j: F.when(k == 0, j)), lambda j: j.isNotNull())
-    return _with(F.concat(begins, F.array(F.size(places))), lambda at: F.transform(
+    starts = F.flatten(F.transform(words, lambda own: F.concat(F.array(F.lit(True)), F.array_repeat(F.lit(False), F.size(own) - 1))))
+    begins = _with(starts, lambda x: F.concat(F.filter(F.sequence(F.lit(0), F.size(x) - 1), lambda j: F.get(x, j)), F.array(F.size(x))))
+    return _with(begins, lambda at: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(lines) - size, F.lit(0))),
         lambda i: F.struct(
             F.get(at, i).alias("at"), F.get(at, F.least(i + size, F.size(lines))).alias("end"), F.xxhash64(F.slice(lines, i + 1, size)).alias("window")
@@ -83,22 +113,22 @@ def _passages(words: Column) -> Column:
 def _windows(text: Column, size: int) -> Column:
     """All windows of a text: ``at`` and ``end`` (word numbers) and ``window`` (hash)."""
     return _with(text_lines(text), lambda lines: F.when(F.size(lines) > 0, _with(
-        F.transform(lines, lambda x: _words(x)), lambda words: F.concat(_line_windows(lines, words, size), _with(F.flatten(words), _passages))
+        _words(lines, text), lambda words: F.concat(_line_windows(lines, words, size), _with(F.flatten(words), _passages))
     )))
 
 
 def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
     """All windows that repeat an earlier one: ``doc`` (key) and ``spans`` (word numbers ``at`` to before ``end``)."""
-    places = stored(docs.select(row_key().alias("doc"), "doc_id", F.inline(_windows(F.col("text"), size))), "line-windows")
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "doc", "at")
-    firsts = places.groupBy("window").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = places.join(firsts, "window").where((F.col("first.doc") != F.col("doc")) | (F.col("first.at") != F.col("at")))
+    places = docs.select(row_key().alias("doc"), "doc_id", F.inline(_windows(F.col("text"), size)))
+    # Places of rows that repeat id and text share a rank, so none of them comes after the other.
+    order = Window.partitionBy("window").orderBy(F.col("doc_id").asc_nulls_last(), "doc", "at")
+    later = places.withColumn("place", F.rank().over(order)).where("place > 1")
     return later.groupBy("doc").agg(F.collect_set(F.struct("at", "end")).alias("spans"))
 
 
 def _without(text: Column, spans: Column) -> Column:
     """The text without the words of ``spans``, and how many lines it had, lost and has in part."""
-    line_of = F.flatten(F.transform(text_lines(text), lambda x, i: F.transform(_words(x), lambda _: i)))
+    line_of = F.flatten(F.transform(_words(text_lines(text), text), lambda own, i: F.array_repeat(i, F.size(own))))
     gone = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["at"], s["end"] - 1))))
 
     def cut(words: Column, line_of: Column, gone: Column) -> Column:
@@ -109,7 +139,7 @@ def _without(text: Column, spans: Column) -> Column:
             F.size(F.array_intersect(lines(gone), lines(kept))).alias("n_shortened"),
         ))
 
-    return _with(_words(text, rf"\s*(?:{WORD})\s*"), lambda w: _with(line_of, lambda of: _with(gone, lambda g: cut(w, of, g))))
+    return _with(F.regexp_extract_all(text, F.lit(rf"\s*(?:{WORD})\s*"), F.lit(0)), lambda w: _with(line_of, lambda of: _with(gone, lambda g: cut(w, of, g))))
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:

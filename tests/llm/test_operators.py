@@ -205,6 +205,18 @@ def test_repeated_lines(spark):
     assert got == {0: (texts[0], 0), 1: ("Other start.\nOther end.", 4), 2: ("Alone.", 0), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
 
 
+def test_lines_whatever_the_white_space(spark):
+    # Made-up texts: plain ones and such with tabs, full-width stops or accents are split in different ways.
+    texts = ["a  b. c\n\n d! \n", "a\tb. c\r\n\td!", "é b. c。d！e", " \n\t", None]
+    got = docs(spark, texts).select("doc_id", lines.text_lines(F.col("text")).alias("lines")).collect()
+    assert {r["doc_id"]: r["lines"] for r in got} == {0: ["a  b.", "c", "d!"], 1: ["a\tb.", "c", "d!"], 2: ["é b.", "c。", "d！", "e"], 3: [], 4: []}
+
+
+def test_places_of_windows_are_shuffled_once(spark, capsys):
+    lines.repeated_windows(docs(spark, ["One. Two. Three."] * 2)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(window") == 1
+
+
 def test_repeated_passages_within_lines(spark):
     rng = random.Random(6)
     passage = f"{words(rng, 25)}. {words(rng, 26)}"
