@@ -83,47 +83,56 @@ def text_lines(text: Column) -> Column:
     return F.array_remove(_with(broken(wide, LINE_ENDS), trimmed), "")
 
 
-def _line_windows(lines: Column, words: Column, size: int) -> Column:
-    """Windows of ``size`` lines; ``words`` has each line's words."""
-    starts = F.flatten(F.transform(words, lambda own: F.concat(F.array(F.lit(True)), F.array_repeat(F.lit(False), F.size(own) - 1))))
-    begins = _with(starts, lambda x: F.concat(F.filter(F.sequence(F.lit(0), F.size(x) - 1), lambda j: F.get(x, j)), F.array(F.size(x))))
-    return _with(begins, lambda at: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(lines) - size, F.lit(0))),
-        lambda i: F.struct(
-            F.get(at, i).alias("at"), F.get(at, F.least(i + size, F.size(lines))).alias("end"), F.xxhash64(F.slice(lines, i + 1, size)).alias("window")
-        ),
-    ))
-
-
-def _passages(words: Column) -> Column:
-    """Windows of ``PASSAGE`` words at the words that the hashes of word pairs choose."""
-    n = F.size(words)
-    pairs = F.zip_with(words, F.slice(words, F.lit(2), n), lambda a, b: F.hash(a, b).cast("long"))
-    # A hash with its place in the lower half: the least one also tells where it is.
-    least, width = F.transform(pairs, lambda h, j: F.shiftleft(h, 32) + j), 1
-    while width < REACH:
-        step = min(width, REACH - width)
-        least, width = _with(least, lambda x: F.zip_with(x, F.slice(x, F.lit(1 + step), n), lambda a, b: F.least(a, b))), width + step
-    chosen = F.array_distinct(F.slice(least, F.lit(1), n - REACH + 1))
-    begins = F.filter(F.transform(chosen, lambda x: x.bitwiseAND(F.lit(2**32 - 1)).cast("int")), lambda j: j + PASSAGE <= n)
-    found = F.transform(begins, lambda j: F.struct(j.alias("at"), (j + PASSAGE).alias("end"), F.xxhash64(F.slice(words, j + 1, PASSAGE)).alias("window")))
-    return F.when(n >= PASSAGE, found).otherwise(F.array().cast("array<struct<at:int,end:int,window:bigint>>"))
-
-
-def _windows(text: Column, size: int) -> Column:
-    """All windows of a text: ``at`` and ``end`` (word numbers) and ``window`` (hash)."""
-    return _with(text_lines(text), lambda lines: F.when(F.size(lines) > 0, _with(
-        _words(lines, text), lambda words: F.concat(_line_windows(lines, words, size), _with(F.flatten(words), _passages))
-    )))
+def _parts(text: Column) -> Column:
+    """What windows are made from: a text's lines, their ``sizes`` in words, its words, each word's line and mark.
+
+    A mark is the hash of a word and the next one, with the word's number in the lower half: the least of
+    several marks also tells where it is.
+    """
+    line_of = lambda own: F.flatten(F.transform(own, lambda x, i: F.array_repeat(i, F.size(x))))
+    marks = lambda words: F.transform(words, lambda x, j: F.shiftleft(F.hash(x, F.get(words, j + 1)).cast("long"), 32) + j)
+    return _with(text_lines(text), lambda lines: _with(_words(lines, text), lambda own: _with(F.flatten(own), lambda words: F.struct(
+        lines.alias("lines"), F.transform(own, lambda x: F.size(x)).alias("sizes"), words.alias("words"), line_of(own).alias("line_of"), marks(words).alias("marks"),
+    ))))
+
+
+def _places(docs: DataFrame, size: int) -> DataFrame:
+    """All windows of all texts: ``span`` (first word's number in the upper half, the one after the last in the lower) and ``window`` (hash).
+
+    Each word is a row for a moment, since Spark compiles expressions over rows, but not functions over array elements.
+    """
+    parts = docs.select("doc_id", row_key().alias("doc"), F.explode(F.array(_parts(F.col("text")))).alias("parts"))
+    words = parts.select("doc_id", "doc", "parts.*").select("*", F.posexplode("marks").alias("at", "mark"))
+    at = F.col("at")
+
+    line = F.get("line_of", at)
+    begins_line = ((at == 0) | (line != F.get("line_of", at - 1))) & ((line == 0) | (line + size <= F.size("lines")))
+    n_words = reduce(lambda a, b: a + b, [F.coalesce(F.get("sizes", line + i), F.lit(0)) for i in range(size)])
+
+    # The least of REACH marks from here on is another than one word earlier if the mark that left or the one that came is below the rest.
+    last = F.get("marks", at + REACH - 1)
+    new_least = last.isNotNull() & ((at == 0) | (F.least(F.get("marks", at - 1), last) < F.array_min(F.slice("marks", at + 1, REACH - 1))))
+    least = F.when(new_least, F.array_min(F.slice("marks", at + 1, REACH)))
+    begins = words.where(begins_line | new_least).withColumns({
+        "line": F.when(begins_line, line), "end": at + n_words, "passage": least.bitwiseAND(F.lit(2**32 - 1)).cast("int"),
+    })
+
+    window = lambda begin, end, hashed: F.struct((F.shiftleft(begin.cast("long"), 32) + end).alias("span"), F.xxhash64(hashed).alias("window"))
+    begin = F.col("passage")
+    found = F.array(
+        F.when(F.col("line").isNotNull(), window(at, F.col("end"), F.slice("lines", F.col("line") + 1, size))),
+        F.when(begin + PASSAGE <= F.size("words"), window(begin, begin + PASSAGE, F.slice("words", begin + 1, PASSAGE))),
+    )
+    return begins.select("doc_id", "doc", F.inline(found)).where(F.col("window").isNotNull())
 
 
 def repeated_windows(docs: DataFrame, size: int = 3) -> DataFrame:
     """All windows that repeat an earlier one: ``doc`` (key) and ``spans`` (word numbers ``at`` to before ``end``)."""
-    places = docs.select(row_key().alias("doc"), "doc_id", F.inline(_windows(F.col("text"), size)))
     # Places of rows that repeat id and text share a rank, so none of them comes after the other.
-    order = Window.partitionBy("window").orderBy(F.col("doc_id").asc_nulls_last(), "doc", "at")
-    later = places.withColumn("place", F.rank().over(order)).where("place > 1")
-    return later.groupBy("doc").agg(F.collect_set(F.struct("at", "end")).alias("spans"))
+    order = Window.partitionBy("window").orderBy(F.col("doc_id").asc_nulls_last(), "doc", "span")
+    later = _places(docs, size).withColumn("place", F.rank().over(order)).where("place > 1")
+    span = lambda x: F.struct(F.shiftright(x, 32).cast("int").alias("at"), x.bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("end"))
+    return later.groupBy("doc").agg(F.collect_set("span").alias("spans")).select("doc", F.transform("spans", span).alias("spans"))
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -217,6 +217,21 @@ def test_places_of_windows_are_shuffled_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning(window") == 1
 
 
+def test_windows_of_a_copied_text(spark):
+    rng = random.Random(8)
+    sizes = [rng.randrange(1, 30) for _ in range(20)]
+    text = " ".join(f"{words(rng, n)}." for n in sizes)
+    both = docs(spark, [text, text])
+    assert lines._places(both, 3).columns == ["doc_id", "doc", "span", "window"]
+    [row] = lines.repeated_windows(both).collect()
+    spans, at = {(s["at"], s["end"]) for s in row["spans"]}, [sum(sizes[:i]) for i in range(21)]
+    of_lines = {(at[i], at[i + 3]) for i in range(18)}
+    assert of_lines <= spans
+    begins = sorted({a for a, b in spans if b - a == lines.PASSAGE})
+    assert all(b - a == lines.PASSAGE for a, b in spans - of_lines)
+    assert begins[0] < lines.REACH and all(b - a <= lines.REACH for a, b in zip(begins, begins[1:])) and begins[-1] > sum(sizes) - lines.PASSAGE - lines.REACH
+
+
 def test_repeated_passages_within_lines(spark):
     rng = random.Random(6)
     passage = f"{words(rng, 25)}. {words(rng, 26)}"
