@@ -148,7 +148,11 @@ def _without(text: Column, spans: Column) -> Column:
             F.size(F.array_intersect(lines(gone), lines(kept))).alias("n_shortened"),
         ))
 
-    return _with(F.regexp_extract_all(text, F.lit(rf"\s*(?:{WORD})\s*"), F.lit(0)), lambda w: _with(line_of, lambda of: _with(gone, lambda g: cut(w, of, g))))
+    # The same words with their white space; the longer pattern is only needed where a character can be a word.
+    spaced = F.when(_is_ascii(text) | ~F.rlike(text, F.lit(UNSPACED)), F.regexp_extract_all(text, F.lit(r"\s*\S+\s*"), F.lit(0))).otherwise(
+        F.regexp_extract_all(text, F.lit(rf"\s*(?:{WORD})\s*"), F.lit(0))
+    )
+    return _with(spaced, lambda w: _with(line_of, lambda of: _with(gone, lambda g: cut(w, of, g))))
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
