@@ -26,6 +26,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,19 +38,30 @@ ENDINGS = 255
 _HALF = 0.5
 # How many occurrences the contexts of its ending count for when a word chooses its class.
 ENDING_WEIGHT = 2.0
-# Texts scored at once: bounds the working memory (about 200 bytes per word).
-SCORED_ROWS = 1000
+# Bytes of text that are counted or scored at once: bounds the working memory (about 200 bytes per word).
+PORTION = 4_000_000
 
 
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
+def portions(batches: Iterator[pa.RecordBatch], text: int = 0) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``PORTION`` bytes in column number ``text``, or one row."""
+    for batch in batches:
+        ends = np.append(0, np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(), dtype=np.int64))
+        at = 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + PORTION, "right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def token_counts(texts: DataFrame) -> DataFrame:
     """Count of each word over all texts: ``word`` (hash), ``ending`` (group of its last bytes), ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             hashes, _, endings = word_hashes_and_endings(batch.column(0))
             words, first, n = np.unique(hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([_signed(words), pa.array(endings[first] % ENDINGS), pa.array(n)], ["word", "ending", "n"])
@@ -144,7 +156,7 @@ def word_contexts(texts: DataFrame, lexicon: Lexicon, of: np.ndarray) -> DataFra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, context_of = shared.value
-        for batch in batches:
+        for batch in portions(batches):
             hashes, at, endings = word_hashes_and_endings(batch.column(0))
             context = context_of[_with_ends(known.look_up(hashes, endings)[1], at)]
             before = np.delete(np.append(0, context[:-1]), at[1:] + np.arange(len(batch))) if len(batch) else context
@@ -212,7 +224,7 @@ def fit_language_model(
 
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(units * units, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             hashes, at, endings = word_hashes_and_endings(batch.column(0))
             row = _with_ends(shared.value.look_up(hashes, endings)[1], at)
             total += np.bincount(np.append(0, row[:-1]) * units + row, minlength=units * units) if len(row) else 0
@@ -280,7 +292,7 @@ def score_texts(docs: DataFrame, vocabulary: DataFrame, model: ClassModel, keep:
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, done = shared.value, TaskContext.get().partitionId() << 33
-        for batch in (whole.slice(at, SCORED_ROWS) for whole in batches for at in range(0, len(whole), SCORED_ROWS)):
+        for batch in portions(batches, 1):
             hashes, at, endings = word_hashes_and_endings(batch.column(1))
             n, group, of_class = m.lexicon.look_up(hashes, endings)
             context = m.of[_with_ends(group, at)]

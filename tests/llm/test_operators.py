@@ -63,6 +63,13 @@ def test_language_model_counts_and_learns_order(spark):
     assert got[0]["score"] > got[0]["base_score"]
 
 
+def test_language_model_reads_long_texts_in_portions():
+    texts = ["a b " * 300_000, None, "", *["c d " * 100_000] * 12, "e " * 3_000_000, "f"]
+    parts = list(language_model.portions(iter([pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])]), 1))
+    assert [x for part in parts for x in part.column(1).to_pylist()] == texts
+    assert [len(part) for part in parts] == [10, 5, 1, 1]
+
+
 def test_language_model_gives_rare_words_their_own_class(spark):
     # Made-up words: those ending in zz follow "the" or "of", which their ending doesn't tell. Two words are frequent enough for groups of their own.
     texts = [f"the f{i}aa of g{i}bb" for i in range(60)] + [f"the k{i % 6}zz of m{i % 6}zz" for i in range(60)]
